@@ -11,8 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazardlens.operators import feed
+from hazardlens.functions.schema import validate_table_name
+from hazardlens.operators import feed, monthly, reports
+from hazardlens.plans import loads
+from hazardlens.session import run_dir
 from hazardlens.tables import read_table
 
 # Reference date of the bundled reports (the "today" of trailing windows).
@@ -70,3 +74,134 @@ def event_pull_selection(spark: SparkSession, data_dir: str, names: list[str] |
 
 def event_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.event_points(current_events(spark, data_dir))
+
+
+def events_monthly_publish(spark: SparkSession, data_dir: str,
+                           table_name: str = "country_monthly") -> DataFrame:
+    """Publish the country-month table atomically and return its rows."""
+    validate_table_name(table_name)
+    return loads.replace_table(spark, run_dir(spark, "events_monthly_rollup"), table_name,
+                               events_monthly_rollup(spark, data_dir))
+
+
+# --- district-month workbooks and the monthly layers ----------------------
+
+def district_month_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.district_month_tidy(read_table(spark, data_dir, "district_months"))
+
+
+def district_month_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.rejected_rows(read_table(spark, data_dir, "district_months"))
+
+
+def district_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.district_country_totals(district_month_tidy(spark, data_dir))
+
+
+def district_monthly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the district and country tables together; return the country table."""
+    root = run_dir(spark, "district_monthly_publish")
+    published = loads.publish_district_monthly(
+        spark, root, read_table(spark, data_dir, "district_months"))
+    return published["country"]
+
+
+def monthly_raw_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_raw_tidy(read_table(spark, data_dir, "district_months"))
+
+
+def monthly_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (monthly_raw_tidy(spark, data_dir)
+            .select("file_name", "sheet_row", monthly.row_hash().alias("_row_hash")))
+
+
+def monthly_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after every landed file is appended at its landing time."""
+    return monthly.staging_rows(monthly_raw_tidy(spark, data_dir))
+
+
+def monthly_clean_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean monthly rows: one per content hash, first-loaded wins."""
+    return monthly.promote(monthly_staging_append(spark, data_dir))
+
+
+def staging_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Staging after the 30-day retention, now being the latest landing."""
+    staging = monthly_staging_append(spark, data_dir)
+    now = staging.select(F.max("landed_at")).scalar()
+    cutoff = now - F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    return staging.where(F.col("_loaded_at") >= cutoff)
+
+
+def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each landed file in turn into raw, staging and clean."""
+    return loads.incremental_monthly_load(spark, run_dir(spark, "monthly_incremental_load"),
+                                          read_table(spark, data_dir, "district_months"))
+
+
+def latest_snapshot_file(spark: SparkSession, data_dir: str, pattern: str = "*monthly*",
+                         source: str | None = None) -> DataFrame:
+    return monthly.latest_snapshot_file(read_table(spark, data_dir, "district_months"),
+                                        pattern, source)
+
+
+# --- reports over the clean monthly layer ----------------------------------
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_totals(monthly_clean_promote(spark, data_dir))
+
+
+def trailing_month_totals(spark: SparkSession, data_dir: str,
+                          as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return reports.trailing_month_totals(monthly_clean_promote(spark, data_dir), as_of)
+
+
+def dashboard_slice(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                    months: int = 12, admin1: str = "All") -> DataFrame:
+    return reports.dashboard_slice(monthly_clean_promote(spark, data_dir), as_of, months, admin1)
+
+
+def dashboard_headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.headline_totals(dashboard_slice(spark, data_dir))
+
+
+def dashboard_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slice_monthly_totals(dashboard_slice(spark, data_dir))
+
+
+def dashboard_monthly_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_long(dashboard_monthly_totals(spark, data_dir))
+
+
+def district_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_heatmap(dashboard_slice(spark, data_dir))
+
+
+def top_districts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return reports.top_districts(dashboard_slice(spark, data_dir), n)
+
+
+def region_list(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return reports.region_list(monthly_clean_promote(spark, data_dir), as_of)
+
+
+def region_event_pivot(spark: SparkSession, data_dir: str,
+                       as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return reports.region_event_pivot(monthly_clean_promote(spark, data_dir), as_of)
+
+
+def region_fatality_ranking(spark: SparkSession, data_dir: str,
+                            as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return reports.region_fatality_ranking(monthly_clean_promote(spark, data_dir), as_of)
+
+
+def top_regions(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return reports.top_regions(monthly_clean_promote(spark, data_dir), as_of)
+
+
+def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_months(trailing_month_totals(spark, data_dir))
+
+
+def national_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.national_series_tidy(read_table(spark, data_dir, "national_months"))
