@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
-from hazardlens.operators import feed, monthly, reports
+from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
 from hazardlens.plans import loads
 from hazardlens.session import run_dir
+from hazardlens.sinks.store import TableStore
+from hazardlens.sources import catalog, feed_responses
 from hazardlens.tables import read_table
 
 # Reference date of the bundled reports (the "today" of trailing windows).
@@ -205,3 +207,196 @@ def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.national_series_tidy(read_table(spark, data_dir, "national_months"))
+
+
+# --- feed replies and the catalog ------------------------------------------
+
+def feed_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event rows of the usable feed replies, every field as text."""
+    return feed_responses.response_events(read_table(spark, data_dir, "feed_responses"))
+
+
+def feed_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_responses.response_report(read_table(spark, data_dir, "feed_responses"))
+
+
+def catalog_resource_search(spark: SparkSession, data_dir: str,
+                            pattern: str = "monthly") -> DataFrame:
+    return catalog.resource_search(read_table(spark, data_dir, "catalog_packages"), pattern)
+
+
+def catalog_preferred_resource(spark: SparkSession, data_dir: str,
+                               hint: str = "admin2 by month") -> DataFrame:
+    return catalog.preferred_resources(read_table(spark, data_dir, "catalog_packages"), hint)
+
+
+def catalog_changed_resources(spark: SparkSession, data_dir: str,
+                              hint: str = "admin2 by month") -> DataFrame:
+    """Resources to download again; the updated manifest is published."""
+    preferred = catalog_preferred_resource(spark, data_dir, hint)
+    manifest = read_table(spark, data_dir, "resource_manifest")
+    changed = catalog.changed_resources(preferred, manifest)
+    store = TableStore(spark, run_dir(spark, "catalog_changed_resources"))
+    store.commit("downloads", replace={
+        "changed": changed,
+        "manifest": catalog.updated_manifest(manifest, changed, dt.datetime.now(dt.timezone.utc))})
+    return store.read("downloads", "changed")
+
+
+# --- roads and districts ----------------------------------------------------
+
+def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "road_segments")
+
+
+def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "district_shapes")
+
+
+def road_layer_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.normalise_roads(_roads(spark, data_dir))
+
+
+def road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.road_lengths(_roads(spark, data_dir))
+
+
+def road_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.road_midpoints(_roads(spark, data_dir))
+
+
+def road_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.simplify_roads(_roads(spark, data_dir))
+
+
+def roads_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.roads_by_class(_roads(spark, data_dir))
+
+
+def road_preview_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.preview_roads(_roads(spark, data_dir))
+
+
+def road_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.road_features(_roads(spark, data_dir))
+
+
+def district_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.boundary_summary(_districts(spark, data_dir))
+
+
+# --- spatial joins, rates and road risk ------------------------------------
+
+def district_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current event with the district names containing its point."""
+    located = spatial.locate_points(event_points(spark, data_dir).select("event_id", "geom"),
+                                    _districts(spark, data_dir), "left")
+    return located.select("event_id", "admin2_pcode", "admin2_name", "admin1_name")
+
+
+def district_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_events(spark, data_dir)
+    located = risk.located_events(cur, feed.event_points(cur), _districts(spark, data_dir))
+    return risk.district_month_counts(located)
+
+
+def district_event_rates(spark: SparkSession, data_dir: str, alpha: float = 1.0,
+                         beta: float = 1.0) -> DataFrame:
+    return risk.district_event_rates(district_month_counts(spark, data_dir), alpha, beta)
+
+
+def rate_validation_rmse(spark: SparkSession, data_dir: str,
+                         as_of: dt.date = REPORT_DATE) -> DataFrame:
+    counts = district_month_counts(spark, data_dir)
+    return risk.rate_rmse(counts, risk.district_event_rates(counts), as_of)
+
+
+def road_district_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts each primary road touches; a null row for roads in none."""
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    pairs = spatial.line_district_pairs(primary, _districts(spark, data_dir))
+    return (primary.select(F.col("id").alias("road_id")).join(pairs, "road_id", "left")
+            .select("road_id", "admin2_pcode", "admin2_name"))
+
+
+def road_model_risk(spark: SparkSession, data_dir: str, alpha: float = 1.0,
+                    beta: float = 1.0) -> DataFrame:
+    """The flagship: modelled district event rate per metre of primary road."""
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    return risk.road_model_risk(road_district_pairs(spark, data_dir),
+                                roads.road_midpoints(primary), roads.road_lengths(primary),
+                                district_event_rates(spark, data_dir, alpha, beta))
+
+
+def events_near_primary_roads(spark: SparkSession, data_dir: str,
+                              radius_m: float = 5000.0) -> DataFrame:
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    pts = event_points(spark, data_dir)
+    return (spatial.near_line_pairs(pts, primary, radius_m)
+            .select("road_id", "event_id", "event_date", "distance_m"))
+
+
+def road_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    return risk.road_event_counts(primary, events_near_primary_roads(spark, data_dir))
+
+
+def road_observed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    return risk.road_observed_risk(road_event_counts(spark, data_dir),
+                                   roads.road_midpoints(primary), roads.road_lengths(primary))
+
+
+# --- routes -----------------------------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "route_requests")
+
+
+def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routing.route_stops(_requests(spark, data_dir), road_observed_risk(spark, data_dir))
+
+
+def route_stop_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routing.stop_costs(route_stops(spark, data_dir), _requests(spark, data_dir))
+
+
+def route_plan_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = routing.plan_routes(route_stops(spark, data_dir), _requests(spark, data_dir), "greedy")
+    return plan.select("route_id", "order", "stop", "road_id", "leg_km")
+
+
+def route_plan_two_opt(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = routing.plan_routes(route_stops(spark, data_dir), _requests(spark, data_dir),
+                               "two_opt")
+    return plan.select("route_id", "order", "stop", "road_id")
+
+
+def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested route planned by its own method, stops in visit order."""
+    stops = route_stops(spark, data_dir).checkpoint()
+    plan = routing.plan_routes(stops, _requests(spark, data_dir))
+    return routing.planned_stops(plan, stops)
+
+
+def reference_route_plan(spark: SparkSession, data_dir: str, limit: int = 20,
+                         weight: float = 1.0) -> DataFrame:
+    """The route over the ``limit`` lowest-id primary roads, greedy."""
+    observed = road_observed_risk(spark, data_dir)
+    first = observed.orderBy("road_id").limit(int(limit))
+    stops = first.select(F.lit(0).cast("long").alias("route_id"),
+                         (F.row_number().over(Window.orderBy("road_id")) - 1)
+                         .cast("int").alias("stop"), "road_id", *routing.STOP_COLUMNS)
+    request = spark.createDataFrame([(0, float(weight), "greedy")],
+                                    "route_id long, risk_weight double, method string")
+    plan = routing.plan_routes(stops, request, "greedy")
+    return (routing.planned_stops(plan, stops)
+            .select("order", "road_id", *routing.STOP_COLUMNS))
+
+
+def route_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routing.route_centres(route_plan(spark, data_dir))
+
+
+def route_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routing.route_layers(route_plan(spark, data_dir))
