@@ -114,10 +114,12 @@ def _crossing_pairs(x: np.ndarray, y: np.ndarray) -> set:
     return out
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> list:
-    keep = np.zeros(len(x), dtype=bool)
-    keep[0] = keep[-1] = True
-    stack = [(0, len(x) - 1)]
+def _douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float, first: int = 0,
+                     last: int | None = None) -> list:
+    """Douglas-Peucker over vertices first..last (inclusive), keeping both."""
+    last = len(x) - 1 if last is None else last
+    keep = {first, last}
+    stack = [(first, last)]
     while stack:
         a, b = stack.pop()
         if b - a < 2:
@@ -125,9 +127,9 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> list:
         dev = _deviation(x, y, a, b)
         k = int(np.argmax(dev))
         if dev[k] > tol:
-            keep[a + 1 + k] = True
+            keep.add(a + 1 + k)
             stack.extend([(a, a + 1 + k), (a + 1 + k, b)])
-    return list(np.flatnonzero(keep))
+    return sorted(keep)
 
 
 def _deviation(x, y, a, b) -> np.ndarray:
@@ -154,14 +156,18 @@ def simplify_line(x: np.ndarray, y: np.ndarray, tol: float) -> list:
         if not bad or original and len(keep) == len(x):
             return keep
         spans = {s for pair in bad for s in pair}
-        added = []
+        added = set()
         for s in spans:
             a, b = keep[s], keep[s + 1]
             if b - a >= 2:
-                added.append(a + 1 + int(np.argmax(_deviation(x, y, a, b))))
-        if not added:
+                # Split at the farthest vertex and simplify both halves
+                # again, so every vertex stays within tolerance.
+                m = a + 1 + int(np.argmax(_deviation(x, y, a, b)))
+                added.update(_douglas_peucker(x, y, tol, a, m))
+                added.update(_douglas_peucker(x, y, tol, m, b))
+        if not added - set(keep):
             return keep
-        keep = sorted(set(keep) | set(added))
+        keep = sorted(set(keep) | added)
 
 
 @pandas_udf(T.StructType([T.StructField("lon", T.ArrayType(T.DoubleType())),
