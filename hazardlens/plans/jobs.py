@@ -19,6 +19,7 @@ from hazardlens.plans import loads
 from hazardlens.session import run_dir
 from hazardlens.sinks.store import TableStore
 from hazardlens.sources import catalog, feed_responses
+from hazardlens.streaming import feed_stream
 from hazardlens.tables import read_table
 
 # Reference date of the bundled reports (the "today" of trailing windows).
@@ -400,3 +401,23 @@ def route_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_layers(route_plan(spark, data_dir))
+
+
+# --- streaming upkeep -------------------------------------------------------
+
+def _feed_stream(spark: SparkSession, data_dir: str, job: str, with_counts: bool):
+    base = run_dir(spark, job)
+    return feed_stream.run_feed_stream(
+        spark, f"{data_dir.rstrip('/')}/incident_feed*.parquet", f"{base}/tables",
+        f"{base}/progress", with_counts=with_counts)
+
+
+def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current events, maintained by the feed stream over every landed row."""
+    return feed_stream.current_events(_feed_stream(spark, data_dir, "feed_stream_upsert", False))
+
+
+def events_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-month counts kept current by the feed stream."""
+    store = _feed_stream(spark, data_dir, "events_monthly_stream", True)
+    return feed_stream.country_monthly(store)
