@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
-from hazardlens.plans import loads
+from hazardlens.plans import loads, refresh
 from hazardlens.session import run_dir
 from hazardlens.sinks.store import TableStore
 from hazardlens.sources import catalog, feed_responses
@@ -421,3 +421,22 @@ def events_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-month counts kept current by the feed stream."""
     store = _feed_stream(spark, data_dir, "events_monthly_stream", True)
     return feed_stream.country_monthly(store)
+
+
+# --- end-to-end refreshes ---------------------------------------------------
+
+def risk_table_refresh(spark: SparkSession, data_dir: str, alpha: float = 1.0,
+                       beta: float = 1.0) -> DataFrame:
+    """Rebuild and publish the road risk scores from the landed tables."""
+    return refresh.refresh_risk_table(
+        spark, run_dir(spark, "risk_table_refresh"), read_table(spark, data_dir, "incident_feed"),
+        _districts(spark, data_dir), _roads(spark, data_dir), alpha, beta)
+
+
+def derived_layers_refresh(spark: SparkSession, data_dir: str,
+                           as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Rebuild every derived layer in one run; one row per layer."""
+    return refresh.refresh_derived_layers(
+        spark, run_dir(spark, "derived_layers_refresh"),
+        read_table(spark, data_dir, "incident_feed"), monthly_clean_promote(spark, data_dir),
+        _districts(spark, data_dir), _roads(spark, data_dir), as_of)
