@@ -440,3 +440,20 @@ def derived_layers_refresh(spark: SparkSession, data_dir: str,
         spark, run_dir(spark, "derived_layers_refresh"),
         read_table(spark, data_dir, "incident_feed"), monthly_clean_promote(spark, data_dir),
         _districts(spark, data_dir), _roads(spark, data_dir), as_of)
+
+
+# --- quarantines and reports of rejected input ------------------------------
+
+def route_dropped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed road ids that are not stops: unknown, not primary, or repeated."""
+    return routing.dropped_stops(_requests(spark, data_dir), _roads(spark, data_dir),
+                                 road_observed_risk(spark, data_dir))
+
+
+def catalog_unresolved_packages(spark: SparkSession, data_dir: str,
+                                hint: str = "admin2 by month") -> DataFrame:
+    return catalog.unresolved_packages(read_table(spark, data_dir, "catalog_packages"), hint)
+
+
+def road_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.quarantined_roads(_roads(spark, data_dir)).select("id", "highway", "reason")
