@@ -291,6 +291,14 @@ def lon_pad_deg(radius_m: float, max_abs_lat) -> Column:
     return F.lit(radius_m) / (METRES_PER_DEG_LON_EQUATOR * F.cos(F.radians(lat)))
 
 
+def segment_length_bound_m(x1, y1, x2, y2) -> Column:
+    """An upper bound of a segment's length in metres from its planar
+    length in degrees: no degree of latitude exceeds 111,700 m and no
+    degree of longitude 111,320 m, and the geodesic is the shortest path."""
+    x1, y1, x2, y2 = map(_c, (x1, y1, x2, y2))
+    return 111700.0 * 1.01 * F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2))
+
+
 def arc_bulge_m(length_m, max_abs_lat) -> Column:
     """Upper bound of how far a great-circle arc of ``length_m`` strays
     poleward from the straight lon/lat segment: tan(lat) L^2 / (8 R)."""

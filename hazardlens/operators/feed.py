@@ -170,9 +170,9 @@ def pull_selection(current: DataFrame, resolution: DataFrame, as_of: dt.date,
     return sel.select(*FEED_COLUMNS)
 
 
-def event_points(current: DataFrame) -> DataFrame:
+def event_points(current: DataFrame, keep: tuple = ()) -> DataFrame:
     """event_id, parsed event_date, and the point (lon, lat) when both
-    coordinates are valid decimal degrees, else null."""
+    coordinates are valid decimal degrees, else null; plus ``keep``."""
     lon = decimal_or_null("longitude")
     lat = decimal_or_null("latitude")
     ok = lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
@@ -180,4 +180,4 @@ def event_points(current: DataFrame) -> DataFrame:
     if "geom" in current.columns:
         point = F.coalesce(F.col("geom"), point)
     return current.select("event_id", iso_date("event_date").alias("event_date"),
-                          point.alias("geom"))
+                          point.alias("geom"), *keep)

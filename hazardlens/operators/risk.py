@@ -14,20 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import iso_date, lenient_whole_number
-from hazardlens.operators import spatial
+from hazardlens.functions.text import lenient_whole_number
+from hazardlens.operators import feed, spatial
 from hazardlens.operators.reports import window_start
 
 
-def located_events(current: DataFrame, points: DataFrame, districts: DataFrame) -> DataFrame:
+def located_events(current: DataFrame, districts: DataFrame) -> DataFrame:
     """Events with a valid date and a point strictly inside a district,
-    with that district's names (an inner point-in-polygon join)."""
-    dated = current.select("event_id", iso_date("event_date").alias("event_date"),
-                           lenient_whole_number("fatalities").alias("fatalities"))
-    pts = points.select("event_id", "geom").where(F.col("geom").isNotNull())
-    return spatial.locate_points(pts.join(dated.where(F.col("event_date").isNotNull()),
-                                          "event_id"),
-                                 districts, "inner")
+    with that district's names (an inner point-in-polygon join). One
+    projection of the current events carries date, deaths and point."""
+    with_deaths = current.withColumn("fatalities", lenient_whole_number("fatalities"))
+    dated = (feed.event_points(with_deaths, keep=("fatalities",))
+             .where(F.col("event_date").isNotNull() & F.col("geom").isNotNull()))
+    return spatial.locate_points(dated, districts, "inner")
 
 
 def district_month_counts(located: DataFrame) -> DataFrame:

@@ -99,18 +99,31 @@ def _segments_cross(ax, ay, bx, by, cx, cy, dx, dy) -> np.ndarray:
 
 
 def _crossing_pairs(x: np.ndarray, y: np.ndarray) -> set:
-    """Pairs (i, j) of non-adjacent segments of the polyline that meet."""
+    """Pairs (i, j) of non-adjacent segments of the polyline that meet.
+
+    Bounding boxes are compared for all pairs at once (in row blocks that
+    bound memory), then the exact test runs on the overlapping pairs.
+    """
     n = len(x) - 1
+    if n < 3:
+        return set()
+    x1, y1, x2, y2 = x[:-1], y[:-1], x[1:], y[1:]
+    lox, hix = np.minimum(x1, x2), np.maximum(x1, x2)
+    loy, hiy = np.minimum(y1, y2), np.maximum(y1, y2)
+    closed = x[0] == x[-1] and y[0] == y[-1]
     out = set()
-    for i in range(n):
-        js = np.arange(i + 2, n)
-        if len(js) == 0:
-            continue
-        if i == 0 and x[0] == x[-1] and y[0] == y[-1]:
-            js = js[js != n - 1]
-        hit = _segments_cross(x[i], y[i], x[i + 1], y[i + 1],
-                              x[js], y[js], x[js + 1], y[js + 1])
-        out.update((i, int(j)) for j in js[hit])
+    block = max(1, 2_000_000 // n)
+    j = np.arange(n)[None, :]
+    for start in range(0, n, block):
+        i = np.arange(start, min(n, start + block))[:, None]
+        ok = ((j >= i + 2) & (lox[j] <= hix[i]) & (hix[j] >= lox[i])
+              & (loy[j] <= hiy[i]) & (hiy[j] >= loy[i]))
+        if closed:
+            ok &= ~((i == 0) & (j == n - 1))
+        ii, jj = np.nonzero(ok)
+        ii = ii + start
+        hit = _segments_cross(x1[ii], y1[ii], x2[ii], y2[ii], x1[jj], y1[jj], x2[jj], y2[jj])
+        out.update(zip(ii[hit].tolist(), jj[hit].tolist()))
     return out
 
 
@@ -150,10 +163,14 @@ def simplify_line(x: np.ndarray, y: np.ndarray, tol: float) -> list:
     if len(x) <= 2:
         return list(range(len(x)))
     keep = _douglas_peucker(x, y, tol)
-    original = bool(_crossing_pairs(x, y))
+    original = None
     while True:
         bad = _crossing_pairs(x[keep], y[keep])
-        if not bad or original and len(keep) == len(x):
+        if not bad:
+            return keep
+        if original is None:
+            original = bool(_crossing_pairs(x, y))
+        if original and len(keep) == len(x):
             return keep
         spans = {s for pair in bad for s in pair}
         added = set()

@@ -297,7 +297,7 @@ def district_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_events(spark, data_dir)
-    located = risk.located_events(cur, feed.event_points(cur), _districts(spark, data_dir))
+    located = risk.located_events(cur, _districts(spark, data_dir))
     return risk.district_month_counts(located)
 
 
