@@ -144,7 +144,12 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
     by the arc's poleward bulge, which makes the cell join exact. The
     distance per pair is the least over the road's segments that qualify.
     """
-    segs = line_segments(roads, id_col)
+    # The distance work grows with candidate pairs, not with the bytes of
+    # the road layer, so the (small) road rows are spread over the shuffle
+    # partitions first; the cell join itself keeps Spark's own exchanges,
+    # so adaptive execution can still split a crowded cell.
+    parts = int(roads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segs = line_segments(roads.repartition(parts), id_col)
     lat_hi = F.greatest(F.abs(F.col("y1")), F.abs(F.col("y2")))
     bulge = geo.arc_bulge_m(geo.segment_length_bound_m("x1", "y1", "x2", "y2"), lat_hi)
     pad_lat = F.lit(geo.lat_pad_deg(radius_m)) * 1.001 + bulge / geo.MIN_METRES_PER_DEG_LAT
@@ -154,13 +159,8 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
             .withColumn("maxx", F.greatest("x1", "x2") + pad_lon)
             .withColumn("miny", F.least("y1", "y2") - pad_lat)
             .withColumn("maxy", F.greatest("y1", "y2") + pad_lat))
-    # Spread the exploded cells by cell key over the session's shuffle
-    # partitions. The work after the join grows with candidate pairs, not
-    # with these bytes, so the count is fixed rather than left to the
-    # adaptive coalescing, which would pack a small side into one task.
-    parts = int(roads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     segs = _explode_cells(segs, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"),
-                          cell_deg).repartition(parts, "cx", "cy")
+                          cell_deg)
     px, py = F.col("geom")["lon"], F.col("geom")["lat"]
     p = (points.where(F.col("geom").isNotNull())
          .withColumn("cx", F.floor(px / cell_deg)).withColumn("cy", F.floor(py / cell_deg)))

@@ -205,3 +205,37 @@ JOIN route_requests q ON q.route_id = a.route_id
 ROUTE_CENTRES_SQL = f"""{_OBS_BASE}, {_STOPS}
 SELECT route_id, avg(lat) AS lat, avg(lon) AS lon FROM stops GROUP BY route_id
 """
+
+_GREEDY = """
+costs AS (
+  SELECT a.route_id, a.stop AS src, b.stop AS dst, b.road_id,
+         """ + haversine_km("a.lon", "a.lat", "b.lon", "b.lat") + """
+         * (1 + coalesce(q.risk_weight, 1.0) * (a.risk + b.risk) / 2) AS cost_km
+  FROM stops a JOIN stops b ON a.route_id = b.route_id AND a.stop <> b.stop
+  JOIN route_requests q ON q.route_id = a.route_id),
+walk AS (
+  SELECT route_id, 0 AS ord, stop AS cur, road_id, [stop] AS visited, CAST(NULL AS DOUBLE) AS leg_km
+  FROM stops WHERE stop = 0
+  UNION ALL
+  SELECT w.route_id, w.ord + 1, nx.dst, nx.road_id, list_append(w.visited, nx.dst), nx.cost_km
+  FROM walk w, LATERAL (
+    SELECT c.dst, c.road_id, c.cost_km FROM costs c
+    WHERE c.route_id = w.route_id AND c.src = w.cur AND NOT list_contains(w.visited, c.dst)
+    ORDER BY c.cost_km, c.dst LIMIT 1) nx)"""
+
+ROUTE_GREEDY_SQL = f"""WITH RECURSIVE cur AS ({CURRENT_EVENTS_SQL}), {_POINTS}, {_PRIMARY}, {_NEAR},
+{_MIDS}, {_OBSERVED}, {_STOPS}, {_GREEDY}
+SELECT route_id, CAST(ord AS INTEGER) AS "order", CAST(cur AS INTEGER) AS stop, road_id, leg_km
+FROM walk
+"""
+
+REFERENCE_ROUTE_SQL = f"""WITH RECURSIVE cur AS ({CURRENT_EVENTS_SQL}), {_POINTS}, {_PRIMARY}, {_NEAR},
+{_MIDS}, {_OBSERVED},
+stops AS (
+  SELECT 0 AS route_id, CAST(row_number() OVER (ORDER BY road_id) - 1 AS INTEGER) AS stop, *
+  FROM (SELECT * FROM obs ORDER BY road_id LIMIT 20)),
+route_requests AS (SELECT 0 AS route_id, 1.0 AS risk_weight),
+{_GREEDY.strip()}
+SELECT CAST(w.ord AS INTEGER) AS "order", w.road_id, s.events, s.lon, s.lat, s.length_m, s.risk
+FROM walk w JOIN stops s ON s.stop = w.cur
+"""
