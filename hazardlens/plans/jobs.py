@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
 from hazardlens.plans import loads, refresh
-from hazardlens.session import run_dir
+from hazardlens.session import cut_lineage, run_dir
 from hazardlens.sinks.store import TableStore
 from hazardlens.sources import catalog, feed_responses
 from hazardlens.streaming import feed_stream
@@ -375,7 +375,7 @@ def route_plan_two_opt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested route planned by its own method, stops in visit order."""
-    stops = route_stops(spark, data_dir).checkpoint()
+    stops = cut_lineage(route_stops(spark, data_dir))
     plan = routing.plan_routes(stops, _requests(spark, data_dir))
     return routing.planned_stops(plan, stops)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import monthly
+from hazardlens.session import cut_lineage
 from hazardlens.sinks.store import TableStore
 
 
@@ -39,7 +40,7 @@ def publish_district_monthly(spark: SparkSession, root: str, rows: DataFrame,
     same read of the workbooks; both are written, then one commit record
     makes them current together.
     """
-    tidy = monthly.district_month_tidy(rows).checkpoint()
+    tidy = cut_lineage(monthly.district_month_tidy(rows))
     district = tidy.sortWithinPartitions("iso3", "admin1_pcode", "admin2_pcode", "year", "month")
     country = (monthly.district_country_totals(tidy)
                .repartition("file_name").sortWithinPartitions("file_name", "iso", "year", "month"))

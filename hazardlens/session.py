@@ -94,3 +94,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     _SHIPPED.add(sc.applicationId)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return the
+    checkpointed frame, so later steps (and retries after a lost executor)
+    start from it instead of recomputing its inputs."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
