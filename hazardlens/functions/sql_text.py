@@ -4,7 +4,8 @@ Used to state, in independent SQL, what the Spark jobs must return.
 """
 
 # White space trimmed at both ends of a text, Unicode included.
-WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WS = (r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+      r"\x{202F}\x{205F}\x{3000}]")
 
 
 def trim(expr: str) -> str:

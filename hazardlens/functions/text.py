@@ -8,8 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode included (tab, no-break space, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space trimmed from both ends of a text, Unicode included: ASCII
+# controls tab..carriage return, the separators 0x1C-0x1F, space, next
+# line, no-break space, ogham space, the spaces U+2000-U+200A, line and
+# paragraph separators, narrow no-break, medium mathematical and
+# ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -25,7 +31,7 @@ def col_of(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Trim all white space at both ends; null stays null."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def lenient_whole_number(c) -> Column:
