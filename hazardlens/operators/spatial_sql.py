@@ -239,3 +239,13 @@ route_requests AS (SELECT 0 AS route_id, 1.0 AS risk_weight),
 SELECT CAST(w.ord AS INTEGER) AS "order", w.road_id, s.events, s.lon, s.lat, s.length_m, s.risk
 FROM walk w JOIN stops s ON s.stop = w.cur
 """
+
+EVENT_POINTS_SQL = f"""
+WITH cur AS ({CURRENT_EVENTS_SQL}),
+p AS (SELECT event_id, {iso_date('event_date')} AS event_date,
+             {decimal('longitude')} AS lon, {decimal('latitude')} AS lat FROM cur)
+SELECT event_id, event_date,
+       CASE WHEN lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+            THEN struct_pack(lon := lon, lat := lat) END AS geom
+FROM p
+"""

@@ -34,7 +34,7 @@ def _norm(v, digits):
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
