@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions import geo
 
-# Default cell sizes in degrees: districts are large, proximity is 5 km.
-DISTRICT_CELL_DEG = 1.0
+# Default cell sizes in degrees: district cells are a fraction of a district
+# so that most of them are interior; proximity cells match the 5 km radius.
+DISTRICT_CELL_DEG = 0.25
 PROXIMITY_CELL_DEG = 0.1
 
 
@@ -79,6 +80,36 @@ def district_edges(districts: DataFrame) -> DataFrame:
             .select("admin2_pcode", "admin2_name", F.inline("e")))
 
 
+def district_cells(districts: DataFrame, cell_deg: float = DISTRICT_CELL_DEG) -> DataFrame:
+    """Each district's bounding-box cells, classified once.
+
+    A cell that no edge of the district reaches lies wholly inside or
+    wholly outside it, so one test of its centre decides every point in
+    it: interior cells need no geometry, outside cells are dropped, and
+    only boundary cells keep the rings for the exact test. Edges are
+    matched to cells by their bounding boxes, which over-marks boundary
+    cells but never misses one.
+    """
+    d = district_rings(districts)
+    cells = _explode_cells(d, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"),
+                           cell_deg)
+    edges = district_edges(districts)
+    touched = (_explode_cells(edges, F.least("x1", "x2"), F.greatest("x1", "x2"),
+                              F.least("y1", "y2"), F.greatest("y1", "y2"), cell_deg)
+               .select("admin2_pcode", "cx", "cy").distinct()
+               .withColumn("boundary", F.lit(True)))
+    cx = (F.col("cx") + 0.5) * cell_deg
+    cy = (F.col("cy") + 0.5) * cell_deg
+    marked = (cells.join(touched, ["admin2_pcode", "cx", "cy"], "left")
+              .withColumn("boundary", F.coalesce("boundary", F.lit(False)))
+              .withColumn("inside", ~F.col("boundary") & geo.contains_point(F.col("rings"), cx, cy)))
+    return (marked.where(F.col("boundary") | F.col("inside"))
+            .select(F.col("cx").alias("_dcx"), F.col("cy").alias("_dcy"), "admin2_pcode",
+                    "admin2_name", "admin1_name", "boundary",
+                    F.when(F.col("boundary"), F.col("rings")).alias("rings"),
+                    "minx", "maxx", "miny", "maxy"))
+
+
 def locate_points(points: DataFrame, districts: DataFrame, how: str = "left",
                   cell_deg: float = DISTRICT_CELL_DEG) -> DataFrame:
     """Join each point (column ``geom``) to every district strictly
@@ -86,20 +117,20 @@ def locate_points(points: DataFrame, districts: DataFrame, how: str = "left",
     point, keeps one row with null district columns.
 
     A point has one cell and a district appears once per cell, so a pair
-    is found at most once.
+    is found at most once. Points in a district's interior cells match
+    without a geometric test; only boundary cells run the exact one.
     """
-    d = district_rings(districts)
-    d = _explode_cells(d, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"), cell_deg)
-    d = d.select(F.col("cx").alias("_dcx"), F.col("cy").alias("_dcy"), "admin2_pcode",
-                 "admin2_name", "admin1_name", "rings", "minx", "maxx", "miny", "maxy")
+    d = district_cells(districts, cell_deg)
     px, py = F.col("geom")["lon"], F.col("geom")["lat"]
     p = (points.withColumn("_pcx", F.floor(px / cell_deg))
          .withColumn("_pcy", F.floor(py / cell_deg)))
+    exact = (px.between(d["minx"], d["maxx"]) & py.between(d["miny"], d["maxy"])
+             & geo.contains_point(d["rings"], px, py))
     cond = ((p["_pcx"] == d["_dcx"]) & (p["_pcy"] == d["_dcy"])
-            & px.between(d["minx"], d["maxx"]) & py.between(d["miny"], d["maxy"])
-            & geo.contains_point(d["rings"], px, py))
+            & (~d["boundary"] | exact))
     return (p.join(d, cond, how)
-            .drop("_pcx", "_pcy", "_dcx", "_dcy", "rings", "minx", "maxx", "miny", "maxy"))
+            .drop("_pcx", "_pcy", "_dcx", "_dcy", "rings", "boundary", "minx", "maxx", "miny",
+                  "maxy"))
 
 
 def line_district_pairs(roads: DataFrame, districts: DataFrame, id_col: str = "id",
