@@ -115,7 +115,7 @@ def name_resolution(spark: SparkSession, codes: DataFrame, aliases: DataFrame,
     """Resolve requested names: an exact country name first, then a region
     alias, else missing. One row per position in ``names``.
 
-    Besides the contract columns it carries ``iso3`` and ``region_name`` of
+    Besides those columns it carries ``iso3`` and ``region_name`` of
     the match, used to filter a pull.
     """
     req = spark.createDataFrame([(i, n) for i, n in enumerate(names)],

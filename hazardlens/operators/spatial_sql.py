@@ -229,7 +229,7 @@ SELECT route_id, CAST(ord AS INTEGER) AS "order", CAST(cur AS INTEGER) AS stop,
 FROM walk
 """
 
-REFERENCE_ROUTE_SQL = f"""WITH RECURSIVE cur AS ({CURRENT_EVENTS_SQL}), {_POINTS}, {_PRIMARY}, {_NEAR},
+SHIPPED_ROUTE_SQL = f"""WITH RECURSIVE cur AS ({CURRENT_EVENTS_SQL}), {_POINTS}, {_PRIMARY}, {_NEAR},
 {_MIDS}, {_OBSERVED},
 stops AS (
   SELECT 0 AS route_id, CAST(row_number() OVER (ORDER BY road_id) - 1 AS INTEGER) AS stop, *

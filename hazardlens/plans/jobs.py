@@ -380,7 +380,7 @@ def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.planned_stops(plan, stops)
 
 
-def reference_route_plan(spark: SparkSession, data_dir: str, limit: int = 20,
+def shipped_route_plan(spark: SparkSession, data_dir: str, limit: int = 20,
                          weight: float = 1.0) -> DataFrame:
     """The route over the ``limit`` lowest-id primary roads, greedy."""
     observed = road_observed_risk(spark, data_dir)

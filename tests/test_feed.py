@@ -26,27 +26,27 @@ def test_feed_jobs_match_sql(spark, sf001, con, job, sql):
 
 
 def test_rollup_basic_and_dirty_rows(spark):
-    rows = [(1, "sdn", "Sudan", "2024-01-15", "1"), (2, "sdn", "Sudan", "2024-01-20", "0"),
-            (3, "tcd", "Chad", "2024-02-01", "3"), (4, "sdn", "Sudan", "2024-01-15", None),
-            (5, None, "", "bad", "5"), (6, "  sdn\t", None, " 2024-01-31 ", "2.9"),
-            (7, "sdn", "Sudan", "2024-02-30", "1"), (8, "sdn", "Sudan", "15/01/2024", "1"),
-            (9, "sdn", "Sudan", "2024-01-02", "unknown")]
+    rows = [(1, "xar", "Arvenia", "2024-01-15", "1"), (2, "xar", "Arvenia", "2024-01-20", "0"),
+            (3, "xbm", "Belmora", "2024-02-01", "3"), (4, "xar", "Arvenia", "2024-01-15", None),
+            (5, None, "", "bad", "5"), (6, "  xar\t", None, " 2024-01-31 ", "2.9"),
+            (7, "xar", "Arvenia", "2024-02-30", "1"), (8, "xar", "Arvenia", "15/01/2024", "1"),
+            (9, "xar", "Arvenia", "2024-01-02", "unknown")]
     df = spark.createDataFrame(rows, "event_id long, iso string, country string, "
                                      "event_date string, fatalities string")
     cleaned = {r["event_id"]: r for r in feed.clean_events(df).collect()}
     assert sorted(cleaned) == [1, 2, 3, 4, 6, 9]
-    assert cleaned[6]["iso"] == "SDN" and cleaned[6]["country"] == "SDN"
+    assert cleaned[6]["iso"] == "XAR" and cleaned[6]["country"] == "XAR"
     assert cleaned[6]["fatalities"] == 2 and cleaned[4]["fatalities"] == 0
     assert cleaned[9]["fatalities"] == 0
     out = {(r["iso"], r["country"], r["month"]): (r["events"], r["fatalities"])
            for r in feed.monthly_rollup(feed.clean_events(df)).collect()}
-    assert out[("SDN", "Sudan", 1)] == (4, 1)
-    assert out[("TCD", "Chad", 2)] == (1, 3)
-    assert out[("SDN", "SDN", 1)] == (1, 2)
+    assert out[("XAR", "Arvenia", 1)] == (4, 1)
+    assert out[("XBM", "Belmora", 2)] == (1, 3)
+    assert out[("XAR", "XAR", 1)] == (1, 2)
 
 
 def test_rollup_requires_columns(spark):
-    df = spark.createDataFrame([("Sudan", 0)], "country string, fatalities long")
+    df = spark.createDataFrame([("Arvenia", 0)], "country string, fatalities long")
     with pytest.raises(ValueError, match="event_date, iso"):
         feed.clean_events(df)
 

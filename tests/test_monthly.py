@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from hazardlens.operators import monthly, monthly_sql
@@ -52,25 +54,29 @@ def test_clean_layer_matches_sql_and_ids_unique(spark, sf001, con, job):
 def test_row_hash_examples(spark):
     df = spark.createDataFrame(
         [("March", 2025, "Velmira", 0), ("MARCH", 2025, "Velmira", 0),
-         ("January", 2024, "Geisan", 1), ("January", 2024, None, None)],
+         ("January", 2024, "Kaqua", 1), ("January", 2024, None, None)],
         "event_month string, event_year int, admin2 string, fatalities long")
     got = [r[0] for r in df.select(monthly.row_hash()).collect()]
+    # Null parts are left out together with their separator.
+    sep = "\u2016"
+    expected_3 = hashlib.md5(sep.join(["January", "2024", "Kaqua", "1"]).encode()).hexdigest()
+    expected_4 = hashlib.md5(sep.join(["January", "2024", "0"]).encode()).hexdigest()
     assert got == ["109f37d2df0420c8f95c7cf520feaa93", "590292af0d4ad7e7b0ff61dc5649e8a8",
-                   "b8bcc49bb35e80bdd94c48e7cc1938df", "2299c4a3fb5f72185351967c9ec68f65"]
+                   expected_3, expected_4]
 
 
 def test_month_names_and_quarantine(spark):
     rows = spark.createDataFrame(
-        [("f", 1, "Sudan", "Blue Nile", "Geisan", "sdn", " SD08109 ", "SD08", "JANUARY", "2024", "3", "1"),
-         ("f", 2, "Sudan", "Blue Nile", "Geisan", "SDN", "SD08109", "SD08", "sept", "2024", "", None),
-         ("f", 3, "Sudan", "Blue Nile", "Geisan", "SDN", "SD08109", "SD08", "1", "2024", "4", "2"),
-         ("f", 4, None, "Blue Nile", "Geisan", "SDN", "SD08109", "SD08", " Feb ", "20x", "4", "2")],
+        [("f", 1, "Arvenia", "Upper Vale", "Kaqua", "xar", " AR01009 ", "AR01", "JANUARY", "2024", "3", "1"),
+         ("f", 2, "Arvenia", "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", "sept", "2024", "", None),
+         ("f", 3, "Arvenia", "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", "1", "2024", "4", "2"),
+         ("f", 4, None, "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", " Feb ", "20x", "4", "2")],
         "file_name string, sheet_row long, Country string, Admin1 string, Admin2 string, "
         "ISO3 string, `Admin2 Pcode` string, `Admin1 Pcode` string, Month string, Year string, "
         "Events string, Fatalities string")
     tidy = {r["sheet_row"]: r for r in monthly.district_month_tidy(rows).collect()}
     assert sorted(tidy) == [1, 2]
-    assert tidy[1]["month"] == 1 and tidy[1]["iso3"] == "SDN" and tidy[1]["admin2_pcode"] == "SD08109"
+    assert tidy[1]["month"] == 1 and tidy[1]["iso3"] == "XAR" and tidy[1]["admin2_pcode"] == "AR01009"
     assert tidy[2]["month"] == 9 and tidy[2]["events"] == 0 and tidy[2]["fatalities"] == 0
     bad = {r["sheet_row"]: r["reason"] for r in
            monthly.rejected_rows(monthly.normalise_headers(rows)).collect()}

@@ -9,7 +9,7 @@ from hazardlens.tables import read_table
 
 
 def test_replace_with_empty_publishes_empty_typed_table(spark, scratch_dir):
-    rows = spark.createDataFrame([("SDN", "Sudan", 2024, 1, 2, 1)], feed.ROLLUP_SCHEMA)
+    rows = spark.createDataFrame([("XAR", "Arvenia", 2024, 1, 2, 1)], feed.ROLLUP_SCHEMA)
     assert loads.replace_table(spark, scratch_dir, "country_monthly", rows).count() == 1
     empty = spark.createDataFrame([], feed.ROLLUP_SCHEMA)
     out = loads.replace_table(spark, scratch_dir, "country_monthly", empty)

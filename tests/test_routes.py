@@ -90,8 +90,8 @@ def test_route_stops_keep_first_primary_occurrence(spark):
     assert got == [(1, 0, 5), (1, 1, 3), (1, 2, 4)]
 
 
-def test_reference_route_uses_lowest_primary_ids(spark, sf001):
-    ref = jobs.reference_route_plan(spark, sf001).orderBy("order").collect()
+def test_shipped_route_uses_lowest_primary_ids(spark, sf001):
+    ref = jobs.shipped_route_plan(spark, sf001).orderBy("order").collect()
     lowest = sorted(r["road_id"] for r in jobs.road_observed_risk(spark, sf001).collect())[:20]
     assert sorted(r["road_id"] for r in ref) == lowest and ref[0]["road_id"] == lowest[0]
 

@@ -11,7 +11,7 @@ from hazardlens.sources import catalog, feed_responses, files
 def test_event_csv_round_trip(spark, scratch_dir):
     path = f"{scratch_dir}/events.csv"
     with open(path, "w") as f:
-        f.write("iso,event_date,country,fatalities\nsdn,2024-01-01,Sudan,0\ntcd,2024-02-01,Chad,1\n")
+        f.write("iso,event_date,country,fatalities\nxar,2024-01-01,Arvenia,0\nxbm,2024-02-01,Belmora,1\n")
     df = files.read_event_csv(spark, path).withColumn("event_id", feed.F.lit(1))
     assert feed.monthly_rollup(feed.clean_events(df)).count() == 2
 
@@ -19,7 +19,7 @@ def test_event_csv_round_trip(spark, scratch_dir):
 def test_event_csv_missing_columns_and_path(spark, scratch_dir):
     path = f"{scratch_dir}/bad.csv"
     with open(path, "w") as f:
-        f.write("country,fatalities\nSudan,0\n")
+        f.write("country,fatalities\nArvenia,0\n")
     with pytest.raises(ValueError, match="event_date, iso"):
         files.read_event_csv(spark, path)
     with pytest.raises(FileNotFoundError):

@@ -35,7 +35,7 @@ CASES = [
     (jobs.route_stop_costs, spatial_sql.ROUTE_STOP_COSTS_SQL),
     (jobs.route_centres, spatial_sql.ROUTE_CENTRES_SQL),
     (jobs.route_plan_greedy, spatial_sql.ROUTE_GREEDY_SQL),
-    (jobs.reference_route_plan, spatial_sql.REFERENCE_ROUTE_SQL),
+    (jobs.shipped_route_plan, spatial_sql.SHIPPED_ROUTE_SQL),
 ]
 
 
