@@ -61,18 +61,41 @@ class TableStore:
         entry = self.manifest(group).get(table)
         if entry is None:
             raise KeyError(f"no published table {group}/{table}")
+        if not entry["paths"]:
+            return self.spark.createDataFrame([], entry["schema"])
         return self.spark.read.schema(entry["schema"]).parquet(*entry["paths"])
 
+    def read_parts(self, group: str, table: str, values) -> DataFrame:
+        """Only the given partitions of a table written by ``rewrite``."""
+        entry = self.manifest(group).get(table) or {}
+        paths = [path for v, path in entry.get("parts", {}).items() if v in set(values)]
+        if not paths:
+            return self.spark.createDataFrame([], entry["schema"]) if entry else None
+        return self.spark.read.schema(entry["schema"]).parquet(*paths)
+
     def commit(self, group: str, replace: dict | None = None, append: dict | None = None,
-               partition_by: dict | None = None) -> dict:
+               partition_by: dict | None = None, rewrite: dict | None = None) -> dict:
         """Write new data, then publish all changes of the group at once.
 
         ``replace`` maps table names to DataFrames that become the whole
-        table; ``append`` maps names to DataFrames added to it.
+        table; ``append`` maps names to DataFrames added to it; ``rewrite``
+        maps names to ``(df, column, values)``: the partitions ``values`` of
+        ``column`` are replaced by the rows of ``df`` and all other
+        partitions are kept as they are.
         """
         replace, append, partition_by = replace or {}, append or {}, partition_by or {}
+        rewrite = rewrite or {}
         tables = dict(self.manifest(group))
         version = new_version()
+        for name, (df, column, values) in rewrite.items():
+            path = f"{self.root}/{group}/{name}/{version}"
+            df.write.mode("errorifexists").partitionBy(column).parquet(path)
+            written = [r[0] for r in df.select(column).distinct().collect()]
+            old = tables.get(name, {}).get("parts", {})
+            parts = {v: p for v, p in old.items() if v not in set(values)}
+            parts.update({v: f"{path}/{column}={v}" for v in written})
+            tables[name] = {"paths": sorted(parts.values()), "parts": parts,
+                            "schema": _ddl(df.drop(column))}
         for name, df in list(replace.items()) + list(append.items()):
             path = f"{self.root}/{group}/{name}/{version}"
             writer = df.write.mode("errorifexists")

@@ -66,3 +66,20 @@ def test_store_commit_is_all_or_nothing(spark, scratch_dir):
     assert store.read("g", "a").count() == 3 and store.read("g", "b").count() == 2
     store.commit("g", replace={"a": spark.range(0)})
     assert store.read("g", "a").count() == 0 and store.read("g", "a").columns == ["id"]
+
+
+def test_batch_rewrites_only_touched_months(spark, sf0001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    feed_rows = read_table(spark, sf0001, "incident_feed")
+    feed_stream.merge_batch(store, feed_rows, with_counts=False)
+    before = store.manifest("feed")["current_events"]["parts"]
+    one = feed_rows.where(F.col("event_date") == "2024-03-19").limit(1)
+    month = "2024-03"
+    assert one.count() == 1 and month in before
+    revised = one.withColumn("pull_id", F.col("pull_id") + 1000).withColumn("fatalities", F.lit("9"))
+    feed_stream.merge_batch(store, revised, with_counts=False)
+    after = store.manifest("feed")["current_events"]["parts"]
+    changed = {k for k in set(before) | set(after) if before.get(k) != after.get(k)}
+    assert changed <= {month}
+    got = feed_stream.current_events(store)
+    assert got.count() == feed.latest_versions(feed_rows).count()
