@@ -103,32 +103,44 @@ def greedy_order(lon, lat, risk, weight) -> tuple[list, list]:
     return order, legs
 
 
+def pair_costs(lon, lat, risk, weight, a, b) -> np.ndarray:
+    """Costs of the legs a[k] -> b[k] (same formula as ``cost_row``)."""
+    p1, p2 = np.radians(lat[a]), np.radians(lat[b])
+    h = (np.sin((p2 - p1) / 2) ** 2
+         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon[b] - lon[a]) / 2) ** 2)
+    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+    return km * (1 + weight * (risk[a] + risk[b]) / 2)
+
+
 def two_opt_order(lon, lat, risk, weight, start: list | None = None,
                   rel_tol: float = 1e-9) -> list:
     """Closed tour from stop 0 improved by segment reversals until no
     reversal of positions i..k (1 <= i < k <= n-1) lowers the tour cost
-    by more than ``rel_tol`` of it. Seeded by the greedy path."""
+    by more than ``rel_tol`` of it. Seeded by the greedy path.
+
+    Memory stays linear in the stop count: each step needs the current
+    tour's leg costs and two rows of costs, never the whole matrix.
+    """
     n = len(lon)
     tour = list(start if start is not None else greedy_order(lon, lat, risk, weight)[0])
     if n < 4:
         return tour
-    cost = np.vstack([cost_row(lon, lat, risk, weight, i) for i in range(n)])
     t = np.array(tour)
     improved = True
     while improved:
         improved = False
-        total = float(cost[t, np.roll(t, -1)].sum())
         for i in range(1, n - 1):
+            legs = pair_costs(lon, lat, risk, weight, t, np.roll(t, -1))
             ks = np.arange(i + 1, n)
             prev, first = t[i - 1], t[i]
             last, nxt = t[ks], t[(ks + 1) % n]
-            delta = (cost[prev, last] + cost[first, nxt]
-                     - cost[prev, first] - cost[last, nxt])
+            delta = (pair_costs(lon, lat, risk, weight, np.full(len(ks), prev), last)
+                     + pair_costs(lon, lat, risk, weight, np.full(len(ks), first), nxt)
+                     - legs[i - 1] - legs[ks])
             k = int(np.argmin(delta))
-            if delta[k] < -rel_tol * max(total, 1e-300):
+            if delta[k] < -rel_tol * max(float(legs.sum()), 1e-300):
                 kk = int(ks[k])
                 t[i:kk + 1] = t[i:kk + 1][::-1]
-                total = float(cost[t, np.roll(t, -1)].sum())
                 improved = True
     return t.tolist()
 
