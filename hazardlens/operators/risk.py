@@ -30,11 +30,12 @@ def located_events(current: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def district_month_counts(located: DataFrame) -> DataFrame:
-    """Events and summed deaths per district polygon and month."""
+    """Events and summed deaths per district polygon and month. Names are
+    taken with min() so a recomputed task picks the same ones."""
     return (located.withColumn("month_start", F.trunc("event_date", "month"))
             .groupBy("admin2_pcode", "month_start")
-            .agg(F.first("admin2_name").alias("admin2_name"),
-                 F.first("admin1_name").alias("admin1_name"),
+            .agg(F.min("admin2_name").alias("admin2_name"),
+                 F.min("admin1_name").alias("admin1_name"),
                  F.count(F.lit(1)).alias("events"),
                  F.sum("fatalities").cast("bigint").alias("fatalities")))
 
@@ -44,8 +45,29 @@ def district_event_rates(counts: DataFrame, alpha: float = 1.0, beta: float = 1.
     """Posterior mean monthly rate per district name: (alpha + total
     events) / (beta + months with a non-null count). Null names dropped."""
     agg = (counts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("admin2"))
-           .agg(F.count("events").alias("months"),
-                F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("total_events")))
+           .agg(*_month_totals()))
+    return _with_posterior(agg, alpha, beta)
+
+
+def district_rates_by_pcode(counts: DataFrame, alpha: float = 1.0,
+                            beta: float = 1.0) -> DataFrame:
+    """The same posterior rate per district code, so districts that share
+    a name in different provinces keep separate rates. The names shown are
+    the district's own (min() of its rows). Null codes are dropped."""
+    agg = (counts.where(F.col("admin2_pcode").isNotNull()).groupBy("admin2_pcode")
+           .agg(F.min("admin2_name").alias("admin2_name"),
+                F.min("admin1_name").alias("admin1_name"), *_month_totals()))
+    return _with_posterior(agg, alpha, beta)
+
+
+def _month_totals() -> list:
+    """Months with a non-null count, and their summed events (0 when none)."""
+    return [F.count("events").alias("months"),
+            F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("total_events")]
+
+
+def _with_posterior(agg: DataFrame, alpha: float, beta: float) -> DataFrame:
+    """Gamma(alpha, beta) prior, Poisson months: (alpha + events) / (beta + months)."""
     return agg.withColumn("pred_rate", (F.lit(float(alpha)) + F.col("total_events"))
                           / (F.lit(float(beta)) + F.col("months")))
 

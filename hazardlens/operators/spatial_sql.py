@@ -56,10 +56,19 @@ rates AS (
          (1.0 + coalesce(sum(events), 0)) / (1.0 + count(events)) AS pred_rate
   FROM counts WHERE admin2_name IS NOT NULL GROUP BY admin2_name)"""
 
+_CODE_RATES = """
+code_rates AS (
+  SELECT admin2_pcode, min(admin2_name) AS admin2_name, min(admin1_name) AS admin1_name,
+         count(events) AS months, CAST(coalesce(sum(events), 0) AS BIGINT) AS total_events,
+         (1.0 + coalesce(sum(events), 0)) / (1.0 + count(events)) AS pred_rate
+  FROM counts WHERE admin2_pcode IS NOT NULL GROUP BY admin2_pcode)"""
+
 DISTRICT_MONTH_COUNTS_SQL = f"{_BASE}, {_COUNTS} SELECT * FROM counts"
 
 DISTRICT_EVENT_RATES_SQL = f"{_BASE}, {_COUNTS}, {_RATES} SELECT * FROM rates"
 
+DISTRICT_RATES_BY_PCODE_SQL = f"{_BASE}, {_COUNTS}, {_CODE_RATES} SELECT * FROM code_rates"
+
 RATE_RMSE_SQL = f"""{_BASE}, {_COUNTS}, {_RATES}
 SELECT sqrt(avg(pow(o.events - r.pred_rate, 2))) AS rmse,
        count(o.events - r.pred_rate) AS n

@@ -306,6 +306,12 @@ def district_event_rates(spark: SparkSession, data_dir: str, alpha: float = 1.0,
     return risk.district_event_rates(district_month_counts(spark, data_dir), alpha, beta)
 
 
+def district_rates_by_pcode(spark: SparkSession, data_dir: str, alpha: float = 1.0,
+                            beta: float = 1.0) -> DataFrame:
+    """Event rates keyed by district code rather than name."""
+    return risk.district_rates_by_pcode(district_month_counts(spark, data_dir), alpha, beta)
+
+
 def rate_validation_rmse(spark: SparkSession, data_dir: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     counts = district_month_counts(spark, data_dir)

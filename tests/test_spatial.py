@@ -118,6 +118,21 @@ def test_rates_example(spark):
     assert None not in got
 
 
+def test_rates_by_pcode_keep_same_named_districts_apart(spark):
+    # Invented codes and names: two provinces each have a district "Central".
+    counts = spark.createDataFrame(
+        [("X01", "Central", "North", 4), ("X01", "Central", "North", 2),
+         ("X02", "Central", "South", 0), ("X03", "Lake", "South", None), (None, "Lost", "", 9)],
+        "admin2_pcode string, admin2_name string, admin1_name string, events long")
+    got = {r["admin2_pcode"]: r for r in risk.district_rates_by_pcode(counts).collect()}
+    assert set(got) == {"X01", "X02", "X03"}
+    assert got["X01"]["pred_rate"] == 7 / 3 and got["X01"]["admin1_name"] == "North"
+    assert got["X02"]["pred_rate"] == 0.5 and got["X02"]["admin1_name"] == "South"
+    assert got["X03"]["months"] == 0 and got["X03"]["pred_rate"] == 1.0
+    by_name = {r["admin2"]: r["pred_rate"] for r in risk.district_event_rates(counts).collect()}
+    assert by_name["Central"] == 7 / 4
+
+
 # --- the grid joins equal brute force on the landed tables ---------------
 
 @pytest.fixture(scope="module")

@@ -24,6 +24,7 @@ CASES = [
     (jobs.district_enrichment, spatial_sql.DISTRICT_ENRICHMENT_SQL),
     (jobs.district_month_counts, spatial_sql.DISTRICT_MONTH_COUNTS_SQL),
     (jobs.district_event_rates, spatial_sql.DISTRICT_EVENT_RATES_SQL),
+    (jobs.district_rates_by_pcode, spatial_sql.DISTRICT_RATES_BY_PCODE_SQL),
     (jobs.rate_validation_rmse, spatial_sql.RATE_RMSE_SQL),
     (jobs.road_district_pairs, spatial_sql.ROAD_DISTRICT_PAIRS_SQL),
     (jobs.road_midpoints, spatial_sql.ROAD_MIDPOINTS_SQL),
