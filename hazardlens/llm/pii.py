@@ -108,19 +108,20 @@ class SpanClassifier:
 def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that each vote pattern marks personal data, by expectation-maximisation.
 
-    Labelers are taken as independent given the truth. The start is the share
-    of votes in favour, which also tells the two classes apart.
+    Labelers are taken as independent given the truth, and an abstention (0)
+    as no evidence. Each starts as right four times in five; that belief keeps
+    a tenth of the weight of the data, so a corpus where all proposals are
+    personal data is not torn into two classes.
     """
-    likely = np.clip((votes.sum(1) / votes.shape[1] + 1) / 2, 0.05, 0.95)
+    likely, prior = np.clip((votes.sum(1) / votes.shape[1] + 1) / 2, 0.05, 0.95), 1 + counts.sum() / 10
     for _ in range(rounds):
         logs = []
-        for belief in (likely, 1 - likely):
+        for belief, right in ((likely, 0.8), (1 - likely, 0.2)):
             w = belief * counts
-            log = np.full(len(votes), np.log((w.sum() + 1) / (counts.sum() + 2)))
+            log = np.full(len(votes), np.log((w.sum() + prior / 2) / (counts.sum() + prior)))
             for labeler in votes.T:
-                for vote in (-1, 0, 1):
-                    at = labeler == vote
-                    log[at] += np.log((w[at].sum() + 0.5) / (w.sum() + 1.5))
+                ayes = (w[labeler > 0].sum() + prior * right) / (w[labeler != 0].sum() + prior)
+                log += np.where(labeler > 0, np.log(ayes), np.where(labeler < 0, np.log(1 - ayes), 0))
             logs.append(log)
         likely = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
     return likely

@@ -26,7 +26,7 @@ COMMON_WORDS = {
 CLASSES = ("blank", "lower", "upper", "digit", "sentence", "symbol", "control", "accented", "wide")
 N_CLASSES = len(CLASSES)
 MIN_CHARS, MIN_WORDS = 200, 60
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.35, 0.6
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.23, 0.36
 WINDOW = 8
 
 _CLASS = np.full(256, N_CLASSES, np.uint8)
