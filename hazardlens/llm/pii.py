@@ -90,7 +90,7 @@ def proposals(text: str, strict: list) -> list[tuple[int, int, str, tuple]]:
         share = sum(map(str.isdigit, span)) / len(span)
         mixed = len(set(span)) >= min(10, len(span) // 2) and 0.1 <= share <= 0.95 if kind == "secret" else share >= 0.7
         out.append((start, end, kind, (1 if form else -1, 1 if near & set(GAZETTEER[kind]) else 0,
-                                       1 if last and last in "=:" else 0, 1 if mixed else -1)))
+                                       1 if last and last in "=:" else 0, 0 if mixed else -1)))
     return out
 
 
@@ -139,7 +139,7 @@ def logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, rounds: int = 30)
 
 
 def fit_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
-    """Learn from the proposals in all texts. Only counts of vote patterns are collected: 162 at most."""
+    """Learn from the proposals in all texts. Only counts of vote patterns are collected: 32 at most."""
     def tally(texts):
         found = Counter()
         for t in texts:
