@@ -16,6 +16,8 @@ and lambda variables inside ``transform``/``aggregate``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -286,9 +288,10 @@ def lat_pad_deg(radius_m: float) -> float:
 
 def lon_pad_deg(radius_m: float, max_abs_lat) -> Column:
     """Degrees of longitude that cover ``radius_m`` up to latitude
-    ``max_abs_lat`` (capped short of the pole)."""
-    lat = F.least(_c(max_abs_lat), F.lit(89.0))
-    return F.lit(radius_m) / (METRES_PER_DEG_LON_EQUATOR * F.cos(F.radians(lat)))
+    ``max_abs_lat``: all of them where the circle reaches a pole."""
+    reach = F.lit(math.sin(radius_m / 6335439.0))  # the least radius of curvature on WGS84
+    width = F.cos(F.radians(F.least(_c(max_abs_lat), F.lit(90.0))))
+    return F.when(width > reach, F.degrees(F.asin(reach / width))).otherwise(F.lit(180.0))
 
 
 def segment_length_bound_m(x1, y1, x2, y2) -> Column:
@@ -301,7 +304,9 @@ def segment_length_bound_m(x1, y1, x2, y2) -> Column:
 
 def arc_bulge_m(length_m, max_abs_lat) -> Column:
     """Upper bound of how far a great-circle arc of ``length_m`` strays
-    poleward from the straight lon/lat segment: tan(lat) L^2 / (8 R)."""
-    lat = F.least(_c(max_abs_lat), F.lit(89.0))
-    return F.tan(F.radians(lat)) * F.pow(_c(length_m), 2) / (8 * 6356752.0) * 1.2
+    poleward from the straight lon/lat segment: tan(lat) L^2 / (8 R), and
+    never more than half its length."""
+    lat = F.least(_c(max_abs_lat), F.lit(89.99))
+    return F.least(F.tan(F.radians(lat)) * F.pow(_c(length_m), 2) / (8 * 6356752.0) * 1.2,
+                   _c(length_m) / 2)
 

@@ -59,8 +59,8 @@ def merge_pulls(current: DataFrame, pulls: DataFrame) -> DataFrame:
 
 def clean_events(current: DataFrame) -> DataFrame:
     """Drop undated or uncoded rows; normalise codes and names; read
-    fatalities leniently. Missing ``country``/``fatalities`` columns are
-    read as null."""
+    fatalities leniently. Missing ``event_id``/``country``/``fatalities``
+    columns are read as null."""
     require_columns(current, ["iso", "event_date"])
     country = F.col("country") if "country" in current.columns else F.lit(None).cast("string")
     fat = F.col("fatalities") if "fatalities" in current.columns else F.lit(None).cast("string")
@@ -69,7 +69,8 @@ def clean_events(current: DataFrame) -> DataFrame:
     return (current
             .where(F.col("iso").isNotNull() & date.isNotNull())
             .select(
-                F.col("event_id"),
+                F.col("event_id") if "event_id" in current.columns
+                else F.lit(None).cast("long").alias("event_id"),
                 iso.alias("iso"),
                 strip_ws(F.coalesce(country, iso)).alias("country"),
                 date.alias("event_date"),

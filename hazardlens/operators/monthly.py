@@ -39,7 +39,7 @@ def normalise_headers(df: DataFrame) -> DataFrame:
 def _readable(df: DataFrame):
     """Reason a workbook row cannot be read, or null when it can."""
     return (F.when(month_number("month").isNull(), F.lit("month"))
-            .when(~is_integer_text("year"), F.lit("year"))
+            .when(~is_integer_text("year") | integer_or_null("year", "int").isNull(), F.lit("year"))
             .when(~is_blank_or_integer("events"), F.lit("events"))
             .when(~is_blank_or_integer("fatalities"), F.lit("fatalities")))
 

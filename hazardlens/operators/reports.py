@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.text import integer_or_null, month_number
+from hazardlens.session import run_dir
 
 
 def _zero_sum(c: str):
@@ -155,14 +156,14 @@ def top_months(totals: DataFrame, n: int = 10) -> DataFrame:
 def national_series_tidy(sheet: DataFrame) -> DataFrame:
     """The national sheet with numeric year and month, nullable counts,
     ranked by country, year, month. Any unreadable month or year fails
-    the job, listing those rows."""
+    the job; all such rows are in the table that the error names."""
     month = month_number("month")
     year = integer_or_null("year", "int")
     bad = sheet.where(month.isNull() | year.isNull())
-    sample = bad.limit(20).collect()
-    if sample:
-        listed = "; ".join(f"{r['country']} {r['year']} {r['month']}" for r in sample)
-        raise ValueError(f"unreadable month or year in {bad.count()} rows: {listed}")
+    if not bad.isEmpty():
+        path = run_dir(sheet.sparkSession, "national_series_rejects")
+        bad.write.parquet(path)
+        raise ValueError(f"unreadable month or year in the rows at {path}")
     tidy = sheet.select("country", year.alias("year"), month.alias("month"),
                         integer_or_null("events").alias("events"),
                         integer_or_null("fatalities").alias("fatalities"))

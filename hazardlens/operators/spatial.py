@@ -181,6 +181,8 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
     # so adaptive execution can still split a crowded cell.
     parts = int(roads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     segs = line_segments(roads.repartition(parts), id_col)
+    # A segment across the 180th meridian goes on beyond it instead of around the globe.
+    segs = segs.withColumn("x2", F.col("x2") - 360.0 * F.round((F.col("x2") - F.col("x1")) / 360.0))
     lat_hi = F.greatest(F.abs(F.col("y1")), F.abs(F.col("y2")))
     bulge = geo.arc_bulge_m(geo.segment_length_bound_m("x1", "y1", "x2", "y2"), lat_hi)
     pad_lat = F.lit(geo.lat_pad_deg(radius_m)) * 1.001 + bulge / geo.MIN_METRES_PER_DEG_LAT
@@ -190,6 +192,13 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
             .withColumn("maxx", F.greatest("x1", "x2") + pad_lon)
             .withColumn("miny", F.least("y1", "y2") - pad_lat)
             .withColumn("maxy", F.greatest("y1", "y2") + pad_lat))
+    # What reaches beyond the meridian also stands one turn away, where its points are.
+    turns = F.array_compact(F.array(F.lit(0.0), F.when(F.col("minx") < -180, 360.0),
+                                    F.when(F.col("maxx") > 180, -360.0)))
+    segs = segs.withColumn("_turn", F.explode(turns))
+    for c in ("x1", "x2", "minx", "maxx"):
+        segs = segs.withColumn(c, F.col(c) + F.col("_turn"))
+    segs = segs.drop("_turn")
     segs = _explode_cells(segs, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"),
                           cell_deg)
     px, py = F.col("geom")["lon"], F.col("geom")["lat"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
 from hazardlens.plans import loads, refresh
-from hazardlens.session import cut_lineage, run_dir
+from hazardlens.session import cut_lineage, job_dir, run_dir
 from hazardlens.sinks.store import TableStore
 from hazardlens.sources import catalog, feed_responses
 from hazardlens.streaming import feed_stream
@@ -131,14 +131,15 @@ def monthly_clean_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Staging after the 30-day retention, now being the latest landing."""
     staging = monthly_staging_append(spark, data_dir)
-    now = staging.select(F.max("landed_at")).scalar()
+    # A file without a single readable row has still landed.
+    now = F.lit(read_table(spark, data_dir, "district_months").agg(F.max("landed_at")).first()[0])
     cutoff = now - F.expr(f"INTERVAL {int(days) * 24} HOURS")
     return staging.where(F.col("_loaded_at") >= cutoff)
 
 
 def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed file in turn into raw, staging and clean."""
-    return loads.incremental_monthly_load(spark, run_dir(spark, "monthly_incremental_load"),
+    return loads.incremental_monthly_load(spark, job_dir(spark, "monthly_incremental_load", data_dir),
                                           read_table(spark, data_dir, "district_months"))
 
 
@@ -233,11 +234,16 @@ def catalog_preferred_resource(spark: SparkSession, data_dir: str,
 
 def catalog_changed_resources(spark: SparkSession, data_dir: str,
                               hint: str = "admin2 by month") -> DataFrame:
-    """Resources to download again; the updated manifest is published."""
+    """Resources to download again; the updated manifest is published.
+
+    The published manifest of an earlier run takes the place of the landed
+    one, so a run without a change in the catalog returns no rows.
+    """
     preferred = catalog_preferred_resource(spark, data_dir, hint)
-    manifest = read_table(spark, data_dir, "resource_manifest")
+    store = TableStore(spark, job_dir(spark, "catalog_changed_resources", data_dir))
+    manifest = (store.read("downloads", "manifest") if "manifest" in store.manifest("downloads")
+                else read_table(spark, data_dir, "resource_manifest"))
     changed = catalog.changed_resources(preferred, manifest)
-    store = TableStore(spark, run_dir(spark, "catalog_changed_resources"))
     store.commit("downloads", replace={
         "changed": changed,
         "manifest": catalog.updated_manifest(manifest, changed, dt.datetime.now(dt.timezone.utc))})
@@ -412,7 +418,7 @@ def route_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming upkeep -------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, data_dir: str, job: str, with_counts: bool):
-    base = run_dir(spark, job)
+    base = job_dir(spark, job, data_dir)
     return feed_stream.run_feed_stream(
         spark, f"{data_dir.rstrip('/')}/incident_feed*.parquet", f"{base}/tables",
         f"{base}/progress", with_counts=with_counts)

@@ -41,13 +41,16 @@ def publish_district_monthly(spark: SparkSession, root: str, rows: DataFrame,
     makes them current together.
     """
     tidy = cut_lineage(monthly.district_month_tidy(rows))
-    district = tidy.sortWithinPartitions("iso3", "admin1_pcode", "admin2_pcode", "year", "month")
+    order = ["iso3", "admin1_pcode", "admin2_pcode", "year", "month"]
+    district = tidy.repartitionByRange(*order).sortWithinPartitions(*order)
     country = (monthly.district_country_totals(tidy)
                .repartition("file_name").sortWithinPartitions("file_name", "iso", "year", "month"))
     store = TableStore(spark, root)
     store.commit(group, replace={"district": district, "country": country,
                                  "quarantine": monthly.rejected_rows(rows)})
-    return {name: store.read(group, name) for name in ("district", "country", "quarantine")}
+    published = {name: store.read(group, name) for name in ("district", "country", "quarantine")}
+    # Files are ordered, but a scan may read them in any order.
+    return published | {"district": published["district"].orderBy(*order)}
 
 
 def load_monthly_file(spark: SparkSession, store: TableStore, group: str,
@@ -69,9 +72,9 @@ def load_monthly_file(spark: SparkSession, store: TableStore, group: str,
     record = spark.createDataFrame([(file_name, landed_at)], "file_name string, landed_at timestamp")
     store.commit(group,
                  replace={"raw": raw, "staging": kept.withColumn("_load_date",
-                                                                 F.to_date("_loaded_at")),
-                          "rejected": monthly.rejected_rows(file_rows)},
-                 append={"clean": fresh, "loaded_files": record},
+                                                                 F.to_date("_loaded_at"))},
+                 append={"clean": fresh, "loaded_files": record,
+                         "rejected": monthly.rejected_rows(file_rows)},
                  partition_by={"staging": ["_load_date"]})
 
 

@@ -6,6 +6,7 @@ tables: they use the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,6 +68,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a job keeps its state between runs over the same landed tables."""
+    return f"{work_dir(spark)}/{job}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"
+
+
 _SHIPPED: set = set()
 
 

@@ -31,18 +31,22 @@ def _version(r):
     return F.when(lm.isNull() | (lm == ""), r["revision_timestamp"]).otherwise(lm)
 
 
-def preferred_resources(packages: DataFrame, hint: str = "admin2 by month") -> DataFrame:
-    """Per package, the first resource (list order) with a '.csv' url and a
-    name containing ``hint``, else the first of format 'csv', ignoring
-    case; packages without either give no row (see ``unresolved_packages``)."""
+def _with_choice(packages: DataFrame, hint: str) -> DataFrame:
+    """Latest documents with the resource to download, ``r``, null if there is none."""
     docs = latest_documents(packages)
     by_name = F.filter("resources", lambda r: F.coalesce(
         F.lower(r["url"]).endswith(".csv") & F.lower(r["name"]).contains(hint.lower()),
         F.lit(False)))
     by_format = F.filter("resources", lambda r: F.coalesce(F.lower(r["format"]) == "csv",
                                                            F.lit(False)))
-    chosen = docs.withColumn("r", F.coalesce(F.get(by_name, 0), F.get(by_format, 0)))
-    return (chosen.where(F.col("r").isNotNull())
+    return docs.withColumn("r", F.coalesce(F.get(by_name, 0), F.get(by_format, 0)))
+
+
+def preferred_resources(packages: DataFrame, hint: str = "admin2 by month") -> DataFrame:
+    """Per package, the first resource (list order) with a '.csv' url and a
+    name containing ``hint``, else the first of format 'csv', ignoring
+    case; packages without either give no row (see ``unresolved_packages``)."""
+    return (_with_choice(packages, hint).where(F.col("r").isNotNull())
             .select("dataset", F.col("r")["id"].alias("resource_id"),
                     F.col("r")["name"].alias("name"), F.col("r")["url"].alias("url"),
                     F.col("r")["format"].alias("format"), _version(F.col("r")).alias("version")))
@@ -50,9 +54,7 @@ def preferred_resources(packages: DataFrame, hint: str = "admin2 by month") -> D
 
 def unresolved_packages(packages: DataFrame, hint: str = "admin2 by month") -> DataFrame:
     """Packages whose latest document offers no usable resource."""
-    chosen = preferred_resources(packages, hint).select("dataset")
-    return latest_documents(packages).select("package_id", "dataset").join(
-        chosen, "dataset", "left_anti")
+    return _with_choice(packages, hint).where("r is null").select("dataset", "package_id")
 
 
 def changed_resources(preferred: DataFrame, manifest: DataFrame) -> DataFrame:

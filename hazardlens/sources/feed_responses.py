@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlens.session import ship_package
+
 # Event fields kept from each reply, as text.
 EVENT_FIELDS = ["event_id", "event_id_cnty", "event_date", "iso", "country", "region",
                 "latitude", "longitude", "fatalities", "event_type", "notes", "timestamp"]
 
-# Reading every element of ``data`` as a text map keeps each value exactly
-# as sent: strings unchanged, numbers as their JSON text, null as null.
 BODY_SCHEMA = "success boolean, data array<map<string,string>>"
 
 
+def text_values(body: str | None) -> str | None:
+    """The reply with every event field as text: strings unchanged, numbers
+    as they were written, null as null. None if the body is not a JSON object."""
+    def reject(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        reply = json.loads(body or "", parse_int=Digits, parse_float=Digits, parse_constant=reject)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(reply, dict):
+        return None
+    as_text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v, ensure_ascii=False)
+    events = reply.get("data")
+    return json.dumps({
+        "success": reply.get("success") is True,
+        "data": [{k: as_text(v) for k, v in e.items()} if isinstance(e, dict) else None for e in events]
+        if isinstance(events, list) else None})
+
+
+class Digits(str):
+    """A number as written."""
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
-    is_object = F.coalesce(F.trim("body").startswith("{"), F.lit(False))
-    body = F.when(is_object, F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"}))
-    return responses.withColumn("_b", body)
+    ship_package(responses.sparkSession)
+    as_text = F.udf(text_values, "string", useArrow=True)
+    return responses.withColumn("_b", F.from_json(as_text("body"), BODY_SCHEMA))
 
 
 def _usable(df: DataFrame):

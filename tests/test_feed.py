@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 
 import pytest
 
@@ -25,28 +26,26 @@ def test_feed_jobs_match_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
 
 
-def test_rollup_basic_and_dirty_rows(spark):
-    rows = [(1, "xar", "Arvenia", "2024-01-15", "1"), (2, "xar", "Arvenia", "2024-01-20", "0"),
-            (3, "xbm", "Belmora", "2024-02-01", "3"), (4, "xar", "Arvenia", "2024-01-15", None),
-            (5, None, "", "bad", "5"), (6, "  xar\t", None, " 2024-01-31 ", "2.9"),
-            (7, "xar", "Arvenia", "2024-02-30", "1"), (8, "xar", "Arvenia", "15/01/2024", "1"),
-            (9, "xar", "Arvenia", "2024-01-02", "unknown")]
-    df = spark.createDataFrame(rows, "event_id long, iso string, country string, "
-                                     "event_date string, fatalities string")
-    cleaned = {r["event_id"]: r for r in feed.clean_events(df).collect()}
-    assert sorted(cleaned) == [1, 2, 3, 4, 6, 9]
-    assert cleaned[6]["iso"] == "XAR" and cleaned[6]["country"] == "XAR"
-    assert cleaned[6]["fatalities"] == 2 and cleaned[4]["fatalities"] == 0
-    assert cleaned[9]["fatalities"] == 0
-    out = {(r["iso"], r["country"], r["month"]): (r["events"], r["fatalities"])
-           for r in feed.monthly_rollup(feed.clean_events(df)).collect()}
-    assert out[("XAR", "Arvenia", 1)] == (4, 1)
-    assert out[("XBM", "Belmora", 2)] == (1, 3)
-    assert out[("XAR", "XAR", 1)] == (1, 2)
+CODES = {"XGH": "XGH", " xdf": "XDF", "": "", None: None}
+DATES = {"2022-07-09": 7, "\t2022-12-31 ": 12, "2022-02-29": None, "unknown": None, None: None}
+DEATHS = {"14": 14, "7.99 ": 7, "many": 0, "": 0, None: 0}
+
+
+def test_every_mix_of_clean_and_dirty_fields(spark):
+    """A row survives if it has a code and a real date; unreadable counts are zero."""
+    mixes = list(itertools.product(CODES, DATES, DEATHS))
+    rows = spark.createDataFrame([(i, *m, None) for i, m in enumerate(mixes)],
+                                 "event_id long, iso string, event_date string, fatalities string, country string")
+    want = {i: (CODES[c], DATES[d], DEATHS[n]) for i, (c, d, n) in enumerate(mixes)
+            if CODES[c] is not None and DATES[d]}
+    cleaned = feed.clean_events(rows)
+    assert {r.event_id: (r.iso, r.event_date.month, r.fatalities) for r in cleaned.collect()} == want
+    sums = {(r.iso, r.month): (r.events, r.fatalities) for r in feed.monthly_rollup(cleaned).collect()}
+    assert sums == {(c, m): (len(DEATHS), sum(DEATHS.values())) for c, m in {w[:2] for w in want.values()}}
 
 
 def test_rollup_requires_columns(spark):
-    df = spark.createDataFrame([("Arvenia", 0)], "country string, fatalities long")
+    df = spark.range(1)
     with pytest.raises(ValueError, match="event_date, iso"):
         feed.clean_events(df)
 

@@ -1,4 +1,6 @@
+import datetime as dt
 import hashlib
+import itertools
 
 import pytest
 
@@ -51,18 +53,42 @@ def test_clean_layer_matches_sql_and_ids_unique(spark, sf001, con, job):
     assert clean.select("id").distinct().count() == clean.count()
 
 
-def test_row_hash_examples(spark):
-    df = spark.createDataFrame(
-        [("March", 2025, "Velmira", 0), ("MARCH", 2025, "Velmira", 0),
-         ("January", 2024, "Kaqua", 1), ("January", 2024, None, None)],
-        "event_month string, event_year int, admin2 string, fatalities long")
+def test_row_hash_of_every_mix_of_nulls(spark):
+    mixes = list(itertools.product(["Oct", "OCT", None], [1999, None], ["Tessin‖Ost", "", None], [12, 0, None]))
+    df = spark.createDataFrame(mixes, "event_month string, event_year int, admin2 string, fatalities long")
     got = [r[0] for r in df.select(monthly.row_hash()).collect()]
-    # Null parts are left out together with their separator.
-    sep = "\u2016"
-    expected_3 = hashlib.md5(sep.join(["January", "2024", "Kaqua", "1"]).encode()).hexdigest()
-    expected_4 = hashlib.md5(sep.join(["January", "2024", "0"]).encode()).hexdigest()
-    assert got == ["109f37d2df0420c8f95c7cf520feaa93", "590292af0d4ad7e7b0ff61dc5649e8a8",
-                   expected_3, expected_4]
+    # Null parts are left out together with their separator; null counts are zero.
+    texts = ["‖".join(str(x) for x in (m, y, a, n or 0) if x is not None) for m, y, a, n in mixes]
+    assert got == [hashlib.md5(t.encode()).hexdigest() for t in texts]
+
+
+def test_year_beyond_an_int_is_rejected(spark):
+    row = ("f", 1, "c", "a", "b", "XGH", "p2", "p1", "May", "99999999999", "1", "1")
+    rows = spark.createDataFrame([row], ["file_name", "sheet_row", "country", "admin1", "admin2", "iso3",
+                                         "admin2_pcode", "admin1_pcode", "month", "year", "events", "fatalities"])
+    assert monthly.district_month_tidy(rows).count() == 0
+    assert [r.reason for r in monthly.rejected_rows(rows).collect()] == ["year"]
+
+
+def test_national_series_lists_all_unreadable_rows(spark):
+    from hazardlens.operators import reports
+    sheet = spark.createDataFrame([("c", "2020", f"month {i}", "1", "1") for i in range(37)],
+                                  "country string, year string, month string, events string, fatalities string")
+    with pytest.raises(ValueError, match="unreadable") as error:
+        reports.national_series_tidy(sheet)
+    assert spark.read.parquet(str(error.value).rpartition(" at ")[2]).count() == 37
+
+
+def test_rejects_of_all_loaded_files_stay(spark, scratch_dir):
+    from hazardlens.plans import loads
+    from hazardlens.sinks.store import TableStore
+    rows = spark.createDataFrame(
+        [(f"file{i % 2}", dt.datetime(2024, 1, 1 + i % 2), i, "c", "a", "b", "XGH", "p2", "p1", "no month", "2024", "1", "1")
+         for i in range(6)],
+        ["file_name", "landed_at", "sheet_row", "country", "admin1", "admin2", "iso3", "admin2_pcode",
+         "admin1_pcode", "month", "year", "events", "fatalities"])
+    loads.incremental_monthly_load(spark, scratch_dir, rows)
+    assert TableStore(spark, scratch_dir).read("monthly_layers", "rejected").count() == 6
 
 
 def test_month_names_and_quarantine(spark):
@@ -90,7 +116,6 @@ def test_required_columns_listed_sorted(spark):
 
 
 def test_retention_keeps_row_exactly_thirty_days_old(spark):
-    import datetime as dt
     now = dt.datetime(2024, 6, 30, 12, 0)
     df = spark.createDataFrame([(1, now - dt.timedelta(days=30)),
                                 (2, now - dt.timedelta(days=30, seconds=1))],

@@ -9,9 +9,9 @@ from hazardlens.tables import read_table
 
 
 def test_replace_with_empty_publishes_empty_typed_table(spark, scratch_dir):
-    rows = spark.createDataFrame([("XAR", "Arvenia", 2024, 1, 2, 1)], feed.ROLLUP_SCHEMA)
-    assert loads.replace_table(spark, scratch_dir, "country_monthly", rows).count() == 1
-    empty = spark.createDataFrame([], feed.ROLLUP_SCHEMA)
+    rows = spark.createDataFrame([("XHS", None, 1999 + i, 12, i, 0) for i in range(25)], feed.ROLLUP_SCHEMA)
+    assert loads.replace_table(spark, scratch_dir, "country_monthly", rows).count() == 25
+    empty = rows.where("false")
     out = loads.replace_table(spark, scratch_dir, "country_monthly", empty)
     assert out.count() == 0 and out.schema == feed.ROLLUP_SCHEMA
 

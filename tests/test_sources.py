@@ -4,28 +4,47 @@ import json
 import pytest
 
 from hazardlens.operators import feed
+from hazardlens.plans import jobs
 from hazardlens.sinks import exports
 from hazardlens.sources import catalog, feed_responses, files
 
 
-def test_event_csv_round_trip(spark, scratch_dir):
-    path = f"{scratch_dir}/events.csv"
+def test_events_without_an_id_give_monthly_totals(spark, scratch_dir):
+    """Three days of each month; the file has a column that no job knows."""
+    path = f"{scratch_dir}/landed.csv"
     with open(path, "w") as f:
-        f.write("iso,event_date,country,fatalities\nxar,2024-01-01,Arvenia,0\nxbm,2024-02-01,Belmora,1\n")
-    df = files.read_event_csv(spark, path).withColumn("event_id", feed.F.lit(1))
-    assert feed.monthly_rollup(feed.clean_events(df)).count() == 2
+        print("event_date,severity,iso", file=f)
+        for month in range(1, 13):
+            for day in (3, 11, 27):
+                print(f"2021-{month:02}-{day:02},{day * month},XHS", file=f)
+    totals = feed.monthly_rollup(feed.clean_events(files.read_event_csv(spark, path))).collect()
+    assert sorted((r.month, r.events, r.fatalities) for r in totals) == [(m, 3, 0) for m in range(1, 13)]
 
 
-def test_event_csv_missing_columns_and_path(spark, scratch_dir):
-    path = f"{scratch_dir}/bad.csv"
+def test_unusable_event_csv(spark, scratch_dir):
+    path = f"{scratch_dir}/no_dates.csv"
     with open(path, "w") as f:
-        f.write("country,fatalities\nArvenia,0\n")
+        print("severity\n4", file=f)
     with pytest.raises(ValueError, match="event_date, iso"):
         files.read_event_csv(spark, path)
     with pytest.raises(FileNotFoundError):
         files.read_event_csv(spark, f"{scratch_dir}/absent.csv")
 
 
+@pytest.mark.parametrize("written", ["1.50", "1e3", "12345678901234567890", "-0", "true", "null", '"a b"', "[1.0]"])
+def test_feed_values_stay_as_written(spark, written):
+    body = '\n {"success": true, "data": [{"latitude": %s}]} ' % written
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 200, body), (2, dt.datetime(2024, 1, 1), 200, body + "x")],
+                                 "response_id long, requested_at timestamp, http_status int, body string")
+    want = None if written == "null" else "[\"1.0\"]" if written[0] == "[" else written.strip('"')
+    assert [(r.response_id, r.latitude) for r in feed_responses.response_events(rows).collect()] == [(1, want)]
+
+
+def test_second_catalog_run_finds_no_change(spark, sf0001):
+    jobs.catalog_changed_resources(spark, sf0001)
+    assert jobs.catalog_changed_resources(spark, sf0001).count() == 0
+
+
 def test_csv_export_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([("a", 1), ("b", None)], "k string, v long")
     name = exports.snapshot_name(["Arvenia", "coastal_belt"], dt.date(2026, 12, 15))

@@ -57,6 +57,17 @@ def test_near_join_uses_the_ellipsoid(spark):
     assert got[1] == pytest.approx(4986.9, abs=0.1)
 
 
+def test_near_pairs_across_the_meridian_and_by_the_pole(spark):
+    roads = spark.createDataFrame(
+        [(1, [(179.995, 10.0), (179.999, 10.01)]), (2, [(179.99, -5.0), (-179.99, -5.0)]), (3, [(20.0, 89.97), (21.0, 89.97)])],
+        f"id long, geom array<{POINT}>")
+    points = spark.createDataFrame([(1, (-179.995, 10.0)), (2, (-179.999, -5.001)), (3, (-160.0, 89.99)), (4, (0.0, 10.0))],
+                                   f"event_id long, geom {POINT}")
+    got = {(r["road_id"], r["event_id"]): r["distance_m"] for r in spatial.near_line_pairs(points, roads).collect()}
+    assert sorted(got) == [(1, 1), (2, 2), (3, 3)]
+    assert got[1, 1] == pytest.approx(1019, abs=5) and got[3, 3] == pytest.approx(4468, abs=10)
+
+
 def _square_district(code, name, shell, holes=()):
     return (code, name, "P" + code, "prov", "XAR",
             [[_ring(*shell)] + [list(reversed(_ring(*h))) for h in holes]])

@@ -83,3 +83,9 @@ def test_batch_rewrites_only_touched_months(spark, sf0001, scratch_dir):
     assert changed <= {month}
     got = feed_stream.current_events(store)
     assert got.count() == feed.latest_versions(feed_rows).count()
+
+
+def test_registered_stream_resumes(spark, sf0001):
+    from hazardlens.plans import jobs
+    first = jobs.feed_stream_upsert(spark, sf0001).collect()
+    assert sorted(map(repr, jobs.feed_stream_upsert(spark, sf0001).collect())) == sorted(map(repr, first))
