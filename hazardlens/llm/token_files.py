@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from hazardlens.llm.pieces import in_parts
 from hazardlens.session import ship_package
 
 #: Ids in a word, by selector, and the width of each; selector 14 is the escape.
@@ -26,29 +27,34 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 14
 BLOCK_IDS = 1 << 18
-CACHE_WORDS = 500_000
+CACHE_WORDS = 900_000
 _LOWER = np.uint64((1 << 60) - 1)
+_NARROWEST = np.array([np.searchsorted(WIDTHS[:ESCAPE], bits) for bits in range(66)], np.uint8)
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Pack unsigned integers of up to 64 bits, each word taking as many as it can."""
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
-    raw = np.flatnonzero(ids > _LOWER)
+    # The narrowest selector for each id, by its number of bits.
+    need = _NARROWEST[np.frexp(ids.astype(np.float64))[1]]
+    raw = np.flatnonzero(need == ESCAPE)
     values = ids.copy()
     values[raw] = np.arange(len(raw), dtype=np.uint64)
-    best = np.full(n, ESCAPE, np.uint8)
-    # From narrow to wide: the first selector whose next ids all fit wins.
-    open_ = ids <= _LOWER
-    for s in range(ESCAPE):
+    best = need.copy()
+    open_ = need < ESCAPE
+    for s in range(ESCAPE):  # the first selector whose next ids all fit wins
         count = int(COUNTS[s])
-        if count > n:
+        small = need <= s
+        if count > n or np.count_nonzero(small) < count:
             continue
-        wide = np.concatenate([[0], np.cumsum(ids >= np.uint64(1 << int(WIDTHS[s])))])
+        sums = np.zeros(n + 1, np.int32)
+        np.cumsum(small, out=sums[1:])
         fits = np.zeros(n, bool)
-        fits[:n - count + 1] = wide[count:] == wide[:n - count + 1]
-        best[open_ & fits] = s
-        open_ &= ~fits
+        fits[:n - count + 1] = sums[count:] - sums[:n - count + 1] == count
+        fits &= open_
+        best[fits] = s
+        open_ ^= fits
     steps, starts, i = COUNTS[best].tolist(), [], 0
     while i < n:
         starts.append(i)
@@ -86,29 +92,52 @@ def decode(block: bytes) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Token ids by word as little-endian 32-bit bytes, for tokenizers that drop blanks."""
+    """Token ids by word as little-endian 32-bit bytes, for tokenizers that drop blanks.
+
+    Unknown words of a batch are encoded together: those of letters alone in
+    one text, cut where a token ends a word. Closing punctuation after a letter
+    is encoded apart from its word, as the tokenizer splits there too.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.ids(word)
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        known = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(known.values()) + 1, bool)
+        self.ends[[i for token, i in known.items() if token.endswith("</w>")]] = True
 
     def ids(self, text: bytes) -> bytes:
-        found = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def of_text(self, text: bytes | None) -> bytes:
-        text = text or b""
-        if any(s[:2] in text for s in self.specials):  # letter case matters in special strings
-            return self.ids(text)
-        return b"".join(map(self.__getitem__, text.lower().split()))
+    def learn(self, texts: list[list[bytes]]) -> None:
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        new = [w for w in set().union(*texts) if w not in self]
+        closed = {}
+        for w in new:
+            core = w.rstrip(b".,;:!?")
+            if core != w and core.decode().isalpha():
+                closed[w] = core, w[len(core):]
+        plain = {p for w in new for p in closed.get(w, (w,)) if p not in self}
+        letters = [w for w in plain if w.decode().isalpha()]
+        ids = np.array(self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
+        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(stops) == len(letters):
+            self.update((w, ids[a:b].tobytes()) for w, a, b in zip(letters, [0, *stops], stops))
+        for w in plain:
+            if w not in self:
+                self[w] = self.ids(w)
+        self.update((w, self[core] + self[tail]) for w, (core, tail) in closed.items())
+
+    def of_texts(self, texts: list) -> list[bytes]:
+        """Ids of each text. Letter case matters in special strings, so texts with such go to the tokenizer whole."""
+        special = lambda t: any(s[:2] in t for s in self.specials)
+        out = []
+        for part in in_parts(texts, lambda t: [] if special(t) else t.lower().split()):
+            self.learn(part)
+            out += [b"".join(map(self.__getitem__, words)) for words in part]
+        return [self.ids(t) if t and special(t) else found for t, found in zip(texts, out)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -138,12 +167,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, end_id
         .add("block", BinaryType())
 
     def run(batches):
-        of_text, start = _word_ids(vocabulary).of_text, 0
+        of_texts, start = _word_ids(vocabulary).of_texts, 0
         for batch in batches:
-            ids, texts, shard = batch.column(0), batch.column(1), batch.column(2)[0].as_py() if len(batch) else 0
+            ids, texts, shard = batch.column(0), of_texts(batch.column(1).to_pylist()), batch.column(2)[0].as_py() if len(batch) else 0
             first, parts, size = 0, [], 0
             for i in range(len(batch)):
-                parts.append(of_text(texts[i].as_py()) + end)
+                parts.append(texts[i] + end)
                 size += len(parts[-1]) // 4
                 if size >= BLOCK_IDS or i == len(batch) - 1:
                     ends = np.cumsum([len(p) // 4 for p in parts])
