@@ -20,7 +20,7 @@ from hazardlens.llm.texts import each_text, stored
 from hazardlens.session import ship_package
 
 WEIGHTS, SHARE, MOST_PASSES = (5, 2, 1), 1.5, 2
-BLOCK_WORDS, SHARD_SLOTS, BUCKET_TEXTS = 256, 4096, 50_000
+BLOCK_WORDS, SHARD_SLOTS, BUCKET_TEXTS = 256, 4096, 5_000
 MAX_SOURCES = 100_000
 _WORD = re.compile(rb"[^ \t-\r]+")
 

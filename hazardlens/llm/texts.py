@@ -19,6 +19,9 @@ from pyspark.sql.types import StructField, StructType
 
 from hazardlens.session import ship_package, work_dir
 
+#: Texts that a worker holds as Python objects at a time.
+PART_ROWS = 2000
+
 
 def each_text(docs: DataFrame, columns_of: Callable[[list], Sequence], fields: str, *,
               keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -35,7 +38,7 @@ def each_text(docs: DataFrame, columns_of: Callable[[list], Sequence], fields: s
     types, names = list(to_arrow_schema(new).types), out.names
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, PART_ROWS) for b in batches for at in range(0, len(b), PART_ROWS)):
             made = [c if isinstance(c, pa.Array) else pa.array(c, type=t)
                     for c, t in zip(columns_of(batch.column(len(keep)).to_pylist()), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=names)
