@@ -5,7 +5,8 @@ Two null rules apply, as in the published reports: plain SQL totals keep
 a null sum when every value is null; dashboard figures read such sums as 0.
 Dense grids (every district or region against every month) are built by
 exploding the bounded set of observed months onto each key - a scalar
-subquery, not a join - and then left-joining the sums.
+subquery, not a join - and then left-joining the sums. The sums are kept
+once, so the rows behind them are read once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.text import integer_or_null, month_number
-from hazardlens.session import run_dir
+from hazardlens.session import cut_lineage, run_dir
 
 
 def _zero_sum(c: str):
@@ -85,14 +86,14 @@ def dense_grid(rows: DataFrame, key: str, value: str, drop_null_keys: bool) -> D
     carried as a scalar array and exploded per key."""
     if drop_null_keys:
         rows = rows.where(F.col(key).isNotNull())
-    months = rows.select(F.array_sort(F.collect_set("month_start"))).scalar()
-    keys = rows.select(key).distinct()
-    grid = keys.select(key, F.explode(months).alias("month_start"))
-    sums = rows.groupBy(key, "month_start").agg(_zero_sum(value).alias(value))
-    cond = grid[key].eqNullSafe(sums[key]) & (grid["month_start"] == sums["month_start"])
+    sums = cut_lineage(rows.groupBy(key, "month_start").agg(_zero_sum(value).alias(value)))
+    months = sums.select(F.array_sort(F.collect_set("month_start"))).scalar()
+    grid = (sums.select(F.col(key).alias("_key")).distinct()
+            .select("_key", F.explode(months).alias("_month")))
+    cond = F.col("_key").eqNullSafe(F.col(key)) & (F.col("_month") == F.col("month_start"))
     return (grid.join(sums, cond, "left")
-            .select(grid[key], grid["month_start"],
-                    F.coalesce(sums[value], F.lit(0)).cast("bigint").alias(value)))
+            .select(F.col("_key").alias(key), F.col("_month").alias("month_start"),
+                    F.coalesce(value, F.lit(0)).cast("bigint").alias(value)))
 
 
 def district_heatmap(slice_: DataFrame) -> DataFrame:

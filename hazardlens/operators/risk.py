@@ -89,32 +89,34 @@ def _per_metre(value, length):
     return F.coalesce(value, F.lit(0.0)) / F.when(length == 0, F.lit(1.0)).otherwise(length)
 
 
-def road_model_risk(pairs: DataFrame, midpoints: DataFrame, lengths: DataFrame,
-                    rates: DataFrame) -> DataFrame:
+def road_model_risk(measures: DataFrame, pairs: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per (primary road, touched district): the district's rate
     per metre of the whole road; a road in no district scores 0."""
     r = rates.select(F.col("admin2").alias("_rate_key"), "pred_rate")
-    base = (pairs.join(midpoints.withColumnRenamed("id", "road_id"), "road_id")
-            .join(lengths.select(F.col("id").alias("road_id"), "length_m"), "road_id"))
+    base = measures.join(pairs, "road_id", "left")
     return (base.join(r, base["admin2_name"] == r["_rate_key"], "left")
             .select("road_id", "lon", "lat", "length_m", "admin2_pcode",
                     F.col("admin2_name").alias("admin2"), "pred_rate",
                     _per_metre(F.col("pred_rate"), F.col("length_m")).alias("risk")))
 
 
+def events_by_road(near: DataFrame) -> DataFrame:
+    """Near-road events per road that has any."""
+    return near.groupBy("road_id").agg(F.count(F.lit(1)).alias("events"))
+
+
 def road_event_counts(primary: DataFrame, near: DataFrame) -> DataFrame:
     """Near-road events per primary road, 0 when none."""
-    counts = near.groupBy("road_id").agg(F.count(F.lit(1)).alias("events"))
     return (primary.select(F.col("id").alias("road_id"))
-            .join(counts, "road_id", "left")
+            .join(events_by_road(near), "road_id", "left")
             .select("road_id", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")))
 
 
-def road_observed_risk(counts: DataFrame, midpoints: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Stops for routing: each primary road's events per metre, midpoint
-    and length."""
-    return (counts.join(midpoints.withColumnRenamed("id", "road_id"), "road_id")
-            .join(lengths.select(F.col("id").alias("road_id"), "length_m"), "road_id")
+def road_observed_risk(measures: DataFrame, counts: DataFrame) -> DataFrame:
+    """Stops for routing: each road's events per metre, midpoint and length.
+    A road without a count has no events."""
+    return (measures.join(counts, "road_id", "left")
+            .withColumn("events", F.coalesce("events", F.lit(0)).cast("bigint"))
             .select("road_id", "events", "lon", "lat", "length_m",
                     (F.col("events") / F.when(F.col("length_m") == 0, F.lit(1.0))
                      .otherwise(F.col("length_m"))).alias("risk")))

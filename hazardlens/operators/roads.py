@@ -54,6 +54,13 @@ def road_midpoints(roads: DataFrame) -> DataFrame:
             .select("id", F.col("_mid")["lon"].alias("lon"), F.col("_mid")["lat"].alias("lat")))
 
 
+def road_measures(roads: DataFrame) -> DataFrame:
+    """Midpoint and ellipsoidal length of every usable road, in one pass."""
+    return (usable_lines(roads).withColumn("_mid", geo.line_midpoint("geom"))
+            .select(F.col("id").alias("road_id"), F.col("_mid")["lon"].alias("lon"),
+                    F.col("_mid")["lat"].alias("lat"), geo.line_length_m("geom").alias("length_m")))
+
+
 def road_features(roads: DataFrame) -> DataFrame:
     """One GeoJSON LineString Feature per usable road, with its id and class."""
     feature = F.struct(
@@ -99,19 +106,23 @@ def _segments_cross(ax, ay, bx, by, cx, cy, dx, dy) -> np.ndarray:
 
 
 def _crossing_pairs(x: np.ndarray, y: np.ndarray) -> set:
-    """Pairs (i, j) of non-adjacent segments of the polyline that meet.
+    """Pairs (i, j) of segments of the polyline that meet, other than
+    neighbours at the vertex they share.
 
-    Bounding boxes are compared for all pairs at once (in row blocks that
+    Neighbours meet beyond it only where the line turns straight back. For
+    all others, bounding boxes are compared for all pairs at once (in row blocks that
     bound memory), then the exact test runs on the overlapping pairs.
     """
     n = len(x) - 1
-    if n < 3:
+    if n < 2:
         return set()
     x1, y1, x2, y2 = x[:-1], y[:-1], x[1:], y[1:]
     lox, hix = np.minimum(x1, x2), np.maximum(x1, x2)
     loy, hiy = np.minimum(y1, y2), np.maximum(y1, y2)
     closed = x[0] == x[-1] and y[0] == y[-1]
-    out = set()
+    dx, dy, after = x2 - x1, y2 - y1, np.arange(1, n + 1) % n
+    back = (dx * dy[after] == dy * dx[after]) & (dx * dx[after] + dy * dy[after] < 0)
+    out = {(i, (i + 1) % n) for i in np.flatnonzero(back[:n if closed else n - 1]).tolist()}
     block = max(1, 2_000_000 // n)
     j = np.arange(n)[None, :]
     for start in range(0, n, block):

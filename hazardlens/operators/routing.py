@@ -38,14 +38,21 @@ def route_stops(requests: DataFrame, observed: DataFrame) -> DataFrame:
                        "road_id", *STOP_COLUMNS)
 
 
-def dropped_stops(requests: DataFrame, roads: DataFrame, observed: DataFrame) -> DataFrame:
+def requested_roads(requests: DataFrame, roads: DataFrame) -> DataFrame:
+    """The roads that some request lists."""
+    listed = requests.select(F.explode("road_ids").alias("id")).distinct()
+    return roads.join(listed, "id", "left_semi")
+
+
+def dropped_stops(requests: DataFrame, roads: DataFrame, primary: DataFrame) -> DataFrame:
     """Listed ids that are not stops: unknown, not primary, or repeated."""
     listed = requests.select("route_id", F.posexplode("road_ids").alias("pos", "road_id"))
     w = Window.partitionBy("route_id", "road_id").orderBy("pos")
     tagged = (listed.withColumn("_nth", F.row_number().over(w))
               .join(roads.select(F.col("id").alias("road_id"), F.lit(True).alias("_known")),
                     "road_id", "left")
-              .join(observed.select("road_id", F.lit(True).alias("_primary")), "road_id", "left"))
+              .join(primary.select(F.col("id").alias("road_id"), F.lit(True).alias("_primary")),
+                    "road_id", "left"))
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown"))
               .when(F.col("_primary").isNull(), F.lit("not primary"))
               .when(F.col("_nth") > 1, F.lit("repeated")))
@@ -183,9 +190,14 @@ def plan_routes(stops: DataFrame, requests: DataFrame, method: str | None = None
          else F.coalesce(F.col("method"), F.lit("greedy")))
     req = requests.select("route_id", F.coalesce("risk_weight", F.lit(DEFAULT_WEIGHT))
                           .alias("weight"), m.alias("method"))
-    s = stops.select("route_id", "stop", "road_id", "lon", "lat", "risk").join(req, "route_id")
+    return order_stops(stops.join(req, "route_id"))
+
+
+def order_stops(stops: DataFrame) -> DataFrame:
+    """Visit order of stops that carry their route's ``weight`` and ``method``."""
     ship_package(stops.sparkSession)
-    return s.groupBy("route_id").applyInPandas(_plan_group, PLAN_SCHEMA)
+    return (stops.select("route_id", "stop", "road_id", "lon", "lat", "risk", "weight", "method")
+            .groupBy("route_id").applyInPandas(_plan_group, PLAN_SCHEMA))
 
 
 def planned_stops(plan: DataFrame, stops: DataFrame) -> DataFrame:

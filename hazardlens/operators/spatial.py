@@ -122,7 +122,9 @@ def locate_points(points: DataFrame, districts: DataFrame, how: str = "left",
     """
     d = district_cells(districts, cell_deg)
     px, py = F.col("geom")["lon"], F.col("geom")["lat"]
-    p = (points.withColumn("_pcx", F.floor(px / cell_deg))
+    # Rows without a point match nothing; keys of their own keep them out of one task.
+    apart = F.xxhash64(*points.columns)
+    p = (points.withColumn("_pcx", F.coalesce(F.floor(px / cell_deg), apart))
          .withColumn("_pcy", F.floor(py / cell_deg)))
     exact = (px.between(d["minx"], d["maxx"]) & py.between(d["miny"], d["maxy"])
              & geo.contains_point(d["rings"], px, py))

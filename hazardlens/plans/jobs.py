@@ -3,7 +3,8 @@ its result as a lazy DataFrame.
 
 Every job takes ``(spark, data_dir)`` and reads whole tables. Parameters
 default to the settings the bundled reports use; jobs that publish tables
-write under the shared folder named by ``spark.checkpoint.dir``.
+or files write under the shared folder named by ``spark.checkpoint.dir``,
+each job in a folder of its own, and return the rows they published.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
 from hazardlens.plans import loads, refresh
-from hazardlens.session import cut_lineage, job_dir, run_dir
-from hazardlens.sinks.store import TableStore
+from hazardlens.session import cut_lineage, job_dir
+from hazardlens.sinks import exports
+from hazardlens.sinks.store import TableStore, new_version
 from hazardlens.sources import catalog, feed_responses
 from hazardlens.streaming import feed_stream
 from hazardlens.tables import read_table
@@ -30,6 +32,23 @@ PULL_NAMES = ["Arvenia", "coastal_belt"]
 RESOLUTION_NAMES = ["Arvenia", "coastal_belt", "Kestmark", "arvenia", "Nowhere", "Arvenia"]
 
 
+# Landed feed files that one step of a stream takes in.
+STREAM_FILES = 1000
+
+
+def _publish(spark: SparkSession, data_dir: str, job: str, rows: DataFrame,
+             **others: DataFrame) -> DataFrame:
+    """Replace a job's table, and those that belong to it, in one commit."""
+    store = TableStore(spark, job_dir(spark, job, data_dir))
+    store.commit("published", replace={job: rows} | others)
+    return store.read("published", job)
+
+
+def _export_path(spark: SparkSession, data_dir: str, job: str, name: str) -> str:
+    """A new folder for an exported file; the newest one sorts last."""
+    return f"{job_dir(spark, job, data_dir)}/exports/{new_version()}/{name}"
+
+
 # --- event feed -----------------------------------------------------------
 
 def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +56,10 @@ def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current events: one row per event, the latest pulled version."""
-    return current_events(spark, data_dir)
+    """Merge the landed pulls into the current events table: one row per
+    event, the latest pulled version."""
+    store = TableStore(spark, job_dir(spark, "feed_event_upsert", data_dir))
+    return refresh.merge_feed(store, read_table(spark, data_dir, "incident_feed"))
 
 
 def event_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +89,16 @@ def name_resolution(spark: SparkSession, data_dir: str,
 
 def event_pull_selection(spark: SparkSession, data_dir: str, names: list[str] | None = None,
                          as_of: dt.date = REPORT_DATE, days_back: int = 14) -> DataFrame:
+    """The events that a pull of the named places would fetch, also as a CSV snapshot."""
+    names = PULL_NAMES if names is None else names
     res = feed.name_resolution(spark, read_table(spark, data_dir, "country_codes"),
-                               read_table(spark, data_dir, "region_aliases"),
-                               PULL_NAMES if names is None else names)
+                               read_table(spark, data_dir, "region_aliases"), names)
     feed.require_resolved(res)
-    return feed.pull_selection(current_events(spark, data_dir), res, as_of, days_back)
+    chosen = _publish(spark, data_dir, "event_pull_selection",
+                      feed.pull_selection(current_events(spark, data_dir), res, as_of, days_back))
+    exports.write_csv(chosen, _export_path(spark, data_dir, "event_pull_selection",
+                                           exports.snapshot_name(names, as_of)))
+    return chosen
 
 
 def event_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +109,7 @@ def events_monthly_publish(spark: SparkSession, data_dir: str,
                            table_name: str = "country_monthly") -> DataFrame:
     """Publish the country-month table atomically and return its rows."""
     validate_table_name(table_name)
-    return loads.replace_table(spark, run_dir(spark, "events_monthly_rollup"), table_name,
+    return loads.replace_table(spark, job_dir(spark, "events_monthly_publish", data_dir), table_name,
                                events_monthly_rollup(spark, data_dir))
 
 
@@ -103,7 +129,7 @@ def district_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_monthly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the district and country tables together; return the country table."""
-    root = run_dir(spark, "district_monthly_publish")
+    root = job_dir(spark, "district_monthly_publish", data_dir)
     published = loads.publish_district_monthly(
         spark, root, read_table(spark, data_dir, "district_months"))
     return published["country"]
@@ -119,22 +145,25 @@ def monthly_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after every landed file is appended at its landing time."""
-    return monthly.staging_rows(monthly_raw_tidy(spark, data_dir))
+    """Append landed files that staging does not hold yet, and return staging."""
+    store = TableStore(spark, job_dir(spark, "monthly_staging_append", data_dir))
+    return loads.append_staging(store, read_table(spark, data_dir, "district_months"))
 
 
 def monthly_clean_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean monthly rows: one per content hash, first-loaded wins."""
-    return monthly.promote(monthly_staging_append(spark, data_dir))
+    return monthly.promote(monthly.staging_rows(monthly_raw_tidy(spark, data_dir)))
 
 
 def staging_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Staging after the 30-day retention, now being the latest landing."""
-    staging = monthly_staging_append(spark, data_dir)
+    """Staging after the 30-day retention, now being the latest landing.
+    The clean rows are published with it and keep what staging drops."""
+    staging = monthly.staging_rows(monthly_raw_tidy(spark, data_dir))
     # A file without a single readable row has still landed.
     now = F.lit(read_table(spark, data_dir, "district_months").agg(F.max("landed_at")).first()[0])
     cutoff = now - F.expr(f"INTERVAL {int(days) * 24} HOURS")
-    return staging.where(F.col("_loaded_at") >= cutoff)
+    return _publish(spark, data_dir, "staging_retention", staging.where(F.col("_loaded_at") >= cutoff),
+                    clean=monthly.promote(staging))
 
 
 def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,17 +189,25 @@ def trailing_month_totals(spark: SparkSession, data_dir: str,
     return reports.trailing_month_totals(monthly_clean_promote(spark, data_dir), as_of)
 
 
+def _slice(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, months: int = 12,
+           admin1: str = "All") -> DataFrame:
+    return reports.dashboard_slice(monthly_clean_promote(spark, data_dir), as_of, months, admin1)
+
+
 def dashboard_slice(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
                     months: int = 12, admin1: str = "All") -> DataFrame:
-    return reports.dashboard_slice(monthly_clean_promote(spark, data_dir), as_of, months, admin1)
+    """The dashboard's recent rows, also as a CSV download."""
+    rows = _publish(spark, data_dir, "dashboard_slice", _slice(spark, data_dir, as_of, months, admin1))
+    exports.write_csv(rows, _export_path(spark, data_dir, "dashboard_slice", "slice"))
+    return rows
 
 
 def dashboard_headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.headline_totals(dashboard_slice(spark, data_dir))
+    return reports.headline_totals(_slice(spark, data_dir))
 
 
 def dashboard_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.slice_monthly_totals(dashboard_slice(spark, data_dir))
+    return reports.slice_monthly_totals(_slice(spark, data_dir))
 
 
 def dashboard_monthly_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +215,11 @@ def dashboard_monthly_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.district_heatmap(dashboard_slice(spark, data_dir))
+    return reports.district_heatmap(_slice(spark, data_dir))
 
 
 def top_districts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return reports.top_districts(dashboard_slice(spark, data_dir), n)
+    return reports.top_districts(_slice(spark, data_dir), n)
 
 
 def region_list(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -208,14 +245,22 @@ def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.national_series_tidy(read_table(spark, data_dir, "national_months"))
+    """The national sheet in time order, also as a CSV file."""
+    tidy = _publish(spark, data_dir, "national_series_tidy",
+                    reports.national_series_tidy(read_table(spark, data_dir, "national_months")))
+    exports.write_csv(tidy.orderBy("rank"),
+                      _export_path(spark, data_dir, "national_series_tidy", "national_months"))
+    return tidy
 
 
 # --- feed replies and the catalog ------------------------------------------
 
 def feed_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw event rows of the usable feed replies, every field as text."""
-    return feed_responses.response_events(read_table(spark, data_dir, "feed_responses"))
+    """Publish the event rows of the usable feed replies, every field as
+    text, with a report of the replies that gave none."""
+    replies = read_table(spark, data_dir, "feed_responses")
+    return _publish(spark, data_dir, "feed_response_ingest", feed_responses.response_events(replies),
+                    report=feed_responses.response_report(replies))
 
 
 def feed_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +306,9 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_layer_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roads.normalise_roads(_roads(spark, data_dir))
+    """Publish the usable roads, with a quarantine of the others."""
+    return _publish(spark, data_dir, "road_layer_normalise", roads.normalise_roads(_roads(spark, data_dir)),
+                    quarantine=roads.quarantined_roads(_roads(spark, data_dir)))
 
 
 def road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +320,8 @@ def road_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roads.simplify_roads(_roads(spark, data_dir))
+    """Publish the lightweight road layer."""
+    return _publish(spark, data_dir, "road_simplification", roads.simplify_roads(_roads(spark, data_dir)))
 
 
 def roads_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,11 +333,17 @@ def road_preview_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roads.road_features(_roads(spark, data_dir))
+    """One GeoJSON feature per usable road, also written as lines of a layer file."""
+    features = _publish(spark, data_dir, "road_geojson_export", roads.road_features(_roads(spark, data_dir)))
+    exports.write_lines(features, "feature", _export_path(spark, data_dir, "road_geojson_export", "roads"))
+    return features
 
 
 def district_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roads.boundary_summary(_districts(spark, data_dir))
+    """Publish the district boundaries with a summary of each."""
+    districts = _districts(spark, data_dir)
+    return _publish(spark, data_dir, "district_boundary_check", roads.boundary_summary(districts),
+                    district_boundaries=districts)
 
 
 # --- spatial joins, rates and road risk ------------------------------------
@@ -320,7 +374,7 @@ def district_rates_by_pcode(spark: SparkSession, data_dir: str, alpha: float = 1
 
 def rate_validation_rmse(spark: SparkSession, data_dir: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
-    counts = district_month_counts(spark, data_dir)
+    counts = cut_lineage(district_month_counts(spark, data_dir))
     return risk.rate_rmse(counts, risk.district_event_rates(counts), as_of)
 
 
@@ -336,8 +390,8 @@ def road_model_risk(spark: SparkSession, data_dir: str, alpha: float = 1.0,
                     beta: float = 1.0) -> DataFrame:
     """The flagship: modelled district event rate per metre of primary road."""
     primary = roads.primary_roads(_roads(spark, data_dir))
-    return risk.road_model_risk(road_district_pairs(spark, data_dir),
-                                roads.road_midpoints(primary), roads.road_lengths(primary),
+    return risk.road_model_risk(roads.road_measures(primary),
+                                spatial.line_district_pairs(primary, _districts(spark, data_dir)),
                                 district_event_rates(spark, data_dir, alpha, beta))
 
 
@@ -354,10 +408,15 @@ def road_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.road_event_counts(primary, events_near_primary_roads(spark, data_dir))
 
 
+def _observed_risk(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """Observed risk of the chosen roads; no other road is joined with the events."""
+    points = event_points(spark, data_dir).select("event_id", "geom")
+    near = spatial.near_line_pairs(points, chosen)
+    return risk.road_observed_risk(roads.road_measures(chosen), risk.events_by_road(near))
+
+
 def road_observed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    primary = roads.primary_roads(_roads(spark, data_dir))
-    return risk.road_observed_risk(road_event_counts(spark, data_dir),
-                                   roads.road_midpoints(primary), roads.road_lengths(primary))
+    return _observed_risk(spark, data_dir, roads.primary_roads(_roads(spark, data_dir)))
 
 
 # --- routes -----------------------------------------------------------------
@@ -367,11 +426,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_stops(_requests(spark, data_dir), road_observed_risk(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    chosen = routing.requested_roads(requests, roads.primary_roads(_roads(spark, data_dir)))
+    return routing.route_stops(requests, _observed_risk(spark, data_dir, chosen))
 
 
 def route_stop_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.stop_costs(route_stops(spark, data_dir), _requests(spark, data_dir))
+    return routing.stop_costs(cut_lineage(route_stops(spark, data_dir)), _requests(spark, data_dir))
 
 
 def route_plan_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,34 +446,43 @@ def route_plan_two_opt(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("route_id", "order", "stop", "road_id")
 
 
-def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every requested route planned by its own method, stops in visit order."""
+def _planned_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = cut_lineage(route_stops(spark, data_dir))
     plan = routing.plan_routes(stops, _requests(spark, data_dir))
     return routing.planned_stops(plan, stops)
 
 
+def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every requested route, planned by its own method, stops in visit order."""
+    return _publish(spark, data_dir, "route_plan", _planned_routes(spark, data_dir))
+
+
 def shipped_route_plan(spark: SparkSession, data_dir: str, limit: int = 20,
                          weight: float = 1.0) -> DataFrame:
     """The route over the ``limit`` lowest-id primary roads, greedy."""
-    observed = road_observed_risk(spark, data_dir)
-    first = observed.orderBy("road_id").limit(int(limit))
-    stops = first.select(F.lit(0).cast("long").alias("route_id"),
-                         (F.row_number().over(Window.orderBy("road_id")) - 1)
-                         .cast("int").alias("stop"), "road_id", *routing.STOP_COLUMNS)
-    request = spark.createDataFrame([(0, float(weight), "greedy")],
-                                    "route_id long, risk_weight double, method string")
-    plan = routing.plan_routes(stops, request, "greedy")
+    first = roads.primary_roads(_roads(spark, data_dir)).orderBy("id").limit(int(limit))
+    stops = cut_lineage(_observed_risk(spark, data_dir, first).select(
+        F.lit(0).cast("long").alias("route_id"),
+        (F.row_number().over(Window.orderBy("road_id")) - 1).cast("int").alias("stop"),
+        "road_id", *routing.STOP_COLUMNS))
+    plan = routing.order_stops(stops.select("*", F.lit(float(weight)).alias("weight"),
+                                            F.lit("greedy").alias("method")))
     return (routing.planned_stops(plan, stops)
             .select("order", "road_id", *routing.STOP_COLUMNS))
 
 
 def route_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_centres(route_plan(spark, data_dir))
+    return routing.route_centres(_planned_routes(spark, data_dir))
 
 
 def route_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_layers(route_plan(spark, data_dir))
+    """Each planned route as a line with its centre, also written as a layer
+    file that has the numbered stops as points."""
+    layers = _publish(spark, data_dir, "route_layer_export",
+                      routing.route_layers(_planned_routes(spark, data_dir)))
+    exports.write_lines(exports.route_features(layers), "feature",
+                        _export_path(spark, data_dir, "route_layer_export", "routes"))
+    return layers
 
 
 # --- streaming upkeep -------------------------------------------------------
@@ -421,7 +491,7 @@ def _feed_stream(spark: SparkSession, data_dir: str, job: str, with_counts: bool
     base = job_dir(spark, job, data_dir)
     return feed_stream.run_feed_stream(
         spark, f"{data_dir.rstrip('/')}/incident_feed*.parquet", f"{base}/tables",
-        f"{base}/progress", with_counts=with_counts)
+        f"{base}/progress", with_counts=with_counts, files_per_batch=STREAM_FILES)
 
 
 def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +511,7 @@ def risk_table_refresh(spark: SparkSession, data_dir: str, alpha: float = 1.0,
                        beta: float = 1.0) -> DataFrame:
     """Rebuild and publish the road risk scores from the landed tables."""
     return refresh.refresh_risk_table(
-        spark, run_dir(spark, "risk_table_refresh"), read_table(spark, data_dir, "incident_feed"),
+        spark, job_dir(spark, "risk_table_refresh", data_dir), read_table(spark, data_dir, "incident_feed"),
         _districts(spark, data_dir), _roads(spark, data_dir), alpha, beta)
 
 
@@ -449,7 +519,7 @@ def derived_layers_refresh(spark: SparkSession, data_dir: str,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Rebuild every derived layer in one run; one row per layer."""
     return refresh.refresh_derived_layers(
-        spark, run_dir(spark, "derived_layers_refresh"),
+        spark, job_dir(spark, "derived_layers_refresh", data_dir),
         read_table(spark, data_dir, "incident_feed"), monthly_clean_promote(spark, data_dir),
         _districts(spark, data_dir), _roads(spark, data_dir), as_of)
 
@@ -459,7 +529,7 @@ def derived_layers_refresh(spark: SparkSession, data_dir: str,
 def route_dropped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed road ids that are not stops: unknown, not primary, or repeated."""
     return routing.dropped_stops(_requests(spark, data_dir), _roads(spark, data_dir),
-                                 road_observed_risk(spark, data_dir))
+                                 roads.primary_roads(_roads(spark, data_dir)))
 
 
 def catalog_unresolved_packages(spark: SparkSession, data_dir: str,

@@ -3,13 +3,15 @@ and the resumable file-by-file monthly loader."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
 from hazardlens.operators import monthly
 from hazardlens.session import cut_lineage
-from hazardlens.sinks.store import TableStore
+from hazardlens.sinks.store import TableStore, new_version
 
 
 def _group_of(table_name: str) -> tuple[str, str]:
@@ -53,29 +55,51 @@ def publish_district_monthly(spark: SparkSession, root: str, rows: DataFrame,
     return published | {"district": published["district"].orderBy(*order)}
 
 
+def staging_change(store: TableStore, group: str, staged: DataFrame,
+                   oldest: dt.datetime | None = None) -> tuple:
+    """What a commit rewrites of staging, which is partitioned by load date:
+    the dates of the new rows, and dates with rows loaded before ``oldest``,
+    which are dropped. The files of all other dates stay as they are."""
+    day = F.coalesce(F.date_format("_loaded_at", "yyyy-MM-dd"), F.lit("none"))
+    dates = {r[0] for r in staged.select(day).distinct().collect()}
+    held = store.manifest(group).get("staging", {}).get("parts", {})
+    if oldest is not None:
+        # The session's dates may be a day from those of ``oldest``.
+        last = (oldest + dt.timedelta(days=1)).strftime("%Y-%m-%d")
+        dates |= {d for d in held if d <= last}
+    if held:
+        staged = store.read_parts(group, "staging", dates).unionByName(staged)
+    if oldest is not None:
+        staged = staged.where(F.col("_loaded_at") >= F.lit(oldest))
+    return cut_lineage(staged.withColumn("_load_date", day)), "_load_date", sorted(dates)
+
+
+def append_staging(store: TableStore, rows: DataFrame, group: str = "monthly_staging") -> DataFrame:
+    """Append the files that staging does not hold yet, each loaded at its
+    landing time, and return staging."""
+    new = monthly.staging_rows(monthly.monthly_raw_tidy(rows))
+    if "staging" in store.manifest(group):
+        held = store.read(group, "staging").select("file_name").distinct()
+        new = new.join(held, "file_name", "left_anti").select(*new.columns)
+    store.commit(group, rewrite={"staging": staging_change(store, group, cut_lineage(new))})
+    return store.read(group, "staging")
+
+
 def load_monthly_file(spark: SparkSession, store: TableStore, group: str,
                       file_rows: DataFrame, landed_at, file_name: str,
                       retention_days: int = 30) -> None:
     """Load one workbook file at its landing time: replace raw, append to
     staging, promote new hashes to clean, trim staging, record the file.
     All five changes become current in one commit."""
-    raw = monthly.monthly_raw_tidy(file_rows)
-    staged_new = monthly.staging_rows(raw, loaded_at=landed_at)
-    tables = store.manifest(group)
-    if "staging" in tables:
-        staging = store.read(group, "staging").drop("_load_date").unionByName(staged_new)
-    else:
-        staging = staged_new
-    clean = store.read(group, "clean") if "clean" in tables else None
-    fresh = monthly.promote(staged_new, clean)
-    kept = monthly.retain(staging, landed_at, retention_days)
+    raw = cut_lineage(monthly.monthly_raw_tidy(file_rows))
+    staged = monthly.staging_rows(raw, loaded_at=landed_at)
+    clean = store.read(group, "clean") if store.exists(group, "clean") else None
     record = spark.createDataFrame([(file_name, landed_at)], "file_name string, landed_at timestamp")
-    store.commit(group,
-                 replace={"raw": raw, "staging": kept.withColumn("_load_date",
-                                                                 F.to_date("_loaded_at"))},
-                 append={"clean": fresh, "loaded_files": record,
+    oldest = landed_at.astimezone(dt.timezone.utc) - dt.timedelta(days=retention_days)
+    store.commit(group, replace={"raw": raw},
+                 append={"clean": monthly.promote(staged, clean), "loaded_files": record,
                          "rejected": monthly.rejected_rows(file_rows)},
-                 partition_by={"staging": ["_load_date"]})
+                 rewrite={"staging": staging_change(store, group, staged, oldest)})
 
 
 def incremental_monthly_load(spark: SparkSession, root: str, rows: DataFrame,
@@ -83,18 +107,21 @@ def incremental_monthly_load(spark: SparkSession, root: str, rows: DataFrame,
     """Load landed files one at a time in order of landing time, then name.
 
     Files already recorded as loaded are skipped, so a stopped run resumes
-    where it left off and a file loaded twice adds nothing. Returns the
-    final clean table.
+    where it left off and a file loaded twice adds nothing. Waiting rows are
+    first dealt by file in one pass, so that each load reads its own file
+    alone. Returns the final clean table.
     """
     store = TableStore(spark, root)
-    files = (rows.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    if store.exists(group, "loaded_files"):
+        loaded = store.read(group, "loaded_files").select("file_name").distinct()
+        rows = rows.join(loaded, "file_name", "left_anti").select(*rows.columns)
+    dealt = rows.withColumn("_file", F.md5("file_name")).where(F.col("_file").isNotNull())
+    path = f"{root}/{group}/waiting/{new_version()}"
+    dealt.hint("rebalance", "_file").write.partitionBy("_file").parquet(path)
+    waiting = spark.read.schema(dealt.schema).parquet(path)
+    files = (waiting.groupBy("_file", "file_name").agg(F.min("landed_at").alias("landed_at"))
              .orderBy("landed_at", "file_name").collect())
     for f in files:
-        tables = store.manifest(group)
-        if "loaded_files" in tables:
-            done = {r["file_name"] for r in store.read(group, "loaded_files").collect()}
-            if f["file_name"] in done:
-                continue
-        file_rows = rows.where(F.col("file_name") == F.lit(f["file_name"]))
-        load_monthly_file(spark, store, group, file_rows, f["landed_at"], f["file_name"])
+        load_monthly_file(spark, store, group, waiting.where(F.col("_file") == f["_file"]).drop("_file"),
+                          f["landed_at"], f["file_name"])
     return store.read(group, "clean").select(*monthly.CLEAN_COLUMNS)

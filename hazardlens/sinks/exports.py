@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Header CSV, no index column; nested columns are not allowed."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Header CSV, no index column; nested columns are not allowed. Quotes
+    inside a value are doubled, as spreadsheets expect, and blanks around it stay."""
+    df.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 

@@ -130,3 +130,30 @@ def test_incremental_load_resumes_without_doubling(spark, sf0001, scratch_dir):
     first = loads.incremental_monthly_load(spark, scratch_dir, rows).collect()
     again = loads.incremental_monthly_load(spark, scratch_dir, rows).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_loading_a_file_leaves_other_days_of_staging_alone(spark, scratch_dir):
+    from hazardlens.plans import loads
+    from hazardlens.sinks.store import TableStore
+    names = ["file_name", "landed_at", "sheet_row", "country", "admin1", "admin2", "iso3", "admin2_pcode",
+             "admin1_pcode", "month", "year", "events", "fatalities"]
+
+    def landed(*days):
+        return spark.createDataFrame(
+            [(f"file{d}", dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=d), i, "c", "a", f"b{d}", "XGH", "p2", "p1",
+              "May", "2024", "1", str(i)) for d in days for i in range(3)], names)
+
+    store = TableStore(spark, scratch_dir)
+    loads.incremental_monthly_load(spark, scratch_dir, landed(0, 20, 25))
+    before = store.manifest("monthly_layers")["staging"]["parts"]
+    # The fourth file comes 32 days after the first, which retention then drops.
+    clean = loads.incremental_monthly_load(spark, scratch_dir, landed(0, 20, 25, 32))
+    after = store.manifest("monthly_layers")["staging"]["parts"]
+    assert set(after) - set(before) == {"2024-02-02"} and set(before) - set(after) == {"2024-01-01"}
+    assert all(before[d] == after[d] for d in set(before) & set(after))
+    assert store.read("monthly_layers", "staging").count() == 9 and clean.count() == 12
+
+
+def test_staging_append_takes_new_files_only(spark, sf0001):
+    first = jobs.monthly_staging_append(spark, sf0001).count()
+    assert jobs.monthly_staging_append(spark, sf0001).count() == first > 0

@@ -4,7 +4,9 @@ pruning down to the Parquet scan, and no nested-loop joins."""
 import pytest
 
 from hazardlens.functions.text import strip_ws
+from hazardlens.operators import roads
 from hazardlens.plans import jobs
+from hazardlens.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "FlatMapGroupsInPandas", "BatchEvalPython", "MapInPandas")
 
@@ -16,7 +18,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [
     jobs.events_monthly_rollup, jobs.district_enrichment, jobs.road_model_risk,
     jobs.events_near_primary_roads, jobs.district_heatmap, jobs.monthly_clean_promote,
-    jobs.route_stop_costs, jobs.feed_response_ingest, jobs.catalog_preferred_resource,
+    jobs.route_stop_costs, jobs.catalog_preferred_resource,
 ])
 def test_no_python_workers_in_jvm_jobs(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
@@ -24,10 +26,25 @@ def test_no_python_workers_in_jvm_jobs(spark, sf0001, job):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("job, node", [(jobs.road_simplification, "ArrowEvalPython"),
-                                       (jobs.route_plan_greedy, "FlatMapGroupsInPandas")])
-def test_python_workers_where_expected(spark, sf0001, job, node):
-    assert node in _plan(job(spark, sf0001))
+def test_python_workers_where_expected(spark, sf0001):
+    assert "FlatMapGroupsInPandas" in _plan(jobs.route_plan_greedy(spark, sf0001))
+    assert "ArrowEvalPython" in _plan(roads.simplify_roads(read_table(spark, sf0001, "road_segments")))
+
+
+def _scans(df, column: str) -> int:
+    """Parquet scans that read ``column``."""
+    return sum("FileScan parquet" in line and column in line for line in _plan(df).splitlines())
+
+
+def test_road_jobs_measure_each_road_once(spark, sf0001):
+    # One scan for the measures; the others feed the segments and the roads that lie inside a district.
+    assert _scans(jobs.road_model_risk(spark, sf0001), "highway") == 3
+    assert _scans(jobs.road_observed_risk(spark, sf0001), "highway") == 2
+
+
+def test_grids_keep_their_sums(spark, sf0001):
+    for job in (jobs.district_heatmap, jobs.region_event_pivot, jobs.region_fatality_ranking):
+        assert "FileScan parquet" not in _plan(job(spark, sf0001))
 
 
 def test_point_job_reads_only_needed_columns(spark, sf0001):

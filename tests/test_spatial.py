@@ -11,6 +11,7 @@ from hazardlens.plans import jobs
 from tests import geo_brute
 
 POINT = "struct<lon:double,lat:double>"
+MEASURES = "road_id long, lon double, lat double, length_m double"
 
 
 def _pt(x, y):
@@ -106,19 +107,18 @@ def test_line_district_pairs_touching_crossing_and_outside(spark):
 def test_model_risk_null_district_scores_zero(spark):
     pairs = spark.createDataFrame([(1, None, None)], "road_id long, admin2_pcode string, "
                                                      "admin2_name string")
-    mids = spark.createDataFrame([(1, 0.0, 0.0)], "id long, lon double, lat double")
-    lens = spark.createDataFrame([(1, 0.0)], "id long, length_m double")
+    measures = spark.createDataFrame([(1, 0.0, 0.0, 0.0)], MEASURES)
     rates = spark.createDataFrame([("a", 1, 1, 1.0)], "admin2 string, months long, "
                                                       "total_events long, pred_rate double")
-    row = risk.road_model_risk(pairs, mids, lens, rates).first()
+    row = risk.road_model_risk(measures, pairs, rates).first()
     assert row["risk"] == 0.0 and row["pred_rate"] is None
 
 
 def test_observed_risk_zero_length_road(spark):
     counts = spark.createDataFrame([(1, 3)], "road_id long, events long")
-    mids = spark.createDataFrame([(1, 0.0, 0.0)], "id long, lon double, lat double")
-    lens = spark.createDataFrame([(1, 0.0)], "id long, length_m double")
-    assert risk.road_observed_risk(counts, mids, lens).first()["risk"] == 3.0
+    measures = spark.createDataFrame([(1, 0.0, 0.0, 0.0), (2, 1.0, 1.0, 5.0)], MEASURES)
+    got = {r["road_id"]: (r["events"], r["risk"]) for r in risk.road_observed_risk(measures, counts).collect()}
+    assert got == {1: (3, 3.0), 2: (0, 0.0)}
 
 
 def test_rates_example(spark):
@@ -272,8 +272,21 @@ def test_simplified_roads_keep_their_promises(spark, sf001, frames):
         for vx, vy in orig:
             d = _point_polyline_distance(vx, vy, x, y)
             assert d <= 0.0005 + 1e-12
-        if not roads._crossing_pairs(np.array([p[0] for p in orig]), np.array([p[1] for p in orig])):
-            assert not roads._crossing_pairs(x, y)
+        assert not _meets_itself(simp) or _meets_itself(orig)
+
+
+def _meets_itself(line):
+    """Whether two segments that are not neighbours meet, or neighbours share more than their vertex."""
+    p = np.array(line)
+    a, b = p[:-1], p[1:]
+    for i in range(len(a) - 1):
+        u, v = b[i] - a[i], b[i + 1] - a[i + 1]
+        if u[0] * v[1] == u[1] * v[0] and u @ v < 0:
+            return True
+        others = slice(i + 2, len(a) - (i == 0 and line[0] == line[-1]))
+        if geo_brute.segments_meet(*a[i], *b[i], *a[others].T, *b[others].T).any():
+            return True
+    return False
 
 
 def _point_polyline_distance(px, py, x, y):
@@ -285,11 +298,19 @@ def _point_polyline_distance(px, py, x, y):
 
 
 def test_simplify_refuses_shortcut_that_crosses():
-    # A zig-zag whose straight shortcut would cut through a neighbouring loop.
-    x = np.array([0.0, 1.0, 1.0, 0.5, 0.5, 2.0])
-    y = np.array([0.0, 0.0, 0.0003, 0.0003, -0.0002, -0.0002])
-    keep = roads.simplify_line(x, y, 0.0005)
-    assert not roads._crossing_pairs(x[keep], y[keep]) or roads._crossing_pairs(x, y)
+    # The line returns from below with its tip just under a bump that the tolerance would flatten.
+    line = [(0, 0), (1, 0.0004), (2, 0), (2.5, -1), (1.1, -1), (1, 0.0002), (0.9, -1)]
+    assert not _meets_itself(line) and _meets_itself(line[:1] + line[2:])
+    assert 1 in roads.simplify_line(*np.array(line, float).T, 0.0005)
+
+
+def test_simplify_does_not_fold_a_line_onto_itself():
+    line = np.array([(3, 7), (3.0004, 7.6), (3, 8), (3, 7.2)])
+    assert roads.simplify_line(*line.T, 0.0005) == [0, 1, 2, 3]
+    # A thin loop must not shrink to a way there and back.
+    loop = np.array([(0, 0), (1, 0.0003), (2, 0), (1, -0.0003), (0, 0)])
+    kept = roads.simplify_line(*loop.T, 0.0005)
+    assert not _meets_itself([tuple(p) for p in loop[kept].tolist()])
 
 
 def test_spatial_plans_have_no_nested_loops(spark, sf001):
