@@ -10,6 +10,7 @@ find each document in it.
 from __future__ import annotations
 
 import functools
+import string
 import zlib
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from hazardlens.llm.pieces import in_parts
 from hazardlens.session import ship_package
@@ -28,6 +30,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 14
 BLOCK_IDS = 1 << 18
 CACHE_WORDS = 900_000
+PUNCTUATION = string.punctuation.encode()
 _LOWER = np.uint64((1 << 60) - 1)
 _NARROWEST = np.array([np.searchsorted(WIDTHS[:ESCAPE], bits) for bits in range(66)], np.uint8)
 
@@ -41,20 +44,16 @@ def encode(ids: np.ndarray) -> bytes:
     raw = np.flatnonzero(need == ESCAPE)
     values = ids.copy()
     values[raw] = np.arange(len(raw), dtype=np.uint64)
-    best = need.copy()
-    open_ = need < ESCAPE
-    for s in range(ESCAPE):  # the first selector whose next ids all fit wins
+    best, widest = need.copy(), {1: need}  # widest[k][i]: the greatest need among k ids from i on
+    for k in (2, 4, 8, 16, 32):
+        half = widest[k // 2]
+        widest[k] = np.maximum(half[:-(k // 2)], half[k // 2:])
+    for s in range(ESCAPE - 1, -1, -1):  # of the selectors whose next ids all fit, the first wins
         count = int(COUNTS[s])
-        small = need <= s
-        if count > n or np.count_nonzero(small) < count:
-            continue
-        sums = np.zeros(n + 1, np.int32)
-        np.cumsum(small, out=sums[1:])
-        fits = np.zeros(n, bool)
-        fits[:n - count + 1] = sums[count:] - sums[:n - count + 1] == count
-        fits &= open_
-        best[fits] = s
-        open_ ^= fits
+        if count <= n:
+            part = widest[1 << (count.bit_length() - 1)]
+            most = np.maximum(part[:n - count + 1], part[len(part) - (n - count + 1):])
+            np.copyto(best[:n - count + 1], s, where=most <= s)
     steps, starts, i = COUNTS[best].tolist(), [], 0
     while i < n:
         starts.append(i)
@@ -95,8 +94,8 @@ class WordIds(dict):
     """Token ids by word as little-endian 32-bit bytes, for tokenizers that drop blanks.
 
     Unknown words of a batch are encoded together: those of letters alone in
-    one text, cut where a token ends a word. Closing punctuation after a letter
-    is encoded apart from its word, as the tokenizer splits there too.
+    one text, cut where a token ends a word. Punctuation that closes a word of
+    letters is encoded apart from it, as the tokenizer splits there too.
     """
 
     def __init__(self, vocabulary: str):
@@ -106,6 +105,9 @@ class WordIds(dict):
         known = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(known.values()) + 1, bool)
         self.ends[[i for token, i in known.items() if token.endswith("</w>")]] = True
+        # Small ASCII letters stay as they are, so blanks are all there is to split at.
+        self.plain = Tokenizer.from_str(vocabulary)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
 
     def ids(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -116,16 +118,20 @@ class WordIds(dict):
         new = [w for w in set().union(*texts) if w not in self]
         closed = {}
         for w in new:
-            core = w.rstrip(b".,;:!?")
+            core = w.rstrip(PUNCTUATION)
             if core != w and core.decode().isalpha():
                 closed[w] = core, w[len(core):]
-        plain = {p for w in new for p in closed.get(w, (w,)) if p not in self}
-        letters = [w for w in plain if w.decode().isalpha()]
-        ids = np.array(self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
-        stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(stops) == len(letters):
-            self.update((w, ids[a:b].tobytes()) for w, a, b in zip(letters, [0, *stops], stops))
-        for w in plain:
+        words = {p for w in new for p in closed.get(w, (w,)) if p not in self}
+        letters = {w for w in words if w.decode().isalpha()}
+        ascii_ = {w for w in letters if w.isascii()}
+        for tokenizer, group in ((self.plain, list(ascii_)), (self.tokenizer, list(letters - ascii_))):
+            line = b" ".join(group).decode()
+            ids = np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
+            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(stops) == len(group):
+                data, stops = ids.tobytes(), [4 * i for i in stops]
+                self.update((w, data[a:b]) for w, a, b in zip(group, [0, *stops], stops))
+        for w in words:
             if w not in self:
                 self[w] = self.ids(w)
         self.update((w, self[core] + self[tail]) for w, (core, tail) in closed.items())
