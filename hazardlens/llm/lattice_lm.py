@@ -11,13 +11,15 @@ from __future__ import annotations
 import functools
 import math
 from collections import Counter
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.llm.pieces import PieceModel, WordCache, as_rows, by_length, in_parts, piece_model
+from hazardlens.llm.pieces import CACHE_WORDS, PieceModel, as_rows, by_length, in_parts, piece_model
 from hazardlens.llm.texts import each_text, from_texts, stored
 from hazardlens.session import ship_package
 
@@ -89,17 +91,52 @@ def piece_probabilities(counts: DataFrame, n_texts: int, proto: bytes) -> np.nda
         return np.log(sums / sums.sum())
 
 
-@functools.lru_cache(maxsize=1)
-def _word_scores(proto: bytes, log_p: bytes) -> WordCache:
-    model, costs = piece_model(proto), np.frombuffer(log_p)
-    return WordCache(lambda rows: log_likelihoods(model, rows, costs).tolist())
+class ScoredWords(dict):
+    """Place of each word in the arrays ``lattice`` and ``base`` of log10 probabilities.
+
+    Rare words have no base score here. Words are kept between batches while there is room.
+    """
 
+    def __init__(self, model: PieceModel, log_p: np.ndarray, frequent: dict):
+        super().__init__()
+        self.model, self.log_p, self.frequent = model, log_p, frequent
+        self.words, self.lattice, self.base = [], np.empty(0), np.empty(0)
+
+    def learn(self, words: set) -> None:
+        if len(self) > CACHE_WORDS:
+            self.clear()
+            self.words, self.lattice, self.base = [], np.empty(0), np.empty(0)
+        new, scores = [], [self.lattice]
+        for group in by_length(w for w in words if w not in self).values():
+            for at in range(0, len(group), 1 << 16):
+                part = group[at:at + (1 << 16)]
+                new += part
+                scores.append(log_likelihoods(self.model, as_rows(part), self.log_p) / math.log(10))
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        self.words += new
+        self.lattice = np.concatenate(scores)
+        self.base = np.concatenate([self.base, [self.frequent.get(w, np.nan) for w in new]])
+
+    def of_texts(self, texts: list[list[bytes]]) -> tuple:
+        """Words, frequent words, both scores, and the rare words with their numbers, for each text."""
+        self.learn(set().union(*texts))
+        sizes = np.array([len(words) for words in texts], np.int64)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        place = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, len(text))
+        base, total = self.base[place], partial(np.bincount, minlength=len(texts))
+        rare = np.isnan(base)
+        pairs, times = np.unique(text[rare] * len(self) + place[rare], return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * len(self))
+        words = pa.StructArray.from_arrays([
+            pa.array([self.words[i] for i in (pairs % max(1, len(self))).tolist()], pa.binary()),
+            pa.array(times, pa.int32())], names=["word", "times"])
+        return (sizes, total(text[~rare]), total(text, np.where(rare, 0, base)), total(text, self.lattice[place]),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words))
 
-def learned(scores: WordCache, texts: list):
-    """Words of each text, once their scores are known."""
-    for part in in_parts(texts, lambda t: t.lower().split()):
-        scores.learn(part)
-        yield from part
+
+@functools.lru_cache(maxsize=1)
+def _scored_words(proto: bytes, log_p: bytes, frequent: tuple) -> ScoredWords:
+    return ScoredWords(piece_model(proto), np.frombuffer(log_p), dict(frequent))
 
 
 def lm_scores(docs: DataFrame, training: Column, model_path: str, *, doc_id: str = "doc_id",
@@ -122,17 +159,14 @@ def lm_scores(docs: DataFrame, training: Column, model_path: str, *, doc_id: str
     divisor = total + SMOOTHING * (distinct + 1)
     end = math.log10((n_texts + SMOOTHING) / divisor), float(log_p[piece_model(proto).end_id]) / math.log(10)
     log_p = log_p.tobytes()
-    logs = {w: math.log10((n + SMOOTHING) / divisor) for w, n in frequent.items()}
+    logs = tuple((w, math.log10((n + SMOOTHING) / divisor)) for w, n in frequent.items())
 
     def columns_of(texts):
-        scores, rows = _word_scores(proto, log_p), []
-        for words in learned(scores, texts):
-            rare = Counter(w for w in words if w not in logs)
-            base = math.fsum([logs[w] for w in words if w in logs])
-            lattice = math.fsum(map(scores.__getitem__, words)) / math.log(10)
-            rows.append((len(words) + 1, len(words) - rare.total() + (n_texts > 0), base + end[0], lattice + end[1],
-                         [{"word": w, "times": n} for w, n in rare.items()]))
-        return list(zip(*rows)) or [[]] * 5
+        known = _scored_words(proto, log_p, logs)
+        parts = [known.of_texts(part) for part in in_parts(texts, lambda t: t.lower().split())] or [known.of_texts([])]
+        sizes, frequent_known, base, lattice = (np.concatenate(c) for c in list(zip(*parts))[:4])
+        return [sizes + 1, frequent_known + (n_texts > 0), base + end[0], lattice + end[1],
+                pa.concat_arrays([p[4] for p in parts])]
 
     scored = each_text(docs.withColumn("_held_out", ~training), columns_of,
                        "n_tokens long, frequent_known long, frequent_score double, score double, "
