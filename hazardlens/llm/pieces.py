@@ -1,14 +1,15 @@
 """SentencePiece vocabularies as unigram models: a double-array trie, best and all segmentations.
 
-A text is cut before each space, since no piece holds a space after its first
-character; each part is then segmented by itself, which gives the same result
-as segmenting the text at once.
+A text is cut before each run of spaces, since no piece holds a space after
+another character; each part is then segmented by itself, which gives the same
+result as segmenting the text at once.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from hazardlens.llm.texts import each_text
 
 CACHE_WORDS = 400_000
 MARK = "▁"
+_PART = re.compile(rb" ( *[^ ]*)")
 
 
 class PieceTrie:
@@ -86,8 +88,9 @@ class PieceModel:
 
     A file of the unigram kind has them as scores. A file of the BPE kind has
     merge ranks instead, which follow frequency; by Zipf's law the probability
-    of rank r is then in proportion to 1 / (r + 2.7). Byte pieces come after
-    every other piece.
+    of rank r is then in proportion to 1 / (r + 2.7). Pieces that the file gives
+    no real score, as is usual for blanks, take that of their neighbours in the
+    file, which is in order of scores. Byte pieces come after every other piece.
     """
 
     def __init__(self, proto: bytes):
@@ -99,10 +102,12 @@ class PieceModel:
             name = p.id_to_piece(i)
             if p.is_byte(i):
                 self.byte_ids[int(name[3:5], 16)] = i
-            elif not (p.is_control(i) or p.is_unknown(i)) and p.get_score(i) > -1e8:
+            elif not (p.is_control(i) or p.is_unknown(i) or p.is_unused(i)):
                 plain[name.replace(MARK, " ").encode()] = i
                 scores[i] = p.get_score(i)
         known = np.fromiter(plain.values(), int)
+        scored = known[scores[known] > -1e8]
+        scores[known] = np.interp(known, scored, scores[scored])
         if np.all(scores[known] == np.round(scores[known])):  # merge ranks
             scores[known] = -np.log(2.7 - scores[known])
         scores[self.byte_ids] = scores[known].min() - math.log(256)
@@ -192,6 +197,11 @@ def _encodings(proto: bytes) -> WordCache:
     return WordCache(lambda rows: [ids.tobytes() for ids in model.best(rows)])
 
 
+def spaced_words(text: bytes) -> list[bytes]:
+    """Words with the run of spaces before them, less one space; the text counts as having one in front."""
+    return _PART.findall(b" " + text)
+
+
 def in_parts(texts: list, split, size: int = 500):
     """Word lists of ``size`` texts at a time."""
     for at in range(0, len(texts), size):
@@ -209,7 +219,7 @@ def encode_pieces(docs: DataFrame, model_path: str, *, text: str = "text", keep:
 
     def columns_of(texts):
         known, coded = _encodings(proto), []
-        for part in in_parts(texts, lambda t: t.split(b" ")):
+        for part in in_parts(texts, spaced_words):
             known.learn(part)
             coded += [b"".join(map(known.__getitem__, words)) for words in part]
         sizes = np.array([len(c) // 4 for c in coded], np.int64)

@@ -86,6 +86,26 @@ def test_pieces_decode_to_the_text(docs):
         assert r.n_pieces == len(r.piece_ids) >= r.n_byte_pieces
 
 
+def test_blanks_have_pieces_of_their_own(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    texts = [" 2019", "        return the  12", "x = 1   ", "in 7 世 界", " " * 40 + "end"]
+    coded = pieces.encode_pieces(documents(spark, texts), path)
+    names = SentencePieceProcessor(model_file=path)
+    found = {r.doc_id: r for r in coded.collect()}
+    assert [r.n_byte_pieces for r in found.values()] == [0] * len(texts)
+    assert "▁" * 8 in names.id_to_piece(found[1].piece_ids)
+    assert {r.doc_id: r.text for r in pieces.decode_pieces(coded, path).collect()} == dict(enumerate(texts))
+
+
+def test_parts_give_the_best_segmentation_of_the_whole_text():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = pieces.PieceModel(f.read())
+    for text in (b"  the   ren 12  ", b"a", b" ", b"if x:    return  7"):
+        whole = model.best(pieces.as_rows([text]))[0]
+        parts = [model.best(pieces.as_rows([w]))[0] for w in pieces.spaced_words(text)]
+        assert sum(model.log_p[whole]) == pytest.approx(sum(model.log_p[np.concatenate(parts)]))
+
+
 def _all_ways(model, word):
     """Every segmentation of a short word: (log probability, pieces)."""
     if not word:
