@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from hazardlens.llm.texts import each_text
+from hazardlens.llm.texts import PART_ROWS, each_text
+from hazardlens.session import ship_package
 
 CACHE_WORDS = 400_000
 MARK = "▁"
@@ -113,14 +115,20 @@ class PieceModel:
         scores[self.byte_ids] = scores[known].min() - math.log(256)
         scores[self.end_id] = np.median(scores[known])
         self.log_p = scores - np.log(np.exp(scores[np.isfinite(scores)]).sum())
-        self.trie = PieceTrie(plain)
-        self.trie.freeze()
+        self.plain = plain
         self.texts = [b""] * n
         for text, i in plain.items():
             self.texts[i] = text
         for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b])
 
+    @functools.cached_property
+    def trie(self) -> PieceTrie:
+        """Built at first use, as decoding does without it."""
+        trie = PieceTrie(self.plain)
+        trie.freeze()
+        return trie
+
     def arcs(self, words: np.ndarray):
         """All pieces in words of one length, byte pieces included."""
         every, at = np.arange(len(words)), -1
@@ -150,9 +158,18 @@ class PieceModel:
         steps = np.array(path[::-1], np.int32).T
         return [row[row >= 0] for row in steps]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text of whole encodings: bytes joined, without the space that encoding put in front."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:]
+    @functools.cached_property
+    def text_array(self) -> pa.Array:
+        return pa.array(self.texts, pa.large_binary())
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The texts of whole encodings: bytes joined, without the space that encoding put in front."""
+        ends = lists.offsets.to_numpy()
+        joined = self.text_array.take(lists.values[ends[0]:ends[-1]])
+        _, places, data = joined.buffers()
+        places = np.frombuffer(places, np.int64, len(joined) + 1)[ends - ends[0]].tolist()
+        data = memoryview(data or b"")
+        return [str(data[a + 1:b], "utf-8", "replace") for a, b in zip(places, places[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -235,12 +252,16 @@ def encode_pieces(docs: DataFrame, model_path: str, *, text: str = "text", keep:
 def decode_pieces(encoded: DataFrame, model_path: str, *, pieces: str = "piece_ids",
                   keep: tuple = ("doc_id",)) -> DataFrame:
     """Texts of the id lists; null and empty lists give empty texts."""
+    ship_package(encoded.sparkSession)
     with open(model_path, "rb") as f:
         proto = f.read()
-    packed = encoded.select(*keep, F.concat_ws(",", F.col(pieces).cast("array<string>")).alias("_ids"))
+    source = encoded.select(*keep, F.coalesce(F.col(pieces).cast("array<int>"), F.array().cast("array<int>")).alias("_ids"))
+    out = StructType([*source.schema.fields[:-1], StructField("text", StringType())])
 
-    def columns_of(lists):
+    def run(batches):
         model = piece_model(proto)
-        return [[model.decode(list(map(int, x.split(b",")))).decode("utf-8", "replace") if x else "" for x in lists]]
+        for batch in (b.slice(at, PART_ROWS) for b in batches for at in range(0, len(b), PART_ROWS)):
+            texts = pa.array(model.decode(batch.column(len(keep))), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=out.names)
 
-    return each_text(packed, columns_of, "text string", keep=keep, text="_ids")
+    return source.mapInArrow(run, out)

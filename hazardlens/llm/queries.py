@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazardlens.llm.lattice_lm import lm_scores
 from hazardlens.llm.licenses import license_scan
 from hazardlens.llm.mixing import mix_sources, words_taken
-from hazardlens.llm.pieces import encode_pieces
+from hazardlens.llm.pieces import decode_pieces, encode_pieces
 from hazardlens.llm.pii import find_pii
 from hazardlens.llm.quality import quality_rules
 from hazardlens.llm.simhash import near_duplicates
@@ -45,8 +45,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of each document."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """Piece ids of each document, and the text decoded from them."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    coded = encode_pieces(read_table(spark, data_dir, "documents"), path)
+    return decode_pieces(coded, path, keep=tuple(coded.columns))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

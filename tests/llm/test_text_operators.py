@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hazardlens.llm import lattice_lm, licenses, pieces, pii, quality, token_counts, token_files
+from hazardlens.llm import lattice_lm, licenses, pieces, pii, quality, queries, token_counts, token_files
 from hazardlens.llm.texts import new_path, tokenizer_file
+from hazardlens.tables import read_table
 
 from .odd_texts import TEXTS, documents
 
@@ -86,6 +87,13 @@ def test_pieces_decode_to_the_text(docs):
         assert r.n_pieces == len(r.piece_ids) >= r.n_byte_pieces
 
 
+def test_documents_come_back_from_their_pieces(spark, sf0001):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf0001, "documents").collect()}
+    rows = queries.document_pieces(spark, sf0001).collect()
+    assert {r.doc_id: r.text for r in rows} == texts and len(rows) == len(texts)
+    assert all(len(r.piece_ids) == r.n_pieces for r in rows)
+
+
 def test_blanks_have_pieces_of_their_own(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     texts = [" 2019", "        return the  12", "x = 1   ", "in 7 世 界", " " * 40 + "end"]
