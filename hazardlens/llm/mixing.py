@@ -1,7 +1,8 @@
 """Mixing sources to target weights in fixed-length blocks of words.
 
-Each source's texts, laid end to end, are cut into blocks of equal length. A
-source gets as many slots in the mix as its target needs; the slots fall to
+Each source's texts, laid end to end, are cut into blocks of equal length:
+BLOCK_WORDS, or a little less so that the last block is full too. A source
+gets as many slots in the mix as its target needs; the slots fall to
 output shards with multinomial counts. Slot i of a source takes the block that
 a pseudorandom permutation of the source's blocks puts at place i. After one
 pass over all blocks the next pass has another permutation.
@@ -44,6 +45,15 @@ def targets(sizes: list[int], weights=WEIGHTS, share: float = SHARE, most: float
     return out
 
 
+def blocks_of(size: int, target: float) -> tuple[int, int, int]:
+    """Words in a block, blocks, and slots in the mix of a source; one slot at least if it has a target."""
+    if not size:
+        return BLOCK_WORDS, 0, 0
+    words = -(-size // -(-size // BLOCK_WORDS))
+    blocks = -(-size // words)
+    return words, blocks, max(1, round(target * blocks / size)) if target > 0 else 0
+
+
 def permuted(i: np.ndarray, n: int, key: int) -> np.ndarray:
     """A pseudorandom permutation of range(n) at the places ``i``: a Feistel network, walked until inside."""
     half = max(1, (max(n - 1, 1).bit_length() + 1) // 2)
@@ -98,12 +108,12 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", source: str = "sourc
     if len(known) > MAX_SOURCES:
         raise ValueError(f"the mix has over {MAX_SOURCES} sources")
     wanted = targets([r["size"] for r in known])
-    plan = [(i, r["source"], r["size"], t, -(-r["size"] // BLOCK_WORDS), round(t / BLOCK_WORDS))
+    plan = [(i, r["source"], r["size"], t, *blocks_of(r["size"], t))
             for i, (r, t) in enumerate(zip(known, wanted))]
     sources = spark.createDataFrame(plan, sized.select(
         F.lit(0).alias("source_no"), "source", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
-        F.lit(0).cast("long").alias("blocks"), F.lit(0).cast("long").alias("slots")).schema
-        if plan else "source_no int, source string, source_size long, target double, blocks long, slots long")
+        F.lit(0).cast("long").alias("block_words"), F.lit(0).cast("long").alias("blocks"), F.lit(0).cast("long").alias("slots")).schema
+        if plan else "source_no int, source string, source_size long, target double, block_words long, blocks long, slots long")
     sized = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
     # Place of each text in its source: within a bucket of texts, and after the buckets before.
@@ -114,13 +124,13 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", source: str = "sourc
         .select("source_no", "bucket", F.coalesce(F.sum("n").over(so_far("source_no", "bucket")), F.lit(0)).alias("before"))
     laid = dealt.withColumn("at", F.coalesce(F.sum("size").over(so_far("source_no", "bucket", "row")), F.lit(0))) \
         .join(before, ["source_no", "bucket"]).withColumn("at", F.col("at") + F.col("before")).where("size > 0")
-    start = F.greatest("at", F.col("block") * BLOCK_WORDS)
-    pieces = laid.withColumn("block", F.explode(F.expr(f"sequence(at div {BLOCK_WORDS}, (at + size - 1) div {BLOCK_WORDS})"))) \
+    start = F.greatest("at", F.col("block") * F.col("block_words"))
+    pieces = laid.withColumn("block", F.explode(F.expr("sequence(at div block_words, (at + size - 1) div block_words)"))) \
         .select("source_no", "source", "block", "row", "doc_id", (start - F.col("at")).alias("first_word"),
-                (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - start).alias("n_words"))
+                (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * F.col("block_words")) - start).alias("n_words"))
 
-    shards = max(1, -(-sum(p[5] for p in plan) // SHARD_SLOTS))
-    counts = [(p[0], p[4], p[5]) for p in plan if p[5]]
+    shards = max(1, -(-sum(p[6] for p in plan) // SHARD_SLOTS))
+    counts = [(p[0], p[5], p[6]) for p in plan if p[6]]
 
     def draw(batches):
         for batch in batches:
