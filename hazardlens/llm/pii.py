@@ -25,7 +25,7 @@ from hazardlens.llm.texts import each_text, from_texts
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Words that announce a phone number or a secret.
 GAZETTEER = {
-    "phone": "phone tel telephone call mobile cell fax whatsapp contact telefon teléfono téléphone appelez anrufen llame".split(),
+    "phone": "phone tel telephone call mobile cell fax whatsapp contact telefon teléfono téléphone tél móvil handy appelez anrufen llame".split(),
     "secret": "password passwd pwd token secret key apikey api_key access_key auth bearer credential contraseña passwort".split(),
 }
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,8 +34,17 @@ _NUMBERS = re.compile(r"[+0-9][0-9.() -]{6,}")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOCAL_PHONE = re.compile(r"\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")
-_PHONE_FORM = re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}")
+#: Whole numbers with the separators of phone numbers.
+_DIGIT_RUN = re.compile(r"\(?(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z_])(?:[ ./()-]{1,3}[0-9]++(?![A-Za-z_]))*+")
+#: National ways to write a phone number.
+_PHONE_FORM = re.compile(r"""(?<![0-9])(?:
+    (?:1[ .-])?(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}  # (555) 123-4567
+    |0[1-9]([ .-]?)[0-9]{2}(?:\1[0-9]{2}){3}                            # 06 12 34 56 78
+    |\(?0[1-9][0-9]{1,3}\)?[ /-]{1,3}[0-9]{2,8}(?:[ -][0-9]{2,5}){0,3}  # 030 1234567
+    |01[5-7][0-9]{8,9}                                                  # 015123456789
+    |[6-9][0-9]{2}([ -])(?:[0-9]{3}\2[0-9]{3}|[0-9]{2}\2[0-9]{2}\2[0-9]{2})  # 612 345 678
+    |9[1-8]([ -])[0-9]{3}\3[0-9]{2}\3[0-9]{2}                           # 91 123 45 67
+    )(?![0-9])""", re.VERBOSE)
 _CODE = re.compile(r"[A-Za-z0-9_/+-]{12,}")
 _SECRET_FORM = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9]{20,}|(?:[0-9a-f]{2}){8,}")
 _BEFORE = re.compile(r"\w+")
@@ -72,16 +81,32 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def phone_like(text: str) -> list[tuple[int, int]]:
+    """Runs of 7 to 15 digits, or the parts of a run that are written as phone numbers."""
+    out = []
+    for run in _DIGIT_RUN.finditer(text):
+        if run.end() - run.start() < 7:
+            continue
+        spans = [m.span() for m in _PHONE_FORM.finditer(text, *run.span())] or [run.span()]
+        out += [(a, b) for a, b in spans if 7 <= sum(map(str.isdigit, text[a:b])) <= 15]
+    return out
+
+
 def proposals(text: str, strict: list) -> list[tuple[int, int, str, tuple]]:
-    """Further spans outside the strict ones, each with its votes: 1 for, -1 against, 0 none."""
-    found = [(r.start() + m.start(), r.start() + m.end(), "phone") for r in _NUMBERS.finditer(text)
-             for m in _LOCAL_PHONE.finditer(r[0])]
+    """Further spans beside or around the strict ones, each with its votes: 1 for, -1 against, 0 none."""
+    found = [(start, end, "phone") for start, end in phone_like(text)]
     found += [(m.start(), m.end(), "secret") for m in _CODE.finditer(text)
               if not m[0].isalpha() and any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))]
     out = []
     for start, end, kind in sorted(found):
-        if any(a < end and start < b for a, b, _ in strict) or out and out[-1][1] > start:
+        # Four of the groups of a phone number with dots can look like an IP address.
+        if any(a < end and start < b and not (kind == "phone" and k == "ip" and start <= a and b <= end and b - a < end - start)
+               for a, b, k in strict):
             continue
+        if out and out[-1][1] > start:
+            if kind == "phone" or out[-1][2] == "secret" or out[-1][3][0] > 0:
+                continue
+            out.pop()  # digits in no phone's form that run into a code
         span, before = text[start:end], text[max(0, start - 32):start]
         form = (_PHONE_FORM if kind == "phone" else _SECRET_FORM).fullmatch(span)
         near = {w.lower() for w in _BEFORE.findall(before)[-3:]}
@@ -188,7 +213,7 @@ def find_pii(docs: DataFrame, classifier: SpanClassifier | None = None, *, text:
 def redact(text: str, spans: list) -> str:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
     out, at = [], 0
-    for start, end, kind in spans:
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
         if start >= at:
             out += [text[at:start], f"[{kind}]"]
         at = max(at, end)

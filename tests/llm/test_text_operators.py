@@ -215,6 +215,32 @@ def test_classifier_finds_planted_secrets(spark):
         assert row.doc_id % 2 or row.text == texts[row.doc_id]
 
 
+#: Made-up sentences with made-up phone numbers.
+PHONES = [
+    ("Please call {} today", "(555) 123-4567"), ("Our phone {} is open", "555-123-4567"), ("fax: {}.", "1-555-123-4567"),
+    ("Pour un devis appelez {} avant midi", "06 12 34 56 78"), ("téléphone {} le matin", "01.23.45.67.89"),
+    ("Bitte telefon {} nutzen", "030 1234567"), ("anrufen unter {} bis 12 Uhr", "0151 23456789"),
+    ("Telefon: {}", "(089) 123 45 67"), ("Telefon {}", "030/1234567"),
+    ("llame al {} por la tarde", "612 345 678"), ("teléfono {} de la oficina", "91 123 45 67"),
+    ("the desk at {} is open", "(555) 987-6543"), ("le bureau au {} est ouvert", "07 98 76 54 32"),
+]
+NO_PHONES = ["from 2019-2020 on", "on 2024-01-15 and 03/04/2019", "about 1.250.000 or 12 500 000 people", "row 10045872 of it",
+             "values 0.5 0.25 0.125 1.75", "in 1990 1991 1992 1993", "item 12345-678901"]
+
+
+def test_digits_before_a_code_leave_it_whole():
+    """A made-up key."""
+    text = "key 2024 12345678-9a8b-abcd-ef01"
+    assert [(text[a:b], kind) for a, b, kind, _ in pii.proposals(text, [])] == [("12345678-9a8b-abcd-ef01", "secret")]
+
+
+def test_phone_numbers_of_four_languages(spark):
+    texts = [t.format(n) for t, n in PHONES * 10] + NO_PHONES * 10
+    want = [t.format("[phone]") for t, _ in PHONES * 10] + NO_PHONES * 10
+    found = {r.doc_id: r.text for r in pii.redacted_texts(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(want))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = tokenizer_file("piece_bpe_32k.model")
