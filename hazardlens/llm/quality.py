@@ -1,7 +1,7 @@
 """Quality rules: how far a text's letters and common words lie from its language.
 
-Two histograms describe a text: its characters by class, and its common
-function words (each word a bin, all other words one bin). Each is compared
+Two histograms describe a text: its characters by class, and its language's
+most common words (each word a bin, all other words one bin). Each is compared
 with the histogram of all texts of the same language by Jensen-Shannon
 distance (base 2, so 0 to 1). Short texts have noisy histograms, so a minimum
 length guards each comparison.
@@ -9,19 +9,17 @@ length guards each comparison.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.llm.texts import each_text, from_texts
 
-#: Frequent function words by language code.
-COMMON_WORDS = {
-    "en": "the of and to in a is that it for on was be with as by at this are from or an not".split(),
-    "fr": "de la le les et des en un une du que est pour qui dans sur au par avec pas ne ce il".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es".split(),
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más".split(),
-}
+#: Words of each language that have a bin of their own.
+COMMON_WORDS = 24
 #: Character classes by first UTF-8 byte; later bytes of a character belong to none.
 CLASSES = ("blank", "lower", "upper", "digit", "sentence", "symbol", "control", "accented", "wide")
 N_CLASSES = len(CLASSES)
@@ -39,47 +37,50 @@ _CLASS[0xC2:0xE0], _CLASS[0xE0:0xF5] = 7, 8
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
 _STARTS = np.array([b & 0xC0 != 0x80 for b in range(256)], np.int64)
-_BINS = {lang: {form.encode(): i for i, w in enumerate(words) for form in (w, w.capitalize())}
-         for lang, words in COMMON_WORDS.items()}
+#: Tokens without a letter, such as table borders, are no common words.
+_LETTER = re.compile(rb"[a-z\x80-\xFF]")
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(WINDOW)], np.uint64)
 
 
-def _language(lang) -> str:
-    return lang if lang in COMMON_WORDS else "other"
-
-
 def _class_counts(by_byte: np.ndarray) -> np.ndarray:
     return np.bincount(_CLASS, weights=by_byte, minlength=N_CLASSES + 1)[:N_CLASSES]
 
 
-def _word_counts(words: list, lang: str) -> np.ndarray:
-    bins = _BINS.get(lang, {})
-    common = np.bincount([bins[w] for w in words if w in bins], minlength=len(COMMON_WORDS.get(lang, ())))
+def _word_counts(words: list, bins: dict) -> np.ndarray:
+    common = np.bincount([bins[w] for w in words if w in bins], minlength=len(bins))
     return np.append(common, len(words) - common.sum()).astype(float)
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
-    """Both histograms of every language, counted over all texts.
+    """(character histogram, bins of common words, word histogram) of every language, counted over all texts.
 
-    Languages without a word list share the entry "other", so the result has a
-    few hundred numbers whatever the size of ``docs``.
+    Texts without a language share the entry None. Words count with A-Z in
+    lower case. Each language adds a few dozen numbers to the result, whatever
+    the size of ``docs``.
     """
     def count(texts, langs):
-        sums = {}
-        for t, name in zip(texts, map(_language, langs)):
+        words, classes = {}, {}
+        for t, name in zip(texts, langs):
             t = t or b""
-            by_byte = np.bincount(np.frombuffer(t, np.uint8), minlength=256)
-            h = np.concatenate([_class_counts(by_byte), _word_counts(t.split(), name)])
-            sums[name] = sums.get(name, 0) + h
-        rows = [(name, i, int(n)) for name, h in sums.items() for i, n in enumerate(h)]
-        return list(zip(*rows)) or [[], [], []]
-
-    found: dict = {}
-    parts = from_texts(docs, count, "lang string, bin int, n long", keep=[lang], text=text)
-    for r in parts.groupBy("lang", "bin").sum("n").collect():
-        found.setdefault(r[0], {})[r[1]] = r[2]
-    whole = {k: np.array([v[i] for i in range(len(v))], float) for k, v in found.items()}
-    return {k: (h[:N_CLASSES], h[N_CLASSES:]) for k, h in whole.items()}
+            words.setdefault(name, Counter()).update(t.lower().split())
+            classes[name] = classes.get(name, 0) + np.bincount(np.frombuffer(t, np.uint8), minlength=256)
+        rows = [(name, i, None, int(n)) for name, by_byte in classes.items() for i, n in enumerate(_class_counts(by_byte))]
+        rows += [(name, N_CLASSES, None, found.total()) for name, found in words.items()]
+        rows += [(name, -1, w, n) for name, found in words.items() for w, n in found.items() if _LETTER.search(w)]
+        return list(zip(*rows)) or [[]] * 4
+
+    parts = from_texts(docs, count, "lang string, bin int, word binary, n long", keep=[lang], text=text)
+    place = F.row_number().over(Window.partitionBy("lang", "bin").orderBy(F.desc("n"), "word"))
+    sums: dict = {}
+    for r in parts.groupBy("lang", "bin", "word").agg(F.sum("n").alias("n")).withColumn("place", place) \
+            .where(F.col("place") <= COMMON_WORDS).orderBy("place").collect():
+        classes, common = sums.setdefault(r["lang"], (np.zeros(N_CLASSES + 1), {}))
+        if r["word"] is None:
+            classes[r["bin"]] = r["n"]
+        else:
+            common[bytes(r["word"])] = r["n"]
+    return {name: (h[:-1], {w: i for i, w in enumerate(common)}, np.array([*common.values(), h[-1] - sum(common.values())], float))
+            for name, (h, common) in sums.items()}
 
 
 def js_distance(a: np.ndarray, b: np.ndarray) -> float:
@@ -121,9 +122,9 @@ def quality_rules(docs: DataFrame, references: dict | None = None, *, text: str
     A text fails the base rules with fewer than 20 words or with over 30 % of
     its words in repeated eight-word windows. It fails the distances if one
     exceeds its limit and the text is long enough for it. Null and empty texts
-    have no words and fail; a null or unknown language is compared by
-    characters and word share with all other such texts. Repeated rows are
-    judged alike.
+    have no words and fail. Texts without a language are compared with each
+    other; a language that given ``references`` lack has no distances (0).
+    Repeated rows are judged alike.
     """
     refs = language_references(docs, text, lang) if references is None else references
 
@@ -134,7 +135,10 @@ def quality_rules(docs: DataFrame, references: dict | None = None, *, text: str
             by_byte = np.bincount(np.frombuffer(t, np.uint8), minlength=256)
             lines = [x for x in t.split(b"\n") if x and not x.isspace()]
             classes = _class_counts(by_byte)
-            far = [js_distance(classes, refs[name][0]), js_distance(_word_counts(words, name), refs[name][1])]
+            far = [0.0, 0.0]
+            if name in refs:
+                usual_classes, bins, usual_words = refs[name]
+                far = [js_distance(classes, usual_classes), js_distance(_word_counts(t.lower().split(), bins), usual_words)]
             repeats, chars = repeated_words(words), int(by_byte @ _STARTS)
             failed = len(words) < 20 or 100 * repeats > 30 * len(words)
             odd = chars >= min_chars and far[0] > max_class_distance \
@@ -143,13 +147,14 @@ def quality_rules(docs: DataFrame, references: dict | None = None, *, text: str
                          len(lines) - len(set(lines)), repeats, *far, failed, not failed and not odd))
         return list(zip(*rows)) or [[]] * 9
 
-    # The language rides in front of the text, so one column carries both.
-    known = F.when(F.col(lang).isin(*COMMON_WORDS), F.col(lang)).otherwise("other")
+    # The language rides in front of the text, in hexadecimal digits, so one column carries both.
+    known = F.coalesce(F.hex(F.col(lang).cast("string")), F.lit("-"))
     tagged = docs.select(*[F.col(c) for c in keep],
                          F.concat(known, F.lit("\n"), F.coalesce(F.col(text), F.lit(""))).alias("_tagged"))
 
     def columns_of(tagged_texts):
-        return judge([(t, name.decode()) for name, _, t in (x.partition(b"\n") for x in tagged_texts)])
+        parts = (x.partition(b"\n") for x in tagged_texts)
+        return judge([(t, None if name == b"-" else bytes.fromhex(name.decode()).decode()) for name, _, t in parts])
 
     return each_text(tagged, columns_of,
                      "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

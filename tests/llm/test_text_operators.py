@@ -44,6 +44,19 @@ def test_quality_counts(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_every_language_has_its_own_reference(spark):
+    """Invented words: a minority script is judged by its own texts, and by its own common words."""
+    r = np.random.default_rng(4)
+    prose = lambda words: " ".join(r.choice(words, 120, p=[0.3, 0.2, 0.1, 0.1, 0.1, 0.1, 0.05, 0.05]))
+    latin, han = "il di che la per con non una".split(), "的书 一本 是人 在家 不好 了吗 有水 大山".split()
+    texts = [(i, prose(latin), "it") for i in range(60)] + [(60 + i, prose(han), "zh") for i in range(6)]
+    texts += [(66, " ".join(f"corade{i}" for i in range(120)), "it"), (67, prose(latin), None)]
+    rows = quality.quality_rules(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()
+    found = {x.doc_id: x for x in rows}
+    assert [i for i, x in found.items() if not x.kept] == [66]
+    assert found[66].word_distance > quality.MAX_WORD_DISTANCE and found[67].word_distance == 0
+
+
 def test_distance_bounds():
     a, b = np.array([1.0, 0, 3]), np.array([0, 2.0, 0])
     assert quality.js_distance(a, b) == pytest.approx(1) and quality.js_distance(a, 5 * a) == pytest.approx(0)
