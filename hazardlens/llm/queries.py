@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.llm.decontamination import benchmark_hits, hit_words
+from hazardlens.llm.filter_audit import failure_masks, interaction_audit
 from hazardlens.llm.lattice_lm import lm_scores
 from hazardlens.llm.licenses import license_scan
 from hazardlens.llm.mixing import mix_sources, words_taken
@@ -12,6 +14,7 @@ from hazardlens.llm.pieces import decode_pieces, encode_pieces
 from hazardlens.llm.pii import find_pii
 from hazardlens.llm.quality import quality_rules
 from hazardlens.llm.simhash import near_duplicates
+from hazardlens.llm.source_divergence import source_divergence
 from hazardlens.llm.texts import new_path, tokenizer_file
 from hazardlens.llm.token_counts import token_counts
 from hazardlens.llm.token_files import read_token_files, write_token_files
@@ -73,3 +76,21 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
     return lm_scores(read_table(spark, data_dir, "documents"), F.crc32(key) % 10 != 0,
                      tokenizer_file("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order of the filters."""
+    return interaction_audit(failure_masks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source lie from the other sources of its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in benchmark passages, and the items that they come from."""
+    found = benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
