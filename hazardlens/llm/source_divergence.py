@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlens.llm.texts import from_texts, stored
+from hazardlens.llm.texts import PART_ROWS, from_texts, stored
 from hazardlens.session import ship_package
 
 MIN_DOCS = 30
@@ -36,16 +37,21 @@ _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 els
 def _term_lists(docs: DataFrame) -> DataFrame:
     """(lang, source, terms): each term as language code, colon and word, which gives every language its own."""
     def terms(texts, langs, sources):
-        found = []
+        marked, sizes = [], [0]
         for t, lang in zip(texts, langs):
-            mark = lang.encode().hex().encode() + b":"
             words = t.translate(_NORMAL).split()
-            found.append(mark + (b" " + mark).join(words) if words else b"")
-        return [langs, sources, found]
+            mark = lang.encode().hex().encode() + b":"
+            marked += [mark, (b" " + mark).join(words), b" "] if words else []
+            sizes.append(len(words))
+        # Each term keeps the blank after it, so that one buffer holds them all without a gap.
+        data = b"".join(marked)
+        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+        each = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data))
+        return [langs, sources, pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), each)]
 
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return (from_texts(named, terms, "lang string, source string, terms string", keep=["lang", "source"])
-            .withColumn("terms", F.split("terms", " ")))
+    return from_texts(named, terms, "lang string, source string, terms array<string>",
+                      keep=["lang", "source"], part_rows=PART_ROWS)
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -73,7 +79,7 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                                                          "term": model.vocabulary}))
         named = (sums.join(vocabulary, "place").where("term <> ''")
                  .select("lang", "source", (F.col("place") + F.lit(i << 32)).alias("place"),
-                         F.substring_index("term", ":", -1).alias("term"), "n"))
+                         F.rtrim(F.substring_index("term", ":", -1)).alias("term"), "n"))
         counts = named if counts is None else counts.union(named)
     return counts
 

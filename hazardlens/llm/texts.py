@@ -47,14 +47,18 @@ def each_text(docs: DataFrame, columns_of: Callable[[list], Sequence], fields: s
 
 
 def from_texts(docs: DataFrame, rows_of: Callable, schema: str, *,
-               keep: Sequence[str] = (), text: str = "text") -> DataFrame:
-    """Any number of rows per batch: ``rows_of(texts, *kept)`` returns the columns of ``schema``."""
+               keep: Sequence[str] = (), text: str = "text", part_rows: int | None = None) -> DataFrame:
+    """Any number of rows per batch: ``rows_of(texts, *kept)`` returns the columns of ``schema``.
+
+    It gets ``part_rows`` texts at a time, by default a whole batch.
+    """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(text).cast("binary").alias("_text"), *[F.col(c) for c in keep])
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, part_rows or len(b)) for b in batches
+                      for at in range(0, len(b), part_rows or len(b) or 1)):
             made = rows_of(*[c.to_pylist() for c in batch.columns])
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, type=t)
