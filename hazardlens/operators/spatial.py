@@ -35,6 +35,35 @@ def _explode_cells(df: DataFrame, minx, maxx, miny, maxy, size: float) -> DataFr
             .withColumn("cy", F.explode(_cell_range(miny, maxy, size))))
 
 
+def explode_segment_cells(segs: DataFrame, size: float, pad_x=0.0, pad_y=0.0) -> DataFrame:
+    """Every cell (cx, cy) that a segment x1, y1, x2, y2 comes near: within
+    ``pad_x`` and ``pad_y`` degrees of one of its points.
+
+    The segment is followed column by column, so a long one fills cells in
+    proportion to its length, not to the area of its box.
+    """
+    pad_x, pad_y = (_as_column(p) + 1e-9 for p in (pad_x, pad_y))
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    west, east = F.least(x1, x2), F.greatest(x1, x2)
+    south, north = F.least(y1, y2), F.greatest(y1, y2)
+    columns = segs.withColumn("cx", F.explode(_cell_range(west - pad_x, east + pad_x, size)))
+
+    def height(x, upright):
+        """The segment's latitude at a longitude, held within its ends; ``upright`` if it runs north."""
+        along = (F.greatest(west, F.least(east, x)) - x1) * (y2 - y1) / F.when(x1 != x2, x2 - x1)
+        return F.when(east - west < 1e-9, upright).otherwise(F.least(F.greatest(y1 + along, south), north))
+
+    columns = (columns.withColumn("_ya", height(F.col("cx") * size - pad_x, south))
+               .withColumn("_yb", height((F.col("cx") + 1) * size + pad_x, north)))
+    return (columns.withColumn("cy", F.explode(_cell_range(F.least("_ya", "_yb") - pad_y,
+                                                           F.greatest("_ya", "_yb") + pad_y, size)))
+            .drop("_ya", "_yb"))
+
+
+def _as_column(x) -> Column:
+    return x if isinstance(x, Column) else F.lit(x)
+
+
 def usable_lines(roads: DataFrame) -> DataFrame:
     """Roads with a geometry of at least two vertices."""
     return roads.where(F.col("geom").isNotNull() & (F.size("geom") >= 2))
@@ -190,6 +219,9 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
     pad_lat = F.lit(geo.lat_pad_deg(radius_m)) * 1.001 + bulge / geo.MIN_METRES_PER_DEG_LAT
     reach = lat_hi + pad_lat
     pad_lon = geo.lon_pad_deg(radius_m, reach) * 1.001
+    # A steep arc leaves the straight line sideways instead of polewards.
+    aside = F.degrees(bulge / (6356752.0 * F.greatest(F.cos(F.radians(F.least(reach, F.lit(89.9)))), F.lit(1e-3))))
+    segs = segs.withColumn("_px", F.least(pad_lon + aside, F.lit(180.0))).withColumn("_py", pad_lat)
     segs = (segs.withColumn("minx", F.least("x1", "x2") - pad_lon)
             .withColumn("maxx", F.greatest("x1", "x2") + pad_lon)
             .withColumn("miny", F.least("y1", "y2") - pad_lat)
@@ -200,9 +232,7 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
     segs = segs.withColumn("_turn", F.explode(turns))
     for c in ("x1", "x2", "minx", "maxx"):
         segs = segs.withColumn(c, F.col(c) + F.col("_turn"))
-    segs = segs.drop("_turn")
-    segs = _explode_cells(segs, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"),
-                          cell_deg)
+    segs = explode_segment_cells(segs.drop("_turn"), cell_deg, F.col("_px"), F.col("_py")).drop("_px", "_py")
     px, py = F.col("geom")["lon"], F.col("geom")["lat"]
     p = (points.where(F.col("geom").isNotNull())
          .withColumn("cx", F.floor(px / cell_deg)).withColumn("cy", F.floor(py / cell_deg)))
@@ -217,8 +247,23 @@ def near_line_pairs(points: DataFrame, roads: DataFrame, radius_m: float = 5000.
     dist = geo.with_ellipsoid_distance(near, "distance_m", F.col("_px"), F.col("_py"),
                                        F.col("_nlon"), F.col("_nlat"))
     keys = [c for c in points.columns if c != "geom"]
-    # The radius test follows the aggregate on purpose: a filter on the
-    # distance itself would be pushed into the join condition with every
-    # staged term inlined again.
-    return (dist.groupBy("road_id", *keys).agg(F.min("distance_m").alias("distance_m"))
-            .where(F.col("distance_m") <= radius_m))
+    # Pairs beyond the radius go before the shuffle. A plain filter would be
+    # pushed into the join condition with every staged term inlined again;
+    # exploding no element drops the row without that.
+    near_enough = F.when(F.col("distance_m") <= radius_m, F.array("distance_m"))
+    return (dist.select("road_id", *keys, F.explode(near_enough).alias("distance_m"))
+            .groupBy("road_id", *keys).agg(F.min("distance_m").alias("distance_m")))
+
+
+def meeting_lines(roads: DataFrame, id_col: str = "id", cell_deg: float = PROXIMITY_CELL_DEG) -> DataFrame:
+    """Distinct (a, b), both ways round, for different lines that share at
+    least one point in the plane: an end, a vertex or a crossing."""
+    segs = explode_segment_cells(line_segments(roads, id_col), cell_deg)
+    sides = [segs.select("cx", "cy", F.col("road_id").alias(name),
+                         *[F.col(c).alias(name + c) for c in ("x1", "y1", "x2", "y2")]) for name in "ab"]
+    one, two = ([F.col(name + c) for c in ("x1", "y1", "x2", "y2")] for name in "ab")
+    overlap = ((F.greatest(one[0], one[2]) >= F.least(two[0], two[2])) & (F.least(one[0], one[2]) <= F.greatest(two[0], two[2]))
+               & (F.greatest(one[1], one[3]) >= F.least(two[1], two[3])) & (F.least(one[1], one[3]) <= F.greatest(two[1], two[3])))
+    met = (sides[0].join(sides[1], ["cx", "cy"]).where((F.col("a") < F.col("b")) & overlap)
+           .where(geo.segments_intersect(*one, *two)).select("a", "b").distinct())
+    return met.unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
-from hazardlens.operators import feed, monthly, reports, risk, roads, routing, spatial
+from hazardlens.operators import feed, monthly, network, reports, risk, roads, routing, spatial
 from hazardlens.plans import loads, refresh
 from hazardlens.session import cut_lineage, job_dir
 from hazardlens.sinks import exports
@@ -419,6 +419,14 @@ def road_observed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _observed_risk(spark, data_dir, roads.primary_roads(_roads(spark, data_dir)))
 
 
+def road_network_paths(spark: SparkSession, data_dir: str, weight: float = 1.0) -> DataFrame:
+    """The least risky way from each road network's first road to all others,
+    moving only between primary roads that meet."""
+    primary = roads.primary_roads(_roads(spark, data_dir))
+    observed = cut_lineage(road_observed_risk(spark, data_dir))
+    return network.least_risky_ways(observed, network.network_steps(spatial.meeting_lines(primary), observed, weight))
+
+
 # --- routes -----------------------------------------------------------------
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
