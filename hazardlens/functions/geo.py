@@ -79,26 +79,6 @@ def _dot(u, v):
     return u[0] * v[0] + u[1] * v[1] + u[2] * v[2]
 
 
-def nearest_on_arc(plon, plat, alon, alat, blon, blat) -> Column:
-    """The point of the great-circle arc A-B nearest to P on the sphere,
-    as ``struct<lon, lat>``: P's projection onto the arc's plane when it
-    falls between A and B, else the nearer endpoint."""
-    plon, plat, alon, alat, blon, blat = map(_c, (plon, plat, alon, alat, blon, blat))
-    p, a, b = _unit(plon, plat), _unit(alon, alat), _unit(blon, blat)
-    n = _cross(a, b)
-    nn = _dot(n, n)
-    k = _dot(p, n) / F.when(nn > 1e-30, nn).otherwise(F.lit(1.0))
-    c = tuple(p[i] - k * n[i] for i in range(3))
-    inside = (_dot(_cross(a, c), n) >= 0) & (_dot(_cross(c, b), n) >= 0)
-    clon = F.degrees(F.atan2(c[1], c[0]))
-    clat = F.degrees(F.atan2(c[2], F.sqrt(c[0] * c[0] + c[1] * c[1])))
-    end_a = _dot(p, a) >= _dot(p, b)
-    near_end = F.when(end_a, F.struct(alon.alias("lon"), alat.alias("lat"))).otherwise(
-        F.struct(blon.alias("lon"), blat.alias("lat")))
-    return F.when((nn > 1e-30) & inside,
-                  F.struct(clon.alias("lon"), clat.alias("lat"))).otherwise(near_end)
-
-
 def with_ellipsoid_distance(df, name: str, lon1, lat1, lon2, lat2):
     """``df`` with column ``name``, the WGS84 distance in metres, computed
     through staged columns so that each term is evaluated once."""
@@ -121,8 +101,9 @@ def with_ellipsoid_distance(df, name: str, lon1, lat1, lon2, lat2):
 
 
 def with_nearest_on_arc(df, name: str, plon, plat, alon, alat, blon, blat):
-    """``df`` with column ``name``: the point of the great-circle arc A-B
-    nearest to P on the sphere (see ``nearest_on_arc``), staged."""
+    """``df`` with column ``name``, ``struct<lon, lat>``: the point of the
+    great-circle arc A-B nearest to P on the sphere. It is P's projection onto
+    the arc's plane when that falls between A and B, else the nearer end."""
     plon, plat, alon, alat, blon, blat = map(_c, (plon, plat, alon, alat, blon, blat))
     t = f"_{name}_"
     for tag, (lo, la) in (("p", (plon, plat)), ("a", (alon, alat)), ("b", (blon, blat))):

@@ -57,9 +57,9 @@ def merge_pulls(current: DataFrame, pulls: DataFrame) -> DataFrame:
                            .unionByName(pulls.select(*FEED_COLUMNS)))
 
 
-def clean_events(current: DataFrame) -> DataFrame:
+def clean_events(current: DataFrame, keep: tuple = ()) -> DataFrame:
     """Drop undated or uncoded rows; normalise codes and names; read
-    fatalities leniently. Missing ``event_id``/``country``/``fatalities``
+    fatalities leniently; add the columns in ``keep``. Missing ``event_id``/``country``/``fatalities``
     columns are read as null."""
     require_columns(current, ["iso", "event_date"])
     country = F.col("country") if "country" in current.columns else F.lit(None).cast("string")
@@ -77,18 +77,20 @@ def clean_events(current: DataFrame) -> DataFrame:
                 F.year(date).alias("year"),
                 F.month(date).alias("month"),
                 lenient_whole_number(fat).alias("fatalities"),
+                *keep,
             ))
 
 
-def monthly_rollup(cleaned: DataFrame) -> DataFrame:
-    """Events (row count) and summed fatalities per iso, country, year, month.
+def monthly_rollup(cleaned: DataFrame, by: tuple = ()) -> DataFrame:
+    """Events (row count) and summed fatalities per iso, country, year, month,
+    for each value of the columns in ``by``.
 
     Partial aggregation runs map-side, so only one row per group and task
     is shuffled; the group count is bounded by countries x months.
     """
-    out = (cleaned.groupBy("iso", "country", "year", "month")
+    out = (cleaned.groupBy(*by, "iso", "country", "year", "month")
            .agg(F.count(F.lit(1)).alias("events"), F.sum("fatalities").alias("fatalities")))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in ROLLUP_SCHEMA.fields])
+    return out.select(*by, *[F.col(f.name).cast(f.dataType) for f in ROLLUP_SCHEMA.fields])
 
 
 def country_series(rollup: DataFrame, iso: str) -> DataFrame:

@@ -2,7 +2,7 @@
 registered as views under their own names. Tests compare the jobs with them.
 """
 
-from hazardlens.functions.sql_text import integer, iso_date, lenient_whole, trim
+from hazardlens.functions.sql_text import decimal, integer, iso_date, lenient_whole, trim
 
 CURRENT_EVENTS_SQL = f"""
 SELECT * FROM incident_feed
@@ -66,3 +66,25 @@ SELECT cur.* FROM cur
 WHERE {iso_date('event_date')} BETWEEN DATE '2026-12-15' - INTERVAL 14 DAY AND DATE '2026-12-15'
   AND (upper({trim('iso')}) IN (SELECT iso3 FROM isos) OR region IN (SELECT region_name FROM regs))
 """
+
+# Each pull counted on its own from rows without event ids, where empty text is null.
+PULL_ROLLUP_SQL = f"""
+WITH r AS (SELECT pull_id, nullif(iso, '') AS iso, nullif(country, '') AS country, event_date, fatalities FROM incident_feed)
+SELECT pull_id, upper({trim('iso')}) AS iso, {trim(f"coalesce(country, upper({trim('iso')}))")} AS country,
+       CAST(year({iso_date('event_date')}) AS INTEGER) AS year, CAST(month({iso_date('event_date')}) AS INTEGER) AS month,
+       count(*) AS events, CAST(sum({lenient_whole('fatalities')}) AS BIGINT) AS fatalities
+FROM r WHERE iso IS NOT NULL AND {iso_date('event_date')} IS NOT NULL GROUP BY ALL
+"""
+
+# Events on the tiles of web maps; every zoom is counted from the events themselves.
+EVENT_TILES_SQL = f"""
+WITH cur AS ({CURRENT_EVENTS_SQL}),
+p AS (SELECT {iso_date('event_date')} AS day, {decimal('longitude')} AS lon, {decimal('latitude')} AS lat, event_type FROM cur),
+z AS (SELECT *, CAST(unnest(range(11)) AS INTEGER) AS zoom FROM p
+      WHERE day IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)
+SELECT zoom, CAST(greatest(0, least(2 ** zoom - 1, floor(2 ** zoom * (lon + 180) / 360))) AS INTEGER) AS x,
+       CAST(greatest(0, least(2 ** zoom - 1, floor(2 ** zoom * (
+         1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2))) AS INTEGER) AS y,
+       CAST(date_trunc('month', day) AS DATE) AS month_start, event_type, count(*) AS events
+FROM z GROUP BY ALL
+"""

@@ -51,8 +51,8 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
             .select(*ROW_KEYS, "month", "year", "events", "fatalities", "reason"))
 
 
-def district_month_tidy(rows: DataFrame) -> DataFrame:
-    """Readable workbook rows as the typed district table.
+def district_month_tidy(rows: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Readable workbook rows as the typed district table, plus the columns in ``keep``.
 
     Text columns trimmed of all white space (null stays null), ``iso3``
     upper-cased, month 1..12, null or empty measures as 0. Repeats kept.
@@ -73,6 +73,7 @@ def district_month_tidy(rows: DataFrame) -> DataFrame:
         integer_or_null("year", "int").alias("year"),
         F.coalesce(integer_or_null("events"), zero).alias("events"),
         F.coalesce(integer_or_null("fatalities"), zero).alias("fatalities"),
+        *keep,
     )
 
 

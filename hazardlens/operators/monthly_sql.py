@@ -179,3 +179,18 @@ SELECT *, CAST(row_number() OVER (ORDER BY country COLLATE "binary", year, month
                                   events NULLS FIRST, fatalities NULLS FIRST) AS INTEGER) AS rank
 FROM t
 """
+
+DISTRICT_MONTH_HISTORY_SQL = f"""
+WITH t AS (SELECT {trim('admin2_pcode')} AS admin2_pcode, {integer('year', 'INTEGER')} AS year,
+                  CAST({month_number('month')} AS INTEGER) AS month, landed_at, file_name, sheet_row,
+                  coalesce({integer('events')}, 0) AS events, coalesce({integer('fatalities')}, 0) AS fatalities
+           FROM district_months WHERE {READABLE} AND {trim('admin2_pcode')} <> ''),
+f AS (SELECT * FROM t QUALIFY row_number() OVER (
+        PARTITION BY admin2_pcode, year, month, landed_at, file_name ORDER BY sheet_row) = 1),
+c AS (SELECT *, lag((events, fatalities)) OVER w AS old, row_number() OVER w AS nth FROM f
+      WINDOW w AS (PARTITION BY admin2_pcode, year, month ORDER BY landed_at, file_name))
+SELECT admin2_pcode, year, month, CAST(row_number() OVER v AS INTEGER) AS version, events, fatalities,
+       landed_at AS valid_from, lead(landed_at) OVER v AS valid_to
+FROM c WHERE nth = 1 OR old <> (events, fatalities)
+WINDOW v AS (PARTITION BY admin2_pcode, year, month ORDER BY landed_at, file_name)
+"""

@@ -12,6 +12,7 @@ once, so the rows behind them are read once.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,4 +171,19 @@ def national_series_tidy(sheet: DataFrame) -> DataFrame:
                         integer_or_null("fatalities").alias("fatalities"))
     order = [F.col("country"), F.col("year"), F.col("month"),
              F.col("events").asc_nulls_first(), F.col("fatalities").asc_nulls_first()]
-    return tidy.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return with_place(tidy, order, "rank")
+
+
+def with_place(df: DataFrame, order: list, name: str) -> DataFrame:
+    """``df`` with each row's place (from 1) in ``order``, without bringing all rows to one task.
+
+    Rows are dealt to ranges of the order; a row's place is its number within its
+    range plus the rows of all ranges before. Only one count per range meets in one place.
+    """
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = sorted(dealt.groupBy("_range").count().collect())
+    before = accumulate((r["count"] for r in sizes), initial=0)
+    starts = df.sparkSession.createDataFrame([(r["_range"], n) for r, n in zip(sizes, before)], "_range int, _before long")
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.withColumn("_number", number).join(F.broadcast(starts), "_range")
+            .select(*df.columns, (F.col("_before") + F.col("_number")).cast("int").alias(name)))

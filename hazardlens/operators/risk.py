@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.text import lenient_whole_number
@@ -85,6 +85,24 @@ def rate_rmse(counts: DataFrame, rates: DataFrame, as_of: dt.date,
                       F.count(err).alias("n"))
 
 
+def rate_backtest(counts: DataFrame, alpha: float = 1.0, beta: float = 1.0) -> DataFrame:
+    """One row per month: how well the rates learned from all earlier months foretold it.
+
+    ``n`` rows have a rate, those of the ``unseen`` rest have a district name without
+    an earlier month; ``rmse`` is null when ``n`` is 0. A single pass keeps running
+    totals per district name, which has one row for each month and district of that name.
+    """
+    month = F.year("month_start") * 12 + F.month("month_start")
+    earlier = (Window.partitionBy("admin2_name").orderBy(month)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    learned = F.when(F.col("admin2_name").isNotNull(), F.count("events").over(earlier))
+    rate = (F.lit(float(alpha)) + F.sum("events").over(earlier)) / (F.lit(float(beta)) + learned)
+    scored = counts.select("month_start", (F.col("events") - F.when(learned > 0, rate)).alias("error"))
+    return (scored.groupBy("month_start")
+            .agg(F.count("error").alias("n"), (F.count("*") - F.count("error")).alias("unseen"),
+                 F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")))
+
+
 def _per_metre(value, length):
     return F.coalesce(value, F.lit(0.0)) / F.when(length == 0, F.lit(1.0)).otherwise(length)
 

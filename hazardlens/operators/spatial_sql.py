@@ -76,6 +76,17 @@ FROM counts o LEFT JOIN rates r ON o.admin2_name = r.admin2
 WHERE o.month_start >= DATE '2026-11-01'
 """
 
+# Each month scored by a model fitted on all rows before it.
+RATE_BACKTEST_SQL = f"""{_BASE}, {_COUNTS},
+scored AS (
+  SELECT o.month_start, o.events - (
+    SELECT CASE WHEN count(*) > 0 THEN (1.0 + sum(e.events)) / (1.0 + count(*)) END FROM counts e
+    WHERE e.admin2_name = o.admin2_name AND e.month_start < o.month_start) AS error
+  FROM counts o)
+SELECT month_start, count(error) AS n, count(*) - count(error) AS unseen, sqrt(avg(error * error)) AS rmse
+FROM scored GROUP BY month_start
+"""
+
 _PRIMARY = """
 prim AS (SELECT id, geom FROM road_segments
          WHERE highway = 'primary' AND geom IS NOT NULL AND len(geom) >= 2),
@@ -174,6 +185,13 @@ _NEAR_BASE = f"WITH cur AS ({CURRENT_EVENTS_SQL}), {_POINTS}, {_PRIMARY}, {_NEAR
 
 EVENTS_NEAR_ROADS_SQL = f"{_NEAR_BASE} SELECT * FROM near"
 
+ROAD_WARNINGS_SQL = f"""{_NEAR_BASE}
+SELECT near.road_id, count(*) AS events, CAST(sum(pts.fatalities) AS BIGINT) AS fatalities,
+       max(near.event_date) AS last_event, min(near.distance_m) AS nearest_m
+FROM near JOIN pts ON pts.event_id = near.event_id
+WHERE near.event_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-15' GROUP BY near.road_id
+"""
+
 ROAD_EVENT_COUNTS_SQL = f"""{_NEAR_BASE}
 SELECT prim.id AS road_id, CAST(count(near.event_id) AS BIGINT) AS events
 FROM prim LEFT JOIN near ON near.road_id = prim.id GROUP BY prim.id

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
-from hazardlens.operators import feed, monthly, network, reports, risk, roads, routing, spatial
-from hazardlens.plans import loads, refresh
+from hazardlens.operators import (feed, history, monthly, network, reconciliation, reports, risk, roads, routing,
+                                  spatial, tiles)
+from hazardlens.plans import loads, pull_cycle, refresh
 from hazardlens.session import cut_lineage, job_dir
 from hazardlens.sinks import exports
 from hazardlens.sinks.store import TableStore, new_version
-from hazardlens.sources import catalog, feed_responses
-from hazardlens.streaming import feed_stream
+from hazardlens.sources import catalog, feed_responses, files
+from hazardlens.streaming import feed_stream, road_warnings
 from hazardlens.tables import read_table
 
 # Reference date of the bundled reports (the "today" of trailing windows).
@@ -113,6 +114,33 @@ def events_monthly_publish(spark: SparkSession, data_dir: str,
                                events_monthly_rollup(spark, data_dir))
 
 
+def event_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the animated event map's data: located events per map tile, month and type."""
+    points = feed.event_points(current_events(spark, data_dir), keep=("event_type",))
+    return _publish(spark, data_dir, "event_map_tiles", tiles.event_tiles(points))
+
+
+def event_csv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each pull of the feed as a CSV snapshot, and count country-months from these files alone."""
+    pulls = read_table(spark, data_dir, "incident_feed").drop("event_id", "event_id_cnty")
+    path = exports.write_snapshots(pulls, "pull_id", _export_path(spark, data_dir, "event_csv_rollup", "pulls"))
+    return snapshot_rollup(spark, path)
+
+
+def snapshot_rollup(spark: SparkSession, *paths: str) -> DataFrame:
+    """Country-month events and deaths of each exported pull. Snapshots overlap in time, so they
+    are never added up, and without event ids repeated rows count each time."""
+    exported = files.read_event_csv(spark, *paths)
+    pull = F.col("pull_id").cast("bigint").alias("pull_id")
+    return feed.monthly_rollup(feed.clean_events(exported, keep=(pull,)), by=("pull_id",))
+
+
+def feed_pull_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in new feed replies and return the country-month totals that they lead to."""
+    store = TableStore(spark, job_dir(spark, "feed_pull_cycle", data_dir))
+    return pull_cycle.run_pull_cycle(store, read_table(spark, data_dir, "feed_responses"))
+
+
 # --- district-month workbooks and the monthly layers ----------------------
 
 def district_month_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +163,23 @@ def district_monthly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published["country"]
 
 
+def district_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new workbook files into the history of each district-month's figures, and return it."""
+    store = TableStore(spark, job_dir(spark, "district_month_history", data_dir))
+    return loads.load_history(store, read_table(spark, data_dir, "district_months"))
+
+
+def country_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the country-month totals of feed, workbooks and national sheet side by side, with a
+    table of the national rows that were left out."""
+    sheet, codes = read_table(spark, data_dir, "national_months"), read_table(spark, data_dir, "country_codes")
+    workbook = reconciliation.workbook_totals(district_country_totals(spark, data_dir),
+                                              read_table(spark, data_dir, "district_months"))
+    rows = reconciliation.side_by_side(reconciliation.feed_totals(events_monthly_rollup(spark, data_dir)), workbook,
+                                       reconciliation.national_totals(sheet, codes))
+    return _publish(spark, data_dir, "country_month_reconciliation", rows, left_out=reconciliation.left_out(sheet, codes))
+
+
 def monthly_raw_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_raw_tidy(read_table(spark, data_dir, "district_months"))
 
@@ -378,6 +423,11 @@ def rate_validation_rmse(spark: SparkSession, data_dir: str,
     return risk.rate_rmse(counts, risk.district_event_rates(counts), as_of)
 
 
+def rate_backtest(spark: SparkSession, data_dir: str, alpha: float = 1.0, beta: float = 1.0) -> DataFrame:
+    """The rate model tested as a forecast: every month against the rates learned before it."""
+    return risk.rate_backtest(district_month_counts(spark, data_dir), alpha, beta)
+
+
 def road_district_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts each primary road touches; a null row for roads in none."""
     primary = roads.primary_roads(_roads(spark, data_dir))
@@ -495,11 +545,11 @@ def route_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming upkeep -------------------------------------------------------
 
-def _feed_stream(spark: SparkSession, data_dir: str, job: str, with_counts: bool):
+def _feed_stream(spark: SparkSession, data_dir: str, job: str, with_counts: bool, upkeep=None):
     base = job_dir(spark, job, data_dir)
     return feed_stream.run_feed_stream(
         spark, f"{data_dir.rstrip('/')}/incident_feed*.parquet", f"{base}/tables",
-        f"{base}/progress", with_counts=with_counts, files_per_batch=STREAM_FILES)
+        f"{base}/progress", with_counts=with_counts, files_per_batch=STREAM_FILES, upkeep=upkeep)
 
 
 def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,6 +563,15 @@ def events_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.country_monthly(store)
 
 
+def road_warnings_stream(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                         days_back: int = 14) -> DataFrame:
+    """Primary roads with recent events nearby, kept current by the feed stream."""
+    keep = road_warnings.keep_warnings(roads.primary_roads(_roads(spark, data_dir)), as_of, days_back)
+    # Another day's warnings are another table, with progress of its own.
+    job = f"road_warnings_stream/{as_of}-{days_back}"
+    return _feed_stream(spark, data_dir, job, False, keep).read(feed_stream.GROUP, road_warnings.WARNINGS)
+
+
 # --- end-to-end refreshes ---------------------------------------------------
 
 def risk_table_refresh(spark: SparkSession, data_dir: str, alpha: float = 1.0,

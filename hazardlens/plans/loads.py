@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.functions.schema import validate_table_name
-from hazardlens.operators import monthly
+from hazardlens.operators import history, monthly
 from hazardlens.session import cut_lineage
 from hazardlens.sinks.store import TableStore, new_version
 
@@ -125,3 +125,26 @@ def incremental_monthly_load(spark: SparkSession, root: str, rows: DataFrame,
         load_monthly_file(spark, store, group, waiting.where(F.col("_file") == f["_file"]).drop("_file"),
                           f["landed_at"], f["file_name"])
     return store.read(group, "clean").select(*monthly.CLEAN_COLUMNS)
+
+
+def load_history(store: TableStore, rows: DataFrame, group: str = "district_month_history") -> DataFrame:
+    """Merge workbook files into the figures per file, and work out the versions that they touch.
+
+    Both tables are partitioned by month, and only months that new files hold are
+    read and rewritten. Files may come singly or together, twice or out of order.
+    """
+    held = store.manifest(group)
+    if held:
+        rows = rows.join(store.read(group, "files"), history.FILE, "left_anti").select(*rows.columns)
+        if rows.isEmpty():
+            return store.read(group, "history")
+    part = F.format_string("%04d-%02d", "year", "month")
+    new = cut_lineage(history.file_figures(rows))
+    months = sorted(r[0] for r in new.select(part).distinct().collect())
+    known = store.read_parts(group, "figures", months) if held else None
+    figures = cut_lineage((new if known is None else history.first_rows(known.unionByName(new)))
+                          .withColumn("_month", part).hint("rebalance", "_month"))
+    versions = cut_lineage(history.versions(figures).withColumn("_month", part))
+    store.commit(group, rewrite={"figures": (figures, "_month", months), "history": (versions, "_month", months)},
+                 append={"files": rows.select(*history.FILE).distinct()})
+    return store.read(group, "history")

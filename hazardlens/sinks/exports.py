@@ -13,11 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Quotes inside a value are doubled, as spreadsheets expect, and blanks around it stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Header CSV, no index column; nested columns are not allowed. Quotes
-    inside a value are doubled, as spreadsheets expect, and blanks around it stay."""
-    df.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False).csv(path)
+    """Header CSV, no index column; nested columns are not allowed."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    return path
+
+
+def write_snapshots(df: DataFrame, column: str, path: str) -> str:
+    """A header CSV snapshot for each value of ``column``, in the folder ``snapshot=<value>``.
+
+    The column stays in the files as well. Null and empty text both become an empty cell.
+    A very large snapshot is split into several files of its folder.
+    """
+    (df.withColumn("snapshot", F.col(column)).hint("rebalance", "snapshot")
+     .write.partitionBy("snapshot").options(**CSV_OPTIONS, emptyValue="").csv(path))
     return path
 
 

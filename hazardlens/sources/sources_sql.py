@@ -1,5 +1,7 @@
 """DuckDB statements of what the catalog and feed-reply jobs return."""
 
+from hazardlens.functions.sql_text import integer, iso_date, lenient_whole, trim
+
 LATEST_DOCS = """
 SELECT package_id, result.name AS dataset, result.resources AS resources FROM catalog_packages
 QUALIFY row_number() OVER (PARTITION BY package_id ORDER BY fetched_at DESC) = 1
@@ -51,3 +53,14 @@ SELECT response_id, CAST(i AS INTEGER) AS position, requested_at, """ + ", ".joi
     f"json_extract_string(body, '$.data[' || i || '].{k}') AS \"{k}\"" for k in _FIELDS) + """
 FROM u, range(CAST(json_array_length(body, '$.data') AS BIGINT)) t(i)
 """
+
+REPLY_TOTALS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM ({FEED_RESPONSE_EVENTS_SQL}) WHERE {trim('event_id')} <> ''
+  QUALIFY row_number() OVER (PARTITION BY {trim('event_id')} ORDER BY requested_at DESC,
+    {integer('"timestamp"')} DESC NULLS LAST, response_id DESC, position DESC) = 1)
+SELECT upper({trim('iso')}) AS iso, {trim(f"coalesce(country, upper({trim('iso')}))")} AS country,
+       CAST(year({iso_date('event_date')}) AS INTEGER) AS year, CAST(month({iso_date('event_date')}) AS INTEGER) AS month,
+       count(*) AS events, CAST(sum({lenient_whole('fatalities')}) AS BIGINT) AS fatalities
+FROM cur WHERE iso IS NOT NULL AND {iso_date('event_date')} IS NOT NULL GROUP BY ALL
+"""

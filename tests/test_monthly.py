@@ -91,22 +91,24 @@ def test_rejects_of_all_loaded_files_stay(spark, scratch_dir):
     assert TableStore(spark, scratch_dir).read("monthly_layers", "rejected").count() == 6
 
 
-def test_month_names_and_quarantine(spark):
+def test_every_mix_of_readable_and_unreadable_cells(spark):
+    """A row counts if all its cells can be read; else the first bad one is the reason."""
+    cells = {"month": {"dec": 12, "\tMarch ": 3, "Augment": 8, "": None, "7": None, None: None},
+             "year": {" 1987": 1987, "+2031": 2031, "1987.0": None, None: None},
+             "events": {None: 0, " ": 0, "0012": 12, "1.0": None}, "fatalities": {"": 0, "-4": -4, "many": None}}
+    mixes = list(itertools.product(*cells.values()))
     rows = spark.createDataFrame(
-        [("f", 1, "Arvenia", "Upper Vale", "Kaqua", "xar", " AR01009 ", "AR01", "JANUARY", "2024", "3", "1"),
-         ("f", 2, "Arvenia", "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", "sept", "2024", "", None),
-         ("f", 3, "Arvenia", "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", "1", "2024", "4", "2"),
-         ("f", 4, None, "Upper Vale", "Kaqua", "XAR", "AR01009", "AR01", " Feb ", "20x", "4", "2")],
-        "file_name string, sheet_row long, Country string, Admin1 string, Admin2 string, "
-        "ISO3 string, `Admin2 Pcode` string, `Admin1 Pcode` string, Month string, Year string, "
-        "Events string, Fatalities string")
-    tidy = {r["sheet_row"]: r for r in monthly.district_month_tidy(rows).collect()}
-    assert sorted(tidy) == [1, 2]
-    assert tidy[1]["month"] == 1 and tidy[1]["iso3"] == "XAR" and tidy[1]["admin2_pcode"] == "AR01009"
-    assert tidy[2]["month"] == 9 and tidy[2]["events"] == 0 and tidy[2]["fatalities"] == 0
-    bad = {r["sheet_row"]: r["reason"] for r in
-           monthly.rejected_rows(monthly.normalise_headers(rows)).collect()}
-    assert bad == {3: "month", 4: "year"}
+        [("book", i, *["\u2003Name "] * 3, "xq", None, " q7", *mix) for i, mix in enumerate(mixes)],
+        "file_name string, sheet_row long, ` COUNTRY` string, Admin1 string, admin2 string, ISO3 string, `Admin2 Pcode` string, "
+        "`admin1 pcode` string, Month string, YEAR string, Events string, fatalities string")
+    read = {i: {name: own[cell] for (name, own), cell in zip(cells.items(), mix)} for i, mix in enumerate(mixes)}
+    tidy = {r["sheet_row"]: r.asDict() for r in monthly.district_month_tidy(rows).collect()}
+    assert tidy == {i: {"file_name": "book", "sheet_row": i, "country": "Name", "admin1": "Name", "admin2": "Name", "iso3": "XQ",
+                        "admin1_pcode": "q7", "admin2_pcode": None, **values}
+                    for i, values in read.items() if None not in values.values()}
+    bad = {r["sheet_row"]: r["reason"] for r in monthly.rejected_rows(monthly.normalise_headers(rows)).collect()}
+    assert bad == {i: next(name for name, v in values.items() if v is None)
+                   for i, values in read.items() if None in values.values()}
 
 
 def test_required_columns_listed_sorted(spark):

@@ -3,7 +3,7 @@ independent DuckDB statements (every pair tested, no grid)."""
 
 import pytest
 
-from hazardlens.operators import roads_sql, spatial_sql
+from hazardlens.operators import feed_sql, monthly_sql, reconciliation_sql, roads_sql, spatial_sql
 from hazardlens.plans import jobs
 from hazardlens.sources import sources_sql
 from tests.oracle import assert_same, duck
@@ -32,6 +32,13 @@ CASES = [
     (jobs.events_near_primary_roads, spatial_sql.EVENTS_NEAR_ROADS_SQL),
     (jobs.road_event_counts, spatial_sql.ROAD_EVENT_COUNTS_SQL),
     (jobs.road_observed_risk, spatial_sql.ROAD_OBSERVED_RISK_SQL),
+    (jobs.rate_backtest, spatial_sql.RATE_BACKTEST_SQL),
+    (jobs.road_warnings_stream, spatial_sql.ROAD_WARNINGS_SQL),
+    (jobs.event_map_tiles, feed_sql.EVENT_TILES_SQL),
+    (jobs.event_csv_rollup, feed_sql.PULL_ROLLUP_SQL),
+    (jobs.feed_pull_cycle, sources_sql.REPLY_TOTALS_SQL),
+    (jobs.district_month_history, monthly_sql.DISTRICT_MONTH_HISTORY_SQL),
+    (jobs.country_month_reconciliation, reconciliation_sql.COUNTRY_MONTH_RECONCILIATION_SQL),
     (jobs.route_stops, spatial_sql.ROUTE_STOPS_SQL),
     (jobs.route_stop_costs, spatial_sql.ROUTE_STOP_COSTS_SQL),
     (jobs.route_centres, spatial_sql.ROUTE_CENTRES_SQL),
