@@ -182,47 +182,38 @@ def _edge_indices(ring) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size(ring) - 1, F.lit(0)))
 
 
-def _ring_crossings(ring, px, py) -> Column:
-    """Edges of a ring crossed by the ray from (px, py) toward +lon."""
-    n = F.size(ring)
+def polygon_rings(multipolygon) -> Column:
+    """All rings of all parts of a multipolygon, dropping empty rings."""
+    return F.filter(F.flatten(_c(multipolygon)), lambda r: F.size(r) > 0)
 
-    def crosses(i):
-        a = ring[i]
-        b = ring[(i + 1) % n]
-        straddles = (a["lat"] > py) != (b["lat"] > py)
-        x_at = (b["lon"] - a["lon"]) * (py - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
-        return F.when(straddles, px < x_at).otherwise(F.lit(False))
 
-    return F.size(F.filter(_edge_indices(ring), crosses))
+def polygon_edges(multipolygon) -> Column:
+    """The edges of all rings of all parts, each ring closed, as ``struct<x1, y1, x2, y2>``."""
+    def edges(r):
+        return F.transform(_edge_indices(r), lambda i: F.struct(
+            r[i]["lon"].alias("x1"), r[i]["lat"].alias("y1"),
+            r[(i + 1) % F.size(r)]["lon"].alias("x2"), r[(i + 1) % F.size(r)]["lat"].alias("y2")))
 
+    return F.flatten(F.transform(polygon_rings(multipolygon), edges))
 
-def _on_ring(ring, px, py) -> Column:
-    """True when (px, py) lies on an edge or vertex of the ring."""
-    n = F.size(ring)
 
-    def on_edge(i):
-        a = ring[i]
-        b = ring[(i + 1) % n]
-        cross = (b["lon"] - a["lon"]) * (py - a["lat"]) - (b["lat"] - a["lat"]) * (px - a["lon"])
-        return ((cross == 0)
-                & px.between(F.least(a["lon"], b["lon"]), F.greatest(a["lon"], b["lon"]))
-                & py.between(F.least(a["lat"], b["lat"]), F.greatest(a["lat"], b["lat"])))
+def inside_edges(edges, px, py) -> Column:
+    """Strict planar containment, even-odd over all edges: a point on an edge
+    or vertex, or inside a hole, is outside.
 
-    return F.exists(_edge_indices(ring), on_edge)
+    Only edges that a ray from the point toward +lon can meet, and those
+    through the point itself, have a say, so others may be left out.
+    """
+    edges, px, py = _c(edges), _c(px), _c(py)
 
+    def crossed(e):
+        x_at = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
+        return F.when((e["y1"] > py) != (e["y2"] > py), px < x_at).otherwise(F.lit(False))
 
-def polygon_rings(multipolygon) -> Column:
-    """All rings of all parts of a multipolygon, dropping empty rings."""
-    return F.filter(F.flatten(_c(multipolygon)), lambda r: F.size(r) > 0)
-
+    def through(e):
+        return (orientation(e["x1"], e["y1"], e["x2"], e["y2"], px, py) == 0) & _within(e["x1"], e["y1"], e["x2"], e["y2"], px, py)
 
-def contains_point(rings, px, py) -> Column:
-    """Strict planar containment, even-odd over all rings: a point on an
-    edge or vertex, or inside a hole, is outside."""
-    rings, px, py = _c(rings), _c(px), _c(py)
-    crossings = F.aggregate(rings, F.lit(0), lambda acc, r: acc + _ring_crossings(r, px, py))
-    on_boundary = F.exists(rings, lambda r: _on_ring(r, px, py))
-    return ((crossings % 2) == 1) & ~on_boundary
+    return (F.size(F.filter(edges, crossed)) % 2 == 1) & ~F.exists(edges, through)
 
 
 def ring_signed_area(ring) -> Column:

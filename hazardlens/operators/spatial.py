@@ -80,33 +80,9 @@ def line_segments(roads: DataFrame, id_col: str = "id") -> DataFrame:
             .select(F.col(id_col).alias("road_id"), F.inline(segs)))
 
 
-def district_rings(districts: DataFrame) -> DataFrame:
-    """Districts with their flattened rings and bounding box."""
-    rings = geo.polygon_rings("geom")
-    verts = F.flatten(rings)
-    return (districts.where(F.col("geom").isNotNull())
-            .select("admin2_pcode", "admin2_name", "admin1_name", rings.alias("rings"))
-            .withColumn("minx", F.array_min(F.transform(F.flatten("rings"), lambda p: p["lon"])))
-            .withColumn("maxx", F.array_max(F.transform(F.flatten("rings"), lambda p: p["lon"])))
-            .withColumn("miny", F.array_min(F.transform(F.flatten("rings"), lambda p: p["lat"])))
-            .withColumn("maxy", F.array_max(F.transform(F.flatten("rings"), lambda p: p["lat"])))
-            .where(F.size(verts) > 0))
-
-
 def district_edges(districts: DataFrame) -> DataFrame:
     """One row per ring edge: admin2_pcode, admin2_name, x1, y1, x2, y2."""
-    rings = geo.polygon_rings("geom")
-
-    def edges(r):
-        n = F.size(r)
-        return F.transform(F.sequence(F.lit(0), n - 1),
-                           lambda i: F.struct(r[i]["lon"].alias("x1"), r[i]["lat"].alias("y1"),
-                                              r[(i + 1) % n]["lon"].alias("x2"),
-                                              r[(i + 1) % n]["lat"].alias("y2")))
-
-    return (districts.where(F.col("geom").isNotNull())
-            .select("admin2_pcode", "admin2_name", F.flatten(F.transform(rings, edges)).alias("e"))
-            .select("admin2_pcode", "admin2_name", F.inline("e")))
+    return districts.where(F.col("geom").isNotNull()).select("admin2_pcode", "admin2_name", F.inline(geo.polygon_edges("geom")))
 
 
 def district_cells(districts: DataFrame, cell_deg: float = DISTRICT_CELL_DEG) -> DataFrame:
@@ -114,29 +90,27 @@ def district_cells(districts: DataFrame, cell_deg: float = DISTRICT_CELL_DEG) ->
 
     A cell that no edge of the district reaches lies wholly inside or
     wholly outside it, so one test of its centre decides every point in
-    it: interior cells need no geometry, outside cells are dropped, and
-    only boundary cells keep the rings for the exact test. Edges are
-    matched to cells by their bounding boxes, which over-marks boundary
-    cells but never misses one.
+    it: interior cells need no geometry and outside cells are dropped. A
+    boundary cell keeps only the edges that can decide about its points: those
+    in its row of cells that are not west of it.
     """
-    d = district_rings(districts)
-    cells = _explode_cells(d, F.col("minx"), F.col("maxx"), F.col("miny"), F.col("maxy"),
-                           cell_deg)
-    edges = district_edges(districts)
-    touched = (_explode_cells(edges, F.least("x1", "x2"), F.greatest("x1", "x2"),
-                              F.least("y1", "y2"), F.greatest("y1", "y2"), cell_deg)
-               .select("admin2_pcode", "cx", "cy").distinct()
-               .withColumn("boundary", F.lit(True)))
-    cx = (F.col("cx") + 0.5) * cell_deg
-    cy = (F.col("cy") + 0.5) * cell_deg
-    marked = (cells.join(touched, ["admin2_pcode", "cx", "cy"], "left")
-              .withColumn("boundary", F.coalesce("boundary", F.lit(False)))
-              .withColumn("inside", ~F.col("boundary") & geo.contains_point(F.col("rings"), cx, cy)))
+    d = (districts.where(F.col("geom").isNotNull())
+         .select("admin2_pcode", "admin2_name", "admin1_name", geo.polygon_edges("geom").alias("edges"))
+         .where(F.size("edges") > 0))
+    cells = _explode_cells(d, F.array_min("edges.x1"), F.array_max("edges.x1"), F.array_min("edges.y1"),
+                           F.array_max("edges.y1"), cell_deg)
+    # Edges on the border of a cell count for both sides of it.
+    west, south = F.col("cx") * cell_deg - 1e-9, F.col("cy") * cell_deg - 1e-9
+    reach = cell_deg + 2e-9
+    in_row = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= south) & (F.least(e["y1"], e["y2"]) <= south + reach)
+                      & (F.greatest(e["x1"], e["x2"]) >= west))
+    marked = (cells.withColumn("edges", in_row)
+              .withColumn("boundary", F.exists("edges", lambda e: F.least(e["x1"], e["x2"]) <= west + reach))
+              .withColumn("inside", ~F.col("boundary") & geo.inside_edges(
+                  "edges", (F.col("cx") + 0.5) * cell_deg, (F.col("cy") + 0.5) * cell_deg)))
     return (marked.where(F.col("boundary") | F.col("inside"))
             .select(F.col("cx").alias("_dcx"), F.col("cy").alias("_dcy"), "admin2_pcode",
-                    "admin2_name", "admin1_name", "boundary",
-                    F.when(F.col("boundary"), F.col("rings")).alias("rings"),
-                    "minx", "maxx", "miny", "maxy"))
+                    "admin2_name", "admin1_name", "boundary", F.when(F.col("boundary"), F.col("edges")).alias("edges")))
 
 
 def locate_points(points: DataFrame, districts: DataFrame, how: str = "left",
@@ -155,13 +129,9 @@ def locate_points(points: DataFrame, districts: DataFrame, how: str = "left",
     apart = F.xxhash64(*points.columns)
     p = (points.withColumn("_pcx", F.coalesce(F.floor(px / cell_deg), apart))
          .withColumn("_pcy", F.floor(py / cell_deg)))
-    exact = (px.between(d["minx"], d["maxx"]) & py.between(d["miny"], d["maxy"])
-             & geo.contains_point(d["rings"], px, py))
     cond = ((p["_pcx"] == d["_dcx"]) & (p["_pcy"] == d["_dcy"])
-            & (~d["boundary"] | exact))
-    return (p.join(d, cond, how)
-            .drop("_pcx", "_pcy", "_dcx", "_dcy", "rings", "boundary", "minx", "maxx", "miny",
-                  "maxy"))
+            & (~d["boundary"] | geo.inside_edges(d["edges"], px, py)))
+    return p.join(d, cond, how).drop("_pcx", "_pcy", "_dcx", "_dcy", "edges", "boundary")
 
 
 def line_district_pairs(roads: DataFrame, districts: DataFrame, id_col: str = "id",

@@ -67,13 +67,18 @@ def event_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.clean_events(current_events(spark, data_dir))
 
 
-def events_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-month event and death counts over the current events."""
+def _country_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.monthly_rollup(event_cleaning(spark, data_dir))
 
 
+def events_monthly_rollup(spark: SparkSession, data_dir: str, table_name: str = "country_monthly") -> DataFrame:
+    """Country-month event and death counts over the current events, published in one step."""
+    return loads.replace_table(spark, job_dir(spark, "events_monthly_rollup", data_dir), table_name,
+                               _country_months(spark, data_dir))
+
+
 def country_series(spark: SparkSession, data_dir: str, iso: str = "XES") -> DataFrame:
-    return feed.country_series(events_monthly_rollup(spark, data_dir), iso)
+    return feed.country_series(_country_months(spark, data_dir), iso)
 
 
 def country_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def events_monthly_publish(spark: SparkSession, data_dir: str,
     """Publish the country-month table atomically and return its rows."""
     validate_table_name(table_name)
     return loads.replace_table(spark, job_dir(spark, "events_monthly_publish", data_dir), table_name,
-                               events_monthly_rollup(spark, data_dir))
+                               _country_months(spark, data_dir))
 
 
 def event_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +180,7 @@ def country_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     sheet, codes = read_table(spark, data_dir, "national_months"), read_table(spark, data_dir, "country_codes")
     workbook = reconciliation.workbook_totals(district_country_totals(spark, data_dir),
                                               read_table(spark, data_dir, "district_months"))
-    rows = reconciliation.side_by_side(reconciliation.feed_totals(events_monthly_rollup(spark, data_dir)), workbook,
+    rows = reconciliation.side_by_side(reconciliation.feed_totals(_country_months(spark, data_dir)), workbook,
                                        reconciliation.national_totals(sheet, codes))
     return _publish(spark, data_dir, "country_month_reconciliation", rows, left_out=reconciliation.left_out(sheet, codes))
 
@@ -195,11 +200,17 @@ def monthly_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.append_staging(store, read_table(spark, data_dir, "district_months"))
 
 
-def monthly_clean_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean monthly rows: one per content hash, first-loaded wins."""
     return monthly.promote(monthly.staging_rows(monthly_raw_tidy(spark, data_dir)))
 
 
+def monthly_clean_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add staged rows whose content is new to the clean table, and return the table."""
+    store = TableStore(spark, job_dir(spark, "monthly_clean_promote", data_dir))
+    return loads.promote_new(store, monthly.staging_rows(monthly_raw_tidy(spark, data_dir)))
+
+
 def staging_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Staging after the 30-day retention, now being the latest landing.
     The clean rows are published with it and keep what staging drops."""
@@ -226,17 +237,19 @@ def latest_snapshot_file(spark: SparkSession, data_dir: str, pattern: str = "*mo
 # --- reports over the clean monthly layer ----------------------------------
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_totals(monthly_clean_promote(spark, data_dir))
+    return reports.monthly_totals(_clean_months(spark, data_dir))
 
 
 def trailing_month_totals(spark: SparkSession, data_dir: str,
                           as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reports.trailing_month_totals(monthly_clean_promote(spark, data_dir), as_of)
+    """Publish the totals of the current month and the twelve before it."""
+    return _publish(spark, data_dir, "trailing_month_totals",
+                    reports.trailing_month_totals(_clean_months(spark, data_dir), as_of))
 
 
 def _slice(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, months: int = 12,
            admin1: str = "All") -> DataFrame:
-    return reports.dashboard_slice(monthly_clean_promote(spark, data_dir), as_of, months, admin1)
+    return reports.dashboard_slice(_clean_months(spark, data_dir), as_of, months, admin1)
 
 
 def dashboard_slice(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
@@ -268,25 +281,25 @@ def top_districts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def region_list(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reports.region_list(monthly_clean_promote(spark, data_dir), as_of)
+    return reports.region_list(_clean_months(spark, data_dir), as_of)
 
 
 def region_event_pivot(spark: SparkSession, data_dir: str,
                        as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reports.region_event_pivot(monthly_clean_promote(spark, data_dir), as_of)
+    return reports.region_event_pivot(_clean_months(spark, data_dir), as_of)
 
 
 def region_fatality_ranking(spark: SparkSession, data_dir: str,
                             as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reports.region_fatality_ranking(monthly_clean_promote(spark, data_dir), as_of)
+    return reports.region_fatality_ranking(_clean_months(spark, data_dir), as_of)
 
 
 def top_regions(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reports.top_regions(monthly_clean_promote(spark, data_dir), as_of)
+    return reports.top_regions(_clean_months(spark, data_dir), as_of)
 
 
 def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_months(trailing_month_totals(spark, data_dir))
+    return reports.top_months(reports.trailing_month_totals(_clean_months(spark, data_dir), REPORT_DATE))
 
 
 def national_series_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,13 +407,19 @@ def district_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- spatial joins, rates and road risk ------------------------------------
 
 def district_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current event with the district names containing its point."""
+    """Publish every current event with the district names containing its point."""
     located = spatial.locate_points(event_points(spark, data_dir).select("event_id", "geom"),
                                     _districts(spark, data_dir), "left")
-    return located.select("event_id", "admin2_pcode", "admin2_name", "admin1_name")
+    return _publish(spark, data_dir, "district_enrichment",
+                    located.select("event_id", "admin2_pcode", "admin2_name", "admin1_name"))
 
 
 def district_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the located events and deaths per district and month."""
+    return _publish(spark, data_dir, "district_month_counts", _month_counts(spark, data_dir))
+
+
+def _month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_events(spark, data_dir)
     located = risk.located_events(cur, _districts(spark, data_dir))
     return risk.district_month_counts(located)
@@ -408,24 +427,24 @@ def district_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_event_rates(spark: SparkSession, data_dir: str, alpha: float = 1.0,
                          beta: float = 1.0) -> DataFrame:
-    return risk.district_event_rates(district_month_counts(spark, data_dir), alpha, beta)
+    return risk.district_event_rates(_month_counts(spark, data_dir), alpha, beta)
 
 
 def district_rates_by_pcode(spark: SparkSession, data_dir: str, alpha: float = 1.0,
                             beta: float = 1.0) -> DataFrame:
     """Event rates keyed by district code rather than name."""
-    return risk.district_rates_by_pcode(district_month_counts(spark, data_dir), alpha, beta)
+    return risk.district_rates_by_pcode(_month_counts(spark, data_dir), alpha, beta)
 
 
 def rate_validation_rmse(spark: SparkSession, data_dir: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
-    counts = cut_lineage(district_month_counts(spark, data_dir))
+    counts = cut_lineage(_month_counts(spark, data_dir))
     return risk.rate_rmse(counts, risk.district_event_rates(counts), as_of)
 
 
 def rate_backtest(spark: SparkSession, data_dir: str, alpha: float = 1.0, beta: float = 1.0) -> DataFrame:
     """The rate model tested as a forecast: every month against the rates learned before it."""
-    return risk.rate_backtest(district_month_counts(spark, data_dir), alpha, beta)
+    return risk.rate_backtest(_month_counts(spark, data_dir), alpha, beta)
 
 
 def road_district_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,6 +466,11 @@ def road_model_risk(spark: SparkSession, data_dir: str, alpha: float = 1.0,
 
 def events_near_primary_roads(spark: SparkSession, data_dir: str,
                               radius_m: float = 5000.0) -> DataFrame:
+    """Publish every pair of a current event and a primary road within the radius."""
+    return _publish(spark, data_dir, "events_near_primary_roads", _near_roads(spark, data_dir, radius_m))
+
+
+def _near_roads(spark: SparkSession, data_dir: str, radius_m: float = 5000.0) -> DataFrame:
     primary = roads.primary_roads(_roads(spark, data_dir))
     pts = event_points(spark, data_dir)
     return (spatial.near_line_pairs(pts, primary, radius_m)
@@ -455,7 +479,7 @@ def events_near_primary_roads(spark: SparkSession, data_dir: str,
 
 def road_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = roads.primary_roads(_roads(spark, data_dir))
-    return risk.road_event_counts(primary, events_near_primary_roads(spark, data_dir))
+    return risk.road_event_counts(primary, _near_roads(spark, data_dir))
 
 
 def _observed_risk(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
@@ -587,7 +611,7 @@ def derived_layers_refresh(spark: SparkSession, data_dir: str,
     """Rebuild every derived layer in one run; one row per layer."""
     return refresh.refresh_derived_layers(
         spark, job_dir(spark, "derived_layers_refresh", data_dir),
-        read_table(spark, data_dir, "incident_feed"), monthly_clean_promote(spark, data_dir),
+        read_table(spark, data_dir, "incident_feed"), _clean_months(spark, data_dir),
         _districts(spark, data_dir), _roads(spark, data_dir), as_of)
 
 

@@ -85,6 +85,18 @@ def append_staging(store: TableStore, rows: DataFrame, group: str = "monthly_sta
     return store.read(group, "staging")
 
 
+def promote_new(store: TableStore, staging: DataFrame, group: str = "monthly_clean") -> DataFrame:
+    """Add staged rows whose content hash the clean table lacks, and return the table.
+
+    Promoting the same staging twice adds nothing.
+    """
+    clean = store.read(group, "clean") if store.exists(group, "clean") else None
+    fresh = cut_lineage(monthly.promote(staging, clean))
+    if clean is None or not fresh.isEmpty():
+        store.commit(group, append={"clean": fresh})
+    return store.read(group, "clean")
+
+
 def load_monthly_file(spark: SparkSession, store: TableStore, group: str,
                       file_rows: DataFrame, landed_at, file_name: str,
                       retention_days: int = 30) -> None:

@@ -1,6 +1,8 @@
 """Plan checks: Python workers only where Spark has no operator, column
 pruning down to the Parquet scan, and no nested-loop joins."""
 
+import datetime as dt
+
 import pytest
 
 from hazardlens.functions.text import strip_ws
@@ -16,8 +18,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    jobs.events_monthly_rollup, jobs.district_enrichment, jobs.road_model_risk,
-    jobs.events_near_primary_roads, jobs.district_heatmap, jobs.monthly_clean_promote,
+    jobs._country_months, jobs.district_enrichment, jobs.road_model_risk,
+    jobs._near_roads, jobs.district_heatmap, jobs._clean_months,
     jobs.route_stop_costs, jobs.catalog_preferred_resource,
 ])
 def test_no_python_workers_in_jvm_jobs(spark, sf0001, job):
@@ -61,3 +63,23 @@ def test_strip_handles_unicode_white_space(spark):
     df = spark.createDataFrame(rows, "v string")
     got = [r[0] for r in df.select(strip_ws("v")).collect()]
     assert got == ["XES", "a b", "z", None, ""]
+
+
+def test_promoting_twice_adds_nothing(spark, scratch_dir):
+    """Content that is new later gets ids above the earlier ones."""
+    from hazardlens.plans import loads
+    from hazardlens.sinks.store import TableStore
+
+    def staged(*hashes):
+        return spark.createDataFrame([(h, "May", 2024, "a", "b", 1, 1, dt.date(2024, 5, 1), dt.datetime(2024, 6, 1), "f", i)
+                                      for i, h in enumerate(hashes)],
+                                     "_row_hash string, event_month string, event_year int, admin1 string, admin2 string, events long, "
+                                     "fatalities long, month_start date, _loaded_at timestamp, file_name string, sheet_row long")
+
+    store = TableStore(spark, scratch_dir)
+    first = {r["_row_hash"]: r["id"] for r in loads.promote_new(store, staged("x", "y", "x")).collect()}
+    kept = store.manifest("monthly_clean")
+    loads.promote_new(store, staged("y", "x"))
+    assert store.manifest("monthly_clean") == kept and set(first) == {"x", "y"}
+    later = {r["_row_hash"]: r["id"] for r in loads.promote_new(store, staged("y", "z")).collect()}
+    assert later.items() > first.items() and later["z"] > max(first.values())
