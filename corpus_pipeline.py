@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm.mixing import mix_sources, mixed_texts
+from hazardlens.llm.mixing import mixed_texts
 from hazardlens.llm.pieces import encode_pieces
 from hazardlens.llm.pii import redacted_texts
 from hazardlens.llm.quality import quality_rules
@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and cut documents so that each source has its share of the words."""
-    return mixed_texts(docs, mix_sources(docs)[1])
+    """Repeat and cut documents so that each source has its share of the words. Rows without words go."""
+    return mixed_texts(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
