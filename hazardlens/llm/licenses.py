@@ -117,9 +117,13 @@ def scan(text: bytes | None) -> tuple:
     words = (text or b"").translate(_WORD).split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
     base, more, places, tagged = set(), set(), [], False
+    at = word = 0  # the last notice's start, and the words before it
     for end, phrase in _automaton().iter(line):
         if phrase in BASE_NOTICES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            word += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
+            at = start
+            places.append(word)
             base.add(BASE_NOTICES[phrase])
         elif phrase == TAG:
             tagged = True

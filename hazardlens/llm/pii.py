@@ -97,11 +97,16 @@ def proposals(text: str, strict: list) -> list[tuple[int, int, str, tuple]]:
     found = [(start, end, "phone") for start, end in phone_like(text)]
     found += [(m.start(), m.end(), "secret") for m in _CODE.finditer(text)
               if not m[0].isalpha() and any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))]
-    out = []
+    out, near_by, seen = [], [], 0
     for start, end, kind in sorted(found):
+        # Both lists are sorted by start, so only the strict spans around a proposal are looked at.
+        while seen < len(strict) and strict[seen][0] < end:
+            near_by.append(strict[seen])
+            seen += 1
+        near_by = [s for s in near_by if s[1] > start]
         # Four of the groups of a phone number with dots can look like an IP address.
-        if any(a < end and start < b and not (kind == "phone" and k == "ip" and start <= a and b <= end and b - a < end - start)
-               for a, b, k in strict):
+        if any(a < end and not (kind == "phone" and k == "ip" and start <= a and b <= end and b - a < end - start)
+               for a, b, k in near_by):
             continue
         if out and out[-1][1] > start:
             if kind == "phone" or out[-1][2] == "secret" or out[-1][3][0] > 0:
@@ -227,6 +232,9 @@ def redacted_texts(docs: DataFrame, classifier: SpanClassifier | None = None, *,
     def columns_of(texts):
         return [[t if t is None else redact(u := t.decode(), all_spans(u, model)[1]) for t in texts]]
 
-    others = tuple(c for c in docs.columns if c != text)
-    return each_text(docs, columns_of, "_clean string", keep=others, text=text) \
-        .withColumnRenamed("_clean", text).select(*docs.columns)
+    # Columns go by number on the way, so that none can clash with the new text.
+    own = docs.columns.index(text)
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    others = tuple(c for i, c in enumerate(numbered.columns) if i != own)
+    return each_text(numbered, columns_of, "clean string", keep=others, text=f"c{own}") \
+        .select(*["clean" if i == own else c for i, c in enumerate(numbered.columns)]).toDF(*docs.columns)
