@@ -10,6 +10,9 @@ visible whole or not at all; readers take the newest. So:
 * tables of one group switch together (one record names them all);
 * an append adds a directory without rewriting the table.
 
+A group must have one writer at a time: of two that start from the same record,
+the later commit would undo the changes of the earlier one.
+
 Layout under ``root``::
 
     <group>/<table>/<version>/part-*.parquet
