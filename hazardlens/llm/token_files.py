@@ -12,16 +12,18 @@ from __future__ import annotations
 import functools
 import string
 import zlib
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from hazardlens.llm.pieces import in_parts
+from hazardlens.llm.texts import PART_ROWS
 from hazardlens.session import ship_package
 
 #: Ids in a word, by selector, and the width of each; selector 14 is the escape.
@@ -30,6 +32,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 14
 BLOCK_IDS = 1 << 18
 CACHE_WORDS = 900_000
+LONG_WORD = 100
 PUNCTUATION = string.punctuation.encode()
 _LOWER = np.uint64((1 << 60) - 1)
 _NARROWEST = np.array([np.searchsorted(WIDTHS[:ESCAPE], bits) for bits in range(66)], np.uint8)
@@ -100,6 +103,8 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.long: list[bytes] = []
+        self[b""] = b""
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         known = self.tokenizer.get_vocab()
@@ -112,38 +117,67 @@ class WordIds(dict):
     def ids(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, texts: list[list[bytes]]) -> None:
+    def learn(self, words: list[bytes]) -> None:
+        """Make sure that every word is here; long ones stay until the next call only."""
         if len(self) > CACHE_WORDS:
             self.clear()
-        new = [w for w in set().union(*texts) if w not in self]
-        closed = {}
+            self[b""] = b""
+        for w in self.long:
+            self.pop(w, None)
+        new = list(filterfalse(self.__contains__, words))
+        self.long = [w for w in new if len(w) > LONG_WORD]
+        plain = [w for w in new if w.isalpha()]  # for bytes, that is ASCII letters
+        others, closed, cores = set(), [], set()
         for w in new:
-            core = w.rstrip(PUNCTUATION)
-            if core != w and core.decode().isalpha():
-                closed[w] = core, w[len(core):]
-        words = {p for w in new for p in closed.get(w, (w,)) if p not in self}
-        letters = {w for w in words if w.decode().isalpha()}
-        ascii_ = {w for w in letters if w.isascii()}
-        for tokenizer, group in ((self.plain, list(ascii_)), (self.tokenizer, list(letters - ascii_))):
-            line = b" ".join(group).decode()
-            ids = np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
-            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            if len(stops) == len(group):
-                data, stops = ids.tobytes(), [4 * i for i in stops]
-                self.update((w, data[a:b]) for w, a, b in zip(group, [0, *stops], stops))
-        for w in words:
+            if not w.isalpha():
+                core = w.rstrip(PUNCTUATION)
+                if core != w and (core.isalpha() or core.decode().isalpha()):
+                    closed.append((w, core, w[len(core):]))
+                    cores.add(core)
+                else:
+                    others.add(w)
+        others.update(tail for tail in {tail for _, _, tail in closed} if tail not in self)
+        cores = set(filterfalse(self.__contains__, cores)).difference(plain)
+        plain += [w for w in cores if w.isalpha()]
+        others.update(w for w in cores if not w.isalpha())
+        self._encode_together(self.plain, plain)
+        self._encode_together(self.tokenizer, [w for w in others if w.decode().isalpha()])
+        for w in others:
             if w not in self:
                 self[w] = self.ids(w)
-        self.update((w, self[core] + self[tail]) for w, (core, tail) in closed.items())
-
-    def of_texts(self, texts: list) -> list[bytes]:
+        for w, core, tail in closed:
+            self[w] = self[core] + self[tail]
+
+    def _encode_together(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
+        """Add words of letters, encoded as one text, or one by one if it has other word ends than they."""
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(stops) == len(words):
+            self.update(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *stops], stops))))
+        else:
+            self.update((w, self.ids(w)) for w in words)
+
+    def of_texts(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text. Letter case matters in special strings, so texts with such go to the tokenizer whole."""
-        special = lambda t: any(s[:2] in t for s in self.specials)
         out = []
-        for part in in_parts(texts, lambda t: [] if special(t) else t.lower().split()):
-            self.learn(part)
-            out += [b"".join(map(self.__getitem__, words)) for words in part]
-        return [self.ids(t) if t and special(t) else found for t, found in zip(texts, out)]
+        for at in range(0, len(texts), PART_ROWS):
+            part = pc.fill_null(texts.slice(at, PART_ROWS).cast(pa.string()), "")
+            special = np.zeros(len(part), bool)
+            for s in self.specials:
+                special |= pc.match_substring(part, s[:2]).to_numpy(zero_copy_only=False)
+            split = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pa.array(special), "", part)))
+            # Each word is looked up once for all texts of the part; blanks at a text's ends make empty words.
+            coded = split.flatten().cast(pa.binary()).dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            self.learn(words)
+            ids = pa.array(map(self.__getitem__, words), pa.large_binary()).take(coded.indices)
+            _, places, data = ids.buffers()
+            ends = split.offsets.to_numpy() - split.offsets[0].as_py()
+            places = np.frombuffer(places, np.int64, len(ids) + 1)[ends].tolist()
+            data = memoryview(data or b"")
+            out += [self.ids(part[i].as_py().encode()) if special[i] else bytes(data[a:b])
+                    for i, (a, b) in enumerate(zip(places, places[1:]))]
+        return out
 
 
 @functools.lru_cache(maxsize=2)
@@ -175,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, end_id
     def run(batches):
         of_texts, start = _word_ids(vocabulary).of_texts, 0
         for batch in batches:
-            ids, texts, shard = batch.column(0), of_texts(batch.column(1).to_pylist()), batch.column(2)[0].as_py() if len(batch) else 0
+            ids, texts, shard = batch.column(0), of_texts(batch.column(1)), batch.column(2)[0].as_py() if len(batch) else 0
             first, parts, size = 0, [], 0
             for i in range(len(batch)):
                 parts.append(texts[i] + end)
