@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import math
+from array import array
 from collections import Counter
 from functools import partial
 from itertools import chain
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.llm.pieces import CACHE_WORDS, PieceModel, as_rows, by_length, in_parts, piece_model
+from hazardlens.llm.pieces import (
+    CACHE_BYTES, CACHE_WORDS, FEW_WORDS, STRETCH, PieceModel, as_rows, in_parts, parts_by_length, piece_model)
 from hazardlens.llm.texts import each_text, from_texts, stored
 from hazardlens.session import ship_package
 
@@ -32,9 +34,44 @@ SMOOTHING = 0.1
 
 def log_likelihoods(model: PieceModel, words: np.ndarray, log_p: np.ndarray) -> np.ndarray:
     """Natural log of the sum over all segmentations, for words of one length."""
+    if len(words) <= FEW_WORDS:
+        return np.array([_forward_alone(model, word, log_p)[-1] for word in words])
     return _forward(model.arcs(words), words, log_p)[-1]
 
 
+def _log_add(a: float, b: float) -> float:
+    if a < b:
+        a, b = b, a
+    return a + math.log1p(math.exp(b - a))
+
+
+def _forward_alone(model: PieceModel, word: np.ndarray, log_p: np.ndarray) -> array:
+    """As ``_forward``, for one word of any length."""
+    sums = array("d", [-math.inf]) * (len(word) + 1)
+    sums[0] = 0
+    for first in range(0, len(word), STRETCH):
+        starts, ends, pieces = model.arcs_from(word, first)
+        for i, j, p in zip(starts.tolist(), ends.tolist(), log_p[pieces].tolist()):
+            if p > -math.inf:
+                sums[j] = _log_add(sums[i] + p, sums[j])
+    return sums
+
+
+def _counts_alone(model: PieceModel, word: np.ndarray) -> np.ndarray:
+    """Expected uses of each piece in one word of any length."""
+    left, right = np.array(_forward_alone(model, word, model.log_p)), array("d", [-math.inf]) * (len(word) + 1)
+    right[-1] = 0
+    found = np.zeros(model.n_pieces)
+    for first in reversed(range(0, len(word), STRETCH)):
+        starts, ends, pieces = model.arcs_from(word, first)
+        log_p = model.log_p[pieces]
+        for i, j, p in zip(*(c[::-1].tolist() for c in (starts, ends, log_p))):
+            right[i] = _log_add(right[j] + p, right[i])
+        share = np.exp(left[starts] + log_p + np.array(right[first:first + STRETCH + int((ends - starts).max())])[ends - first] - left[-1])
+        found += np.bincount(pieces, share, model.n_pieces)
+    return found
+
+
 def _forward(arcs, words: np.ndarray, log_p: np.ndarray) -> np.ndarray:
     sums = np.full((words.shape[1] + 1, len(words)), -np.inf)
     sums[0] = 0
@@ -45,6 +82,8 @@ def _forward(arcs, words: np.ndarray, log_p: np.ndarray) -> np.ndarray:
 
 def expected_counts(model: PieceModel, words: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Expected uses of each piece over all segmentations of words that occur ``times`` times."""
+    if len(words) <= FEW_WORDS:
+        return sum(n * _counts_alone(model, word) for word, n in zip(words, times))
     arcs = list(model.arcs(words))
     left, right = _forward(arcs, words, model.log_p), np.full((words.shape[1] + 1, len(words)), -np.inf)
     right[-1] = 0
@@ -77,7 +116,7 @@ def piece_probabilities(counts: DataFrame, n_texts: int, proto: bytes) -> np.nda
         sums = np.zeros(model.n_pieces)
         for batch in batches:
             times = dict(zip(*(c.to_pylist() for c in batch.columns)))
-            for group in by_length(times).values():
+            for group in parts_by_length(times):
                 sums += expected_counts(model, as_rows(group), np.array([times[w] for w in group], float))
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(sums[used])], names=["piece", "n"])
@@ -100,18 +139,17 @@ class ScoredWords(dict):
     def __init__(self, model: PieceModel, log_p: np.ndarray, frequent: dict):
         super().__init__()
         self.model, self.log_p, self.frequent = model, log_p, frequent
-        self.words, self.lattice, self.base = [], np.empty(0), np.empty(0)
+        self.words, self.lattice, self.base, self.size = [], np.empty(0), np.empty(0), 0
 
     def learn(self, words: set) -> None:
-        if len(self) > CACHE_WORDS:
+        if len(self) > CACHE_WORDS or self.size > CACHE_BYTES:
             self.clear()
-            self.words, self.lattice, self.base = [], np.empty(0), np.empty(0)
+            self.words, self.lattice, self.base, self.size = [], np.empty(0), np.empty(0), 0
         new, scores = [], [self.lattice]
-        for group in by_length(w for w in words if w not in self).values():
-            for at in range(0, len(group), 1 << 16):
-                part = group[at:at + (1 << 16)]
-                new += part
-                scores.append(log_likelihoods(self.model, as_rows(part), self.log_p) / math.log(10))
+        for part in parts_by_length([w for w in words if w not in self]):
+            new += part
+            self.size += len(part) * len(part[0])
+            scores.append(log_likelihoods(self.model, as_rows(part), self.log_p) / math.log(10))
         self.update(zip(new, range(len(self), len(self) + len(new))))
         self.words += new
         self.lattice = np.concatenate(scores)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from sentencepiece import SentencePieceProcessor
 from hazardlens.llm.texts import PART_ROWS, each_text
 from hazardlens.session import ship_package
 
-CACHE_WORDS = 400_000
+CACHE_WORDS, CACHE_BYTES = 400_000, 1 << 25
+#: Up to so many words of one length are segmented one after another, each in stretches of so many bytes.
+FEW_WORDS, STRETCH = 4, 1 << 16
 MARK = "▁"
 _PART = re.compile(rb" ( *[^ ]*)")
 
@@ -84,6 +87,19 @@ class PieceTrie:
                 if hit.any():
                     yield i, j + 1, rows[hit], found[hit]
 
+    def matches_from(self, word: np.ndarray, first: int, last: int):
+        """(starts, ends, pieces) of all pieces in one word that start from ``first`` to before ``last``; lengths ascend."""
+        start, length = np.arange(first, last), 0
+        state = np.zeros(len(start), np.int32)
+        while len(start):
+            inside = start + length < len(word)
+            start, state = start[inside], state[inside]
+            to = self.base[state] + word[start + length]
+            on = self.check[to] == state
+            start, state, length = start[on], to[on], length + 1
+            hit = self.piece[state] >= 0
+            yield start[hit], start[hit] + length, self.piece[state[hit]]
+
 
 class PieceModel:
     """Pieces with log probabilities, from a SentencePiece model file's bytes.
@@ -140,8 +156,36 @@ class PieceModel:
         for at in range(at + 1, words.shape[1]):
             yield at, at + 1, every, self.byte_ids[words[:, at]]
 
+    def arcs_from(self, word: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        """(starts, ends, pieces) of one word's pieces that start in the stretch from ``first`` on; starts ascend."""
+        last = min(len(word), first + STRETCH)
+        at = np.arange(first, last)
+        found = [(at, at + 1, self.byte_ids[word[first:last]]), *self.trie.matches_from(word, first, last)]
+        starts, ends, pieces = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order], pieces[order]
+
+    def best_alone(self, word: np.ndarray) -> np.ndarray:
+        """As ``best``, for one word of any length."""
+        n = len(word)
+        score, start, last = array("d", [-math.inf]) * (n + 1), array("q", [0]) * (n + 1), array("i", [0]) * (n + 1)
+        score[0] = 0
+        for first in range(0, n, STRETCH):
+            starts, ends, pieces = self.arcs_from(word, first)
+            for i, j, piece, log_p in zip(*(c.tolist() for c in (starts, ends, pieces, self.log_p[pieces]))):
+                new = score[i] + log_p
+                if new > score[j]:
+                    score[j], start[j], last[j] = new, i, piece
+        path = array("i")
+        while n:
+            path.append(last[n])
+            n = start[n]
+        return np.array(path[::-1], np.int32)
+
     def best(self, words: np.ndarray) -> list[np.ndarray]:
         """Viterbi: each word's segmentation of the highest probability."""
+        if len(words) <= FEW_WORDS:
+            return [self.best_alone(word) for word in words]
         n_rows, n = words.shape
         score = np.full((n + 1, n_rows), -np.inf)
         start, last = np.zeros((n + 1, n_rows), np.int32), np.zeros((n + 1, n_rows), np.int32)
@@ -177,12 +221,15 @@ def piece_model(proto: bytes) -> PieceModel:
     return PieceModel(proto)
 
 
-def by_length(words) -> dict[int, list]:
-    """Words grouped by their number of bytes."""
+def parts_by_length(words):
+    """Words with the same number of bytes at a time, in parts of about 2 MB."""
     groups: dict[int, list] = {}
     for w in words:
         groups.setdefault(len(w), []).append(w)
-    return groups
+    for n, group in groups.items():
+        size = max(1, (1 << 21) // (n + 1))
+        for at in range(0, len(group), size):
+            yield group[at:at + size]
 
 
 def as_rows(words: list[bytes]) -> np.ndarray:
@@ -195,17 +242,17 @@ class WordCache(dict):
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.size = compute, 0
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that every word of the texts is here."""
         words = set().union(*texts)
-        if len(self) > CACHE_WORDS:
+        if len(self) > CACHE_WORDS or self.size > CACHE_BYTES:
             self.clear()
-        for group in by_length(w for w in words if w not in self).values():
-            for at in range(0, len(group), 1 << 16):
-                part = group[at:at + (1 << 16)]
-                self.update(zip(part, self.compute(as_rows(part))))
+            self.size = 0
+        for part in parts_by_length([w for w in words if w not in self]):
+            self.update(zip(part, self.compute(as_rows(part))))
+            self.size += len(part) * len(part[0])
 
 
 @functools.lru_cache(maxsize=2)
