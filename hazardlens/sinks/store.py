@@ -11,7 +11,8 @@ visible whole or not at all; readers take the newest. So:
 * an append adds a directory without rewriting the table.
 
 A group must have one writer at a time: of two that start from the same record,
-the later commit would undo the changes of the earlier one.
+the later commit would undo the changes of the earlier one. A commit that finds a
+newer record than it started from fails with ``ConcurrentCommitError``.
 
 Layout under ``root``::
 
@@ -34,6 +35,10 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another writer has changed the group since this commit began."""
+
+
 class TableStore:
     """Groups of published tables under a shared root folder."""
 
@@ -44,9 +49,8 @@ class TableStore:
     def _commits(self, group: str) -> str:
         return f"{self.root}/{group}/_commits"
 
-    def manifest(self, group: str) -> dict:
-        """The current commit record of a group: {table: {"paths": [...],
-        "schema": ddl}}, or {} when nothing is committed yet."""
+    def _newest(self, group: str) -> dict:
+        """The newest commit record of a group, or {} when nothing is committed yet."""
         try:
             rows = (self.spark.read.schema("record string, version string")
                     .json(self._commits(group))
@@ -55,7 +59,11 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return {}
             raise
-        return json.loads(rows[0]["record"])["tables"] if rows else {}
+        return json.loads(rows[0]["record"]) if rows else {}
+
+    def manifest(self, group: str) -> dict:
+        """The current tables of a group: {table: {"paths": [...], "schema": ddl}}."""
+        return self._newest(group).get("tables", {})
 
     def exists(self, group: str, table: str) -> bool:
         return table in self.manifest(group)
@@ -88,7 +96,8 @@ class TableStore:
         """
         replace, append, partition_by = replace or {}, append or {}, partition_by or {}
         rewrite = rewrite or {}
-        tables = dict(self.manifest(group))
+        begun = self._newest(group)
+        tables = dict(begun.get("tables", {}))
         version = new_version()
         for name, (df, column, values) in rewrite.items():
             path = f"{self.root}/{group}/{name}/{version}"
@@ -110,6 +119,8 @@ class TableStore:
             else:
                 tables[name] = {"paths": tables[name]["paths"] + [path],
                                 "schema": tables[name]["schema"]}
+        if self._newest(group).get("version") != begun.get("version"):
+            raise ConcurrentCommitError(f"{group} was changed by another writer; its tables stay as that one left them")
         record = json.dumps({"version": version, "tables": tables})
         (self.spark.createDataFrame([(record,)], "record string").coalesce(1)
          .write.mode("errorifexists").json(f"{self._commits(group)}/version={version}"))

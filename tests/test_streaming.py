@@ -1,10 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazardlens.operators import feed
 from hazardlens.plans import jobs
-from hazardlens.sinks.store import TableStore
+from hazardlens.sinks import store as store_module
+from hazardlens.sinks.store import ConcurrentCommitError, TableStore
 from hazardlens.streaming import feed_stream
 from hazardlens.tables import read_table
 
@@ -68,6 +70,25 @@ def test_store_commit_is_all_or_nothing(spark, scratch_dir):
     assert store.read("g", "a").count() == 0 and store.read("g", "a").columns == ["id"]
 
 
+def test_overlapping_commit_is_refused(spark, scratch_dir, monkeypatch):
+    ours, theirs = TableStore(spark, scratch_dir), TableStore(spark, scratch_dir)
+    ours.commit("g", replace={"a": spark.range(3)})
+    new_version = store_module.new_version
+
+    def while_theirs_commits():
+        monkeypatch.setattr(store_module, "new_version", new_version)
+        version = new_version()
+        theirs.commit("g", append={"a": spark.range(4)})
+        return version
+
+    monkeypatch.setattr(store_module, "new_version", while_theirs_commits)
+    with pytest.raises(ConcurrentCommitError):
+        ours.commit("g", append={"a": spark.range(5)})
+    assert ours.read("g", "a").count() == 7
+    ours.commit("g", append={"a": spark.range(5)})
+    assert ours.read("g", "a").count() == 12
+
+
 def test_batch_rewrites_only_touched_months(spark, sf0001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     feed_rows = read_table(spark, sf0001, "incident_feed")
