@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from hazardlens.llm.texts import stored
 from hazardlens.session import ship_package
 
-SHARD_ROWS, BLOCK_QUERIES, LEAF_ROWS = 4096, 1024, 48
+#: Rows of a shard at most, and queries that search it at once; fewer where vectors are so long
+#: that they would take over GROUP_BYTES.
+SHARD_ROWS, BLOCK_QUERIES, LEAF_ROWS = 4096, 16384, 48
+GROUP_BYTES = 1 << 25
 SCALE = 1024
 
 
@@ -109,8 +112,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, *, vec_id: str = "v
                            is_query.alias("asks")) \
         .where("id is not null and size(v) > 0").where(~F.exists("v", bad))
     valid = stored(valid.withColumn("dims", F.size("v")), "vectors")
-    n_rows, n_queries = valid.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = -(-n_rows // SHARD_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
+    n_rows, n_queries, longest = valid.agg(F.count("*"), F.count_if("asks"), F.max("dims")).first()
+    fit = max(1, GROUP_BYTES // (8 * (longest or 1)))
+    shards, blocks = -(-n_rows // min(SHARD_ROWS, fit)) or 1, -(-n_queries // min(BLOCK_QUERIES, fit)) or 1
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
