@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.pieces import (
-    CACHE_BYTES, CACHE_WORDS, FEW_WORDS, STRETCH, PieceModel, as_rows, in_parts, parts_by_length, piece_model)
+    CACHE_BYTES, FEW_WORDS, STRETCH, PieceModel, as_rows, in_parts, parts_by_length, piece_model)
 from hazardlens.llm.texts import each_text, from_texts, stored
 from hazardlens.session import ship_package
 
@@ -30,6 +30,7 @@ FREQUENT_SHARE = 1 / (1 << 18)
 #: Weight of the vocabulary file's scores, in pieces.
 PRIOR_PIECES = 10_000
 SMOOTHING = 0.1
+CACHE_WORDS = 400_000
 
 
 def log_likelihoods(model: PieceModel, words: np.ndarray, log_p: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from hazardlens.llm.texts import PART_ROWS, each_text
 from hazardlens.session import ship_package
 
-CACHE_WORDS, CACHE_BYTES = 400_000, 1 << 25
+CACHE_WORDS, CACHE_BYTES = 150_000, 1 << 25
 #: Up to so many words of one length are segmented one after another, each in stretches of so many bytes.
 FEW_WORDS, STRETCH = 4, 1 << 16
 MARK = "▁"
@@ -222,12 +222,12 @@ def piece_model(proto: bytes) -> PieceModel:
 
 
 def parts_by_length(words):
-    """Words with the same number of bytes at a time, in parts of about 2 MB."""
+    """Words with the same number of bytes at a time, in parts of about 256 KB."""
     groups: dict[int, list] = {}
     for w in words:
         groups.setdefault(len(w), []).append(w)
     for n, group in groups.items():
-        size = max(1, (1 << 21) // (n + 1))
+        size = max(1, (1 << 18) // (n + 1))
         for at in range(0, len(group), size):
             yield group[at:at + size]
 
