@@ -69,6 +69,18 @@ def test_near_pairs_across_the_meridian_and_by_the_pole(spark):
     assert got[1, 1] == pytest.approx(1019, abs=5) and got[3, 3] == pytest.approx(4468, abs=10)
 
 
+def test_counts_by_road_equal_pairs_in_crowded_cells(spark, monkeypatch):
+    """Counting makes no pairs: most points here are counted a tile at a time."""
+    monkeypatch.setattr(spatial, "GROUP_POINTS", 700)
+    places = [(i, (0.001 + (i * 37 % 997) / 5000, (i * 61 % 991) / 5000)) for i in range(3000)]
+    points = spark.createDataFrame(places, "event_id long, geom struct<lon: double, lat: double>")
+    lines = [(1, [(0.0, 0.1), (0.05, 0.1), (0.3, 0.12)]), (2, [(0.1, 0.0), (0.1, 0.0)]), (3, [(0.1, -0.3), (0.1, 0.3)]), (4, [(5.0, 5.0), (5.1, 5.0)])]
+    roads = spark.createDataFrame(lines, "id long, geom array<struct<lon: double, lat: double>>")
+    pairs = [r["road_id"] for r in spatial.near_line_pairs(points, roads).collect()]
+    counts = {r["road_id"]: r["events"] for r in spatial.near_line_counts(points, roads).collect()}
+    assert counts == {road: pairs.count(road) for road in (1, 2, 3)} and min(counts.values()) > 100
+
+
 def _square_district(code, name, shell, holes=()):
     return (code, name, "P" + code, "prov", "XAR",
             [[_ring(*shell)] + [list(reversed(_ring(*h))) for h in holes]])
