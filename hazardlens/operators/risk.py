@@ -118,15 +118,10 @@ def road_model_risk(measures: DataFrame, pairs: DataFrame, rates: DataFrame) ->
                     _per_metre(F.col("pred_rate"), F.col("length_m")).alias("risk")))
 
 
-def events_by_road(near: DataFrame) -> DataFrame:
-    """Near-road events per road that has any."""
-    return near.groupBy("road_id").agg(F.count(F.lit(1)).alias("events"))
-
-
-def road_event_counts(primary: DataFrame, near: DataFrame) -> DataFrame:
-    """Near-road events per primary road, 0 when none."""
+def road_event_counts(primary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Near-road events per primary road, 0 when it has no count."""
     return (primary.select(F.col("id").alias("road_id"))
-            .join(events_by_road(near), "road_id", "left")
+            .join(counts, "road_id", "left")
             .select("road_id", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")))
 
 
