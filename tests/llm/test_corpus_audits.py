@@ -113,6 +113,12 @@ def test_source_divergence(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_texts_are_split_once_however_many_terms(spark, monkeypatch):
+    monkeypatch.setattr(source_divergence, "VOCABULARY_TERMS", 5)
+    plan = source_divergence.term_counts(documents(spark), min_docs=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_sources_without_a_kept_term(spark):
     docs = documents(spark)
     got = source_divergence.source_divergence(docs, min_docs=10**6).collect()
