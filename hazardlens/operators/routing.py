@@ -6,16 +6,17 @@ is the great-circle distance inflated by the mean risk of the two stops,
 weighted by the request's risk weight. Each route is ordered greedily
 (nearest next stop, an open path) or improved into a closed tour by 2-opt.
 
-Routes are independent, so planning shuffles stops by route_id and orders
-each route in a Python worker (Arrow batches, numpy inside). A route is a
-user request, so its size is bounded by the request, not by the data;
-costs are computed one row of the matrix at a time while ordering.
+Routes are independent, so planning gathers each route's stops in a row and
+orders many routes at a time in a Python worker (Arrow batches, numpy inside).
+A route is a user request, so its size is bounded by the request, not by the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from hazardlens.session import ship_package
 
 EARTH_RADIUS_KM = geo.SPHERE_RADIUS_KM
 DEFAULT_WEIGHT = 1.0
+# Stops up to which a route keeps the costs between all of them (2 MB).
+TABLE_STOPS = 512
 STOP_COLUMNS = ["events", "lon", "lat", "length_m", "risk"]
 
 
@@ -79,28 +82,42 @@ def stop_costs(stops: DataFrame, requests: DataFrame) -> DataFrame:
     return pairs.select("route_id", "src", "dst", cost.alias("cost_km"))
 
 
-def _haversine_row(lon, lat, i) -> np.ndarray:
-    p1, p2 = np.radians(lat[i]), np.radians(lat)
+def pair_costs(lon, lat, risk, weight, a, b) -> np.ndarray:
+    """Costs of the legs a[k] -> b[k]."""
+    p1, p2 = np.radians(lat[a]), np.radians(lat[b])
     h = (np.sin((p2 - p1) / 2) ** 2
-         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon - lon[i]) / 2) ** 2)
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon[b] - lon[a]) / 2) ** 2)
+    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+    return km * (1 + weight * (risk[a] + risk[b]) / 2)
 
 
 def cost_row(lon, lat, risk, weight, i) -> np.ndarray:
     """Costs from stop i to every stop."""
-    return _haversine_row(lon, lat, i) * (1 + weight * (risk[i] + risk) / 2)
+    return pair_costs(lon, lat, risk, weight, np.full(len(lon), i), np.arange(len(lon)))
+
+
+def leg_costs(lon, lat, risk, weight) -> Callable:
+    """``pair_costs`` of one route as a function of a and b. Routes of up to ``TABLE_STOPS``
+    stops work out all costs once; longer ones keep memory linear in their stops."""
+    if len(lon) > TABLE_STOPS:
+        return lambda a, b: pair_costs(lon, lat, risk, weight, *np.broadcast_arrays(a, b))
+    every = np.arange(len(lon))
+    table = pair_costs(lon, lat, risk, weight, every[:, None], every[None, :])
+    return lambda a, b: table[a, b]
 
 
-def greedy_order(lon, lat, risk, weight) -> tuple[list, list]:
+def greedy_order(lon, lat, risk, weight, costs: Callable | None = None) -> tuple[list, list]:
     """Nearest-next-stop path from stop 0; ties to the lower index.
     Returns the visiting order and each leg's cost (None first)."""
+    costs = costs or leg_costs(lon, lat, risk, weight)
     n = len(lon)
+    every = np.arange(n)
     visited = np.zeros(n, dtype=bool)
     order, legs = [0], [None]
     visited[0] = True
     cur = 0
     for _ in range(n - 1):
-        c = cost_row(lon, lat, risk, weight, cur)
+        c = costs(cur, every)
         c[visited] = np.inf
         nxt = int(np.argmin(c))
         order.append(nxt)
@@ -110,45 +127,33 @@ def greedy_order(lon, lat, risk, weight) -> tuple[list, list]:
     return order, legs
 
 
-def pair_costs(lon, lat, risk, weight, a, b) -> np.ndarray:
-    """Costs of the legs a[k] -> b[k] (same formula as ``cost_row``)."""
-    p1, p2 = np.radians(lat[a]), np.radians(lat[b])
-    h = (np.sin((p2 - p1) / 2) ** 2
-         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon[b] - lon[a]) / 2) ** 2)
-    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
-    return km * (1 + weight * (risk[a] + risk[b]) / 2)
-
-
 def two_opt_order(lon, lat, risk, weight, start: list | None = None,
-                  rel_tol: float = 1e-9) -> list:
+                  rel_tol: float = 1e-9, costs: Callable | None = None) -> list:
     """Closed tour from stop 0 improved by segment reversals until no
     reversal of positions i..k (1 <= i < k <= n-1) lowers the tour cost
     by more than ``rel_tol`` of it. Seeded by the greedy path.
 
-    Memory stays linear in the stop count: each step needs the current
-    tour's leg costs and two rows of costs, never the whole matrix.
+    Each step needs the current tour's leg costs and two rows of costs.
     """
+    costs = costs or leg_costs(lon, lat, risk, weight)
     n = len(lon)
-    tour = list(start if start is not None else greedy_order(lon, lat, risk, weight)[0])
+    tour = list(start if start is not None else greedy_order(lon, lat, risk, weight, costs)[0])
     if n < 4:
         return tour
     t = np.array(tour)
-    legs = pair_costs(lon, lat, risk, weight, t, np.roll(t, -1))
+    legs = costs(t, np.roll(t, -1))
     improved = True
     while improved:
         improved = False
         for i in range(1, n - 1):
             ks = np.arange(i + 1, n)
-            prev, first = t[i - 1], t[i]
-            last, nxt = t[ks], t[(ks + 1) % n]
-            delta = (pair_costs(lon, lat, risk, weight, np.full(len(ks), prev), last)
-                     + pair_costs(lon, lat, risk, weight, np.full(len(ks), first), nxt)
-                     - legs[i - 1] - legs[ks])
+            last, nxt = t[i + 1:], t[(ks + 1) % n]
+            delta = costs(t[i - 1], last) + costs(t[i], nxt) - legs[i - 1] - legs[i + 1:]
             k = int(np.argmin(delta))
             if delta[k] < -rel_tol * max(float(legs.sum()), 1e-300):
-                kk = int(ks[k])
+                kk = i + 1 + k
                 t[i:kk + 1] = t[i:kk + 1][::-1]
-                legs = pair_costs(lon, lat, risk, weight, t, np.roll(t, -1))
+                legs = costs(t, np.roll(t, -1))
                 improved = True
     return t.tolist()
 
@@ -157,28 +162,37 @@ PLAN_SCHEMA = ("route_id long, method string, order int, stop int, road_id long,
                "leg_km double")
 
 
-def _plan_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("stop")
-    lon = pdf["lon"].to_numpy(float)
-    lat = pdf["lat"].to_numpy(float)
-    risk = pdf["risk"].to_numpy(float)
-    weight = float(pdf["weight"].iloc[0])
-    method = pdf["method"].iloc[0]
-    greedy, legs = greedy_order(lon, lat, risk, weight)
+def plan_order(lon, lat, risk, weight, method) -> tuple[list, list]:
+    """One route's visiting order and the cost of each leg (None first)."""
+    costs = leg_costs(lon, lat, risk, weight)
+    order, legs = greedy_order(lon, lat, risk, weight, costs)
     if method == "two_opt":
-        order = two_opt_order(lon, lat, risk, weight, greedy)
-        legs = [None] + [float(cost_row(lon, lat, risk, weight, a)[b])
-                         for a, b in zip(order[:-1], order[1:])]
-    else:
-        order = greedy
-    stops = pdf["stop"].to_numpy()
-    roads = pdf["road_id"].to_numpy()
-    return pd.DataFrame({
-        "route_id": pdf["route_id"].iloc[0], "method": method,
-        "order": np.arange(len(order), dtype="int32"),
-        "stop": stops[order].astype("int32"), "road_id": roads[order].astype("int64"),
-        "leg_km": pd.array(legs, dtype="Float64"),
-    })
+        order = two_opt_order(lon, lat, risk, weight, order, costs=costs)
+        legs = [None, *costs(np.array(order[:-1], dtype=int), np.array(order[1:], dtype=int)).tolist()]
+    return order, legs
+
+
+def _plan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plans for routes that come one a row, with their stops in a list."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        at = batch["stops"].offsets.to_numpy()
+        at = at - at[0]
+        stops = batch["stops"].flatten()
+        lon, lat, risk = (stops.field(c).to_numpy(zero_copy_only=False) for c in ("lon", "lat", "risk"))
+        orders, legs = [], []
+        for a, b, weight, method in zip(at[:-1], at[1:], batch["weight"].to_pylist(), batch["method"].to_pylist()):
+            order, costs = plan_order(lon[a:b], lat[a:b], risk[a:b], weight, method)
+            orders.append(a + np.array(order))
+            legs.extend(costs)
+        sizes = np.diff(at)
+        route, place = np.repeat(np.arange(len(sizes)), sizes), pa.array(np.concatenate(orders))
+        yield pa.RecordBatch.from_arrays(
+            [batch["route_id"].take(route), batch["method"].take(route),
+             pa.array((np.arange(len(route)) - np.repeat(at[:-1], sizes)).astype(np.int32)),
+             stops.field("stop").take(place), stops.field("road_id").take(place), pa.array(legs, pa.float64())],
+            names=["route_id", "method", "order", "stop", "road_id", "leg_km"])
 
 
 def plan_routes(stops: DataFrame, requests: DataFrame, method: str | None = None) -> DataFrame:
@@ -196,8 +210,10 @@ def plan_routes(stops: DataFrame, requests: DataFrame, method: str | None = None
 def order_stops(stops: DataFrame) -> DataFrame:
     """Visit order of stops that carry their route's ``weight`` and ``method``."""
     ship_package(stops.sparkSession)
-    return (stops.select("route_id", "stop", "road_id", "lon", "lat", "risk", "weight", "method")
-            .groupBy("route_id").applyInPandas(_plan_group, PLAN_SCHEMA))
+    routes = stops.groupBy("route_id").agg(
+        F.first("weight").alias("weight"), F.first("method").alias("method"),
+        F.sort_array(F.collect_list(F.struct("stop", "road_id", "lon", "lat", "risk"))).alias("stops"))
+    return routes.mapInArrow(_plan_batches, PLAN_SCHEMA)
 
 
 def planned_stops(plan: DataFrame, stops: DataFrame) -> DataFrame:

@@ -103,3 +103,26 @@ def test_centres_and_layers(spark, sf001):
     for rid, row in layers.items():
         assert row["stops"] == len(row["path"])
         assert row["centre"]["lat"] == pytest.approx(centres[rid]["lat"])
+
+
+def test_many_routes_are_planned_together(spark):
+    """Each route is ordered by itself, also one too long for a table of all its costs."""
+    rng = np.random.default_rng(3)
+    sizes = {1: 1, 2: 7, 3: routing.TABLE_STOPS + 1, 4: 12}
+    places = {k: rng.uniform(0, 3, (n, 3)) for k, n in sizes.items()}
+    stops, requests = _stops(spark, places[1], 1), _request(spark, 0.5, None, 1)
+    for k in (2, 3, 4):
+        stops = stops.union(_stops(spark, places[k], k))
+        requests = requests.union(_request(spark, 0.5, "two_opt" if k == 4 else None, k))
+    # One partition, so that one batch of the worker holds all four routes.
+    plan = routing.order_stops(stops.join(requests.selectExpr("route_id", "risk_weight as weight", "coalesce(method, 'greedy') as method"),
+                                          "route_id").coalesce(1)).collect()
+    for k, xyz in places.items():
+        mine = sorted((r for r in plan if r["route_id"] == k), key=lambda r: r["order"])
+        order = routing.greedy_order(*xyz.T, 0.5)[0]
+        if k == 4:
+            order = routing.two_opt_order(*xyz.T, 0.5, order)
+        assert [r["stop"] for r in mine] == order and [r["road_id"] for r in mine] == [100 + i for i in order]
+        assert mine[0]["leg_km"] is None
+        assert [r["leg_km"] for r in mine[1:]] == pytest.approx(
+            [routing.cost_row(*xyz.T, 0.5, a)[b] for a, b in zip(order, order[1:])])
