@@ -134,18 +134,22 @@ def first_loaded(staging: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def promote(staging: DataFrame, clean: DataFrame | None = None, id_base=None) -> DataFrame:
+def promote(staging: DataFrame, clean: DataFrame | None = None, id_base=None,
+            in_landing_order: bool = False) -> DataFrame:
     """New clean rows: first-loaded row per hash not already in ``clean``,
     each with a unique surrogate id above every existing one.
 
     Ids combine the task's partition with the row's position in it, so
-    they are unique without a single-partition ranking.
+    they are unique without a single-partition ranking. With ``in_landing_order``
+    the rows of later files have higher ids.
     """
     fresh = first_loaded(staging)
     if clean is not None:
         fresh = fresh.join(clean.select("_row_hash"), "_row_hash", "left_anti")
         if id_base is None:
             id_base = F.coalesce(clean.select(F.max("id") + 1).scalar(), F.lit(0))
+    if in_landing_order:
+        fresh = fresh.orderBy("_loaded_at", "file_name", "_row_hash")
     base = F.lit(0) if id_base is None else (
         id_base if not isinstance(id_base, int) else F.lit(id_base))
     return fresh.select(
