@@ -363,3 +363,14 @@ def test_event_points_validity(spark):
     assert got[1]["geom"] == (12.5, 8.25) and str(got[1]["event_date"]) == "2024-01-05"
     assert got[2]["geom"] is None and got[2]["event_date"] is None
     assert got[3]["geom"] is None and got[4]["geom"] == (-180.0, -90.0)
+
+
+def test_roads_of_a_batch_are_measured_by_themselves(spark):
+    """Neither the way between two roads nor a road with an unknown vertex touches the others."""
+    lines = {1: [(0, 0), (0, 1)], 2: [(5, 5), (5, 5)], 3: [(1, 2), (None, 2), (3, 2)], 4: [(9, 0), (10, 0), (12, 0)]}
+    df = spark.createDataFrame([(i, [tuple(None if v is None else float(v) for v in p) for p in line]) for i, line in lines.items()],
+                               "id long, geom array<struct<lon:double,lat:double>>").coalesce(1)
+    got = {r["road_id"]: (r["lon"], r["lat"], r["length_m"]) for r in roads.road_measures(df).collect()}
+    # One degree along the meridian from the equator, and three along the equator.
+    assert got[1] == (0, 0.5, pytest.approx(110574.4, rel=2e-5)) and got[2] == (5, 5, 0) and got[3] == (1, 2, None)
+    assert got[4] == (10.5, 0, pytest.approx(3 * 111319.49, rel=2e-5))
