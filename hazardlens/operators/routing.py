@@ -6,17 +6,17 @@ is the great-circle distance inflated by the mean risk of the two stops,
 weighted by the request's risk weight. Each route is ordered greedily
 (nearest next stop, an open path) or improved into a closed tour by 2-opt.
 
-Routes are independent, so planning gathers each route's stops in a row and
-orders many routes at a time in a Python worker (Arrow batches, numpy inside).
+Routes are independent, so planning shuffles stops by route and orders some
+routes at a time in a Python worker (Arrow batches, numpy inside).
 A route is a user request, so its size is bounded by the request, not by the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ EARTH_RADIUS_KM = geo.SPHERE_RADIUS_KM
 DEFAULT_WEIGHT = 1.0
 # Stops up to which a route keeps the costs between all of them (2 MB).
 TABLE_STOPS = 512
+# Routes with neighbouring ids that a worker takes at a time.
+GROUP_ROUTES = 64
 STOP_COLUMNS = ["events", "lon", "lat", "length_m", "risk"]
 
 
@@ -172,27 +174,24 @@ def plan_order(lon, lat, risk, weight, method) -> tuple[list, list]:
     return order, legs
 
 
-def _plan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plans for routes that come one a row, with their stops in a list."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        at = batch["stops"].offsets.to_numpy()
-        at = at - at[0]
-        stops = batch["stops"].flatten()
-        lon, lat, risk = (stops.field(c).to_numpy(zero_copy_only=False) for c in ("lon", "lat", "risk"))
-        orders, legs = [], []
-        for a, b, weight, method in zip(at[:-1], at[1:], batch["weight"].to_pylist(), batch["method"].to_pylist()):
-            order, costs = plan_order(lon[a:b], lat[a:b], risk[a:b], weight, method)
-            orders.append(a + np.array(order))
-            legs.extend(costs)
-        sizes = np.diff(at)
-        route, place = np.repeat(np.arange(len(sizes)), sizes), pa.array(np.concatenate(orders))
-        yield pa.RecordBatch.from_arrays(
-            [batch["route_id"].take(route), batch["method"].take(route),
-             pa.array((np.arange(len(route)) - np.repeat(at[:-1], sizes)).astype(np.int32)),
-             stops.field("stop").take(place), stops.field("road_id").take(place), pa.array(legs, pa.float64())],
-            names=["route_id", "method", "order", "stop", "road_id", "leg_km"])
+def _plan_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Plans for the routes of a group, each ordered by itself."""
+    pdf = pdf.sort_values(["route_id", "stop"])
+    route, method = pdf["route_id"].to_numpy(), pdf["method"].to_numpy()
+    lon, lat, risk, weight = (pdf[c].to_numpy(float) for c in ("lon", "lat", "risk", "weight"))
+    first = np.flatnonzero(np.append(True, route[1:] != route[:-1]))
+    orders, legs = [], []
+    for a, b in zip(first, np.append(first[1:], len(route))):
+        order, costs = plan_order(lon[a:b], lat[a:b], risk[a:b], weight[a], method[a])
+        orders.append(a + np.array(order))
+        legs.extend(costs)
+    start = np.repeat(first, [len(o) for o in orders])
+    place = np.concatenate(orders)
+    return pd.DataFrame({
+        "route_id": route, "method": method[start], "order": (np.arange(len(route)) - start).astype("int32"),
+        "stop": pdf["stop"].to_numpy()[place].astype("int32"), "road_id": pdf["road_id"].to_numpy()[place].astype("int64"),
+        "leg_km": pd.array(legs, dtype="Float64"),
+    })
 
 
 def plan_routes(stops: DataFrame, requests: DataFrame, method: str | None = None) -> DataFrame:
@@ -210,10 +209,8 @@ def plan_routes(stops: DataFrame, requests: DataFrame, method: str | None = None
 def order_stops(stops: DataFrame) -> DataFrame:
     """Visit order of stops that carry their route's ``weight`` and ``method``."""
     ship_package(stops.sparkSession)
-    routes = stops.groupBy("route_id").agg(
-        F.first("weight").alias("weight"), F.first("method").alias("method"),
-        F.sort_array(F.collect_list(F.struct("stop", "road_id", "lon", "lat", "risk"))).alias("stops"))
-    return routes.mapInArrow(_plan_batches, PLAN_SCHEMA)
+    return (stops.select("route_id", "stop", "road_id", "lon", "lat", "risk", "weight", "method")
+            .groupBy(F.floor(F.col("route_id") / GROUP_ROUTES)).applyInPandas(_plan_group, PLAN_SCHEMA))
 
 
 def planned_stops(plan: DataFrame, stops: DataFrame) -> DataFrame:

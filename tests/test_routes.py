@@ -114,9 +114,9 @@ def test_many_routes_are_planned_together(spark):
     for k in (2, 3, 4):
         stops = stops.union(_stops(spark, places[k], k))
         requests = requests.union(_request(spark, 0.5, "two_opt" if k == 4 else None, k))
-    # One partition, so that one batch of the worker holds all four routes.
+    # Their ids are neighbours, so that one group of a worker holds all four routes.
     plan = routing.order_stops(stops.join(requests.selectExpr("route_id", "risk_weight as weight", "coalesce(method, 'greedy') as method"),
-                                          "route_id").coalesce(1)).collect()
+                                          "route_id")).collect()
     for k, xyz in places.items():
         mine = sorted((r for r in plan if r["route_id"] == k), key=lambda r: r["order"])
         order = routing.greedy_order(*xyz.T, 0.5)[0]
