@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlens.functions import geo
-from hazardlens.operators import feed, risk, roads, spatial
+from hazardlens.operators import feed, proximity, risk, roads, spatial
 from hazardlens.plans import jobs
 from tests import geo_brute
 
@@ -374,3 +374,17 @@ def test_roads_of_a_batch_are_measured_by_themselves(spark):
     # One degree along the meridian from the equator, and three along the equator.
     assert got[1] == (0, 0.5, pytest.approx(110574.4, rel=2e-5)) and got[2] == (5, 5, 0) and got[3] == (1, 2, None)
     assert got[4] == (10.5, 0, pytest.approx(3 * 111319.49, rel=2e-5))
+
+
+def test_roads_near_a_whole_crowd_are_compared_with_it_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    lon, lat = 30 + rng.uniform(0, 0.01, 20000), 10 + rng.uniform(0, 0.01, 20000)
+    x, y = 30 + rng.uniform(0, 0.01, (2, 500))
+    edges = proximity.Segments(proximity.unit_vectors(x, y - 20), proximity.unit_vectors(x + 0.001, y - 20), np.arange(500))
+    compared = []
+    angles = proximity.Segments.angles
+    monkeypatch.setattr(proximity.Segments, "angles", lambda self, p: compared.append(len(self.line) * len(p)) or angles(self, p))
+    found = list(proximity.near_lines(lon, lat, edges, 5000.0, whole=True))
+    assert np.array_equal(np.bincount(np.concatenate([f[1] for f in found]), np.concatenate([f[0] for f in found])),
+                          np.full(500, 20000))
+    assert sum(compared) == 500
