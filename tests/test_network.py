@@ -44,6 +44,13 @@ def test_lines_that_meet(spark, cell):
     assert got == {(a, b) for a in lines for b in lines if a != b and _meet(lines[a], lines[b])}
 
 
+def test_lines_that_meet_in_a_crowded_cell(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "GROUP_SEGMENTS", 4)
+    lines = {i: [(0.01 * i, 0.0), (0.01 * i, 0.05), (0.03, 0.09)] for i in range(6)} | {10: [(0.015, 0.02), (0.035, 0.02)], 11: [(0.08, 0.01)] * 2}
+    got = sorted(tuple(x) for x in spatial.meeting_lines(_roads(spark, lines)).collect())
+    assert got == sorted((a, b) for a in lines for b in lines if a != b and _meet(lines[a], lines[b]))
+
+
 def test_a_long_diagonal_fills_few_cells(spark):
     segs = spark.createDataFrame([(0.0, 0.0, 30.0, 20.0)], "x1 double, y1 double, x2 double, y2 double")
     cells = {tuple(r) for r in spatial.explode_segment_cells(segs, 0.1).select("cx", "cy").collect()}
@@ -95,6 +102,14 @@ def test_ways_through_made_up_networks(spark):
     _check(got.collect(), nodes, steps)
 
 
+def test_steps_of_unknown_cost_are_a_last_resort(spark):
+    steps = {(1, 2): None, (1, 3): 1.0, (2, 3): 1.5, (2, 4): None, (4, 5): 1.0}
+    both = [(*pair, km) for (a, b), km in steps.items() for pair in ((a, b), (b, a))]
+    got = network.least_risky_ways(spark.createDataFrame([(i,) for i in range(1, 6)], "road_id long"),
+                                   spark.createDataFrame(both, "src long, dst long, step_km double"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 0.0, None), (2, 1, 2.5, 3), (3, 1, 1.0, 1), (4, 1, None, 2), (5, 1, None, 4)]
+
+
 def test_no_roads(spark):
     none = spark.createDataFrame([], "road_id long")
     assert network.least_risky_ways(none, spark.createDataFrame([], "src long, dst long, step_km double")).collect() == []
