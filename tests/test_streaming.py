@@ -106,6 +106,20 @@ def test_batch_rewrites_only_touched_months(spark, sf0001, scratch_dir):
     assert got.count() == feed.latest_versions(feed_rows).count()
 
 
+def test_first_batch_is_searched_once(spark, sf0001, scratch_dir):
+    searched = []
+
+    def newest(rows):
+        searched.append(rows)
+        return feed.latest_versions(rows)
+
+    store, batch = TableStore(spark, scratch_dir), read_table(spark, sf0001, "incident_feed")
+    feed_stream.upsert(store, batch, newest, with_counts=True)
+    assert len(searched) == 1
+    assert feed_stream.current_events(store).count() == batch.select("event_id").distinct().count()
+    assert _rows(feed_stream.country_monthly(store)) == _rows(feed.monthly_rollup(feed.clean_events(feed.latest_versions(batch))))
+
+
 def test_registered_stream_resumes(spark, sf0001):
     from hazardlens.plans import jobs
     first = jobs.feed_stream_upsert(spark, sf0001).collect()
